@@ -716,3 +716,61 @@ def email_sender_sessions_job(spark, root):
 
 def email_top_senders_per_month_job(spark, root):
     return top_senders_per_month(load_unique(spark, root))
+
+
+# --------------------------------------------------------------------------
+# The mail graph
+# --------------------------------------------------------------------------
+
+
+def graph_nodes(edges: DataFrame) -> DataFrame:
+    """Addresses at either end of an edge with a known sender."""
+    e = sent_edges(edges)
+    return e.select(F.col("sender").alias("node")).unionByName(e.select(F.col("recipient").alias("node"))).distinct()
+
+
+def communication_components(edges: DataFrame) -> DataFrame:
+    from recordlens.operators.graph import connected_components
+
+    e = sent_edges(edges).select(F.col("sender").alias("a"), F.col("recipient").alias("b"))
+    out = connected_components(graph_nodes(edges), e)
+    return out.select(F.col("node").alias("address"), "component", "component_size")
+
+
+def address_pagerank(edges: DataFrame) -> DataFrame:
+    from recordlens.operators.graph import pagerank
+
+    links = (
+        sent_edges(edges)
+        .where(F.col("sender") != F.col("recipient"))
+        .groupBy(F.col("sender").alias("src"), F.col("recipient").alias("dst"))
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+    )
+    return pagerank(graph_nodes(edges), links).select(F.col("node").alias("address"), "rank")
+
+
+def reach_from(edges: DataFrame, seed: str, max_hops: int = 3) -> DataFrame:
+    from recordlens.operators.graph import reach_within_hops
+
+    links = sent_edges(edges).select(F.col("sender").alias("src"), F.col("recipient").alias("dst"))
+    out = reach_within_hops(links, seed.lower(), max_hops)
+    return out.select(F.col("node").alias("address"), F.col("hops").cast("int").alias("hops"))
+
+
+def busiest_sender(edges: DataFrame) -> str | None:
+    """The sender with most edges (ties by address), a default seed."""
+    row = top_k(frequency(sent_edges(edges), ["sender"], "n"), [F.col("n").desc(), "sender"], 1).first()
+    return row["sender"] if row else None
+
+
+def email_connected_components_job(spark, root):
+    return communication_components(load_edges(spark, root))
+
+
+def address_pagerank_job(spark, root):
+    return address_pagerank(load_edges(spark, root))
+
+
+def email_reach_within_hops_job(spark, root, seed: str | None = None, max_hops: int = 3):
+    edges = load_edges(spark, root)
+    return reach_from(edges, seed or busiest_sender(edges) or "", max_hops)

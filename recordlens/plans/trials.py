@@ -601,3 +601,30 @@ def enrollment_quantiles_approx_job(spark, root):
 
 def trial_sample_by_type_job(spark, root):
     return trial_sample_by_type(load_clean(spark, root))
+
+
+def collaboration_components(raw: DataFrame) -> DataFrame:
+    """Institutions grouped into networks linked through shared trials.
+
+    Linking every institution of a row to the row's smallest institution
+    yields the same components as linking every two of them, with one link
+    per institution instead of all pairs.
+    """
+    from recordlens.operators.graph import connected_components
+
+    members = F.array_distinct(
+        F.filter(
+            F.concat(F.array(F.trim("sponsor")), trimmed_items(F.col("collaborators"))),
+            lambda x: x.isNotNull() & (x != F.lit("")) & (x != F.lit(PLACEHOLDER)),
+        )
+    )
+    rows = raw.select(members.alias("m"))
+    nodes = rows.select(F.explode("m").alias("node"))
+    anchor = F.array_min("m")
+    edges = rows.where(F.size("m") > 1).select(anchor.alias("a"), F.explode("m").alias("b"))
+    out = connected_components(nodes, edges)
+    return out.select(F.col("node").alias("institution"), "component", "component_size")
+
+
+def sponsor_collaboration_components_job(spark, root):
+    return collaboration_components(load_registry(spark, root))
