@@ -45,11 +45,11 @@ def unfold(header: Column) -> Column:
 def header_value(unfolded: Column, name: str) -> Column:
     """The first value of header ``name`` (case-insensitive, at line start),
     or the empty string when absent."""
-    return F.regexp_extract(unfolded, rf"(?im)^{name}:[ \t]*(.*)$", 1)
+    return F.regexp_extract(unfolded, rf"(?imd)^{name}:[ \t]*(.*)$", 1)
 
 
 def has_header(unfolded: Column, name: str) -> Column:
-    return unfolded.rlike(rf"(?im)^{name}:")
+    return unfolded.rlike(rf"(?imd)^{name}:")
 
 
 def addresses(value: Column) -> Column:
