@@ -774,3 +774,31 @@ def address_pagerank_job(spark, root):
 def email_reach_within_hops_job(spark, root, seed: str | None = None, max_hops: int = 3):
     edges = load_edges(spark, root)
     return reach_from(edges, seed or busiest_sender(edges) or "", max_hops)
+
+
+def heavy_senders_approx(messages: DataFrame, share: float = 0.01) -> DataFrame:
+    from recordlens.operators.sketches import heavy_hitters
+
+    out = heavy_hitters(messages, "sender", share=share, eps=0.001)
+    return out.select("sender", F.col("estimated").alias("estimated_messages"))
+
+
+def email_heavy_senders_approx_job(spark, root):
+    return heavy_senders_approx(load_unique(spark, root))
+
+
+def near_duplicate_bodies(messages: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Pairs of distinct messages whose bodies share most 5-word shingles."""
+    from recordlens.operators.similarity import near_duplicate_pairs, shingles
+
+    docs = messages.select("file", shingles(F.col("body"), 5, short_whole=False).alias("sh")).where(
+        F.col("sh").isNotNull()
+    )
+    pairs = near_duplicate_pairs(docs, "file", "sh", threshold)
+    return pairs.select(
+        F.col("a").alias("file_a"), F.col("b").alias("file_b"), F.col("similarity").alias("estimated_similarity")
+    )
+
+
+def email_near_duplicate_bodies_job(spark, root):
+    return near_duplicate_bodies(load_unique(spark, root))

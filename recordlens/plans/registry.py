@@ -409,3 +409,22 @@ def trial_id_audit_job(spark, root):
 
 def sponsor_name_variants_job(spark, root):
     return sponsor_name_variants(load_registry(spark, root))
+
+
+def title_near_duplicates(raw: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Pairs of different studies with nearly identical titles (3-word
+    shingles, Jaccard index at least ``threshold``), one title per study as
+    in ``latest_version``."""
+    from recordlens.operators.similarity import near_duplicate_pairs, shingles
+
+    studies = latest_version(raw).select(
+        "nct_number", shingles(F.col("study_title"), 3).alias("sh")
+    )
+    pairs = near_duplicate_pairs(studies, "nct_number", "sh", threshold)
+    return pairs.select(
+        F.col("a").alias("study_a"), F.col("b").alias("study_b"), F.col("similarity").alias("estimated_similarity")
+    )
+
+
+def trial_title_near_duplicates_job(spark, root):
+    return title_near_duplicates(load_registry(spark, root))
