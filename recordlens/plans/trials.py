@@ -614,7 +614,10 @@ def collaboration_components(raw: DataFrame) -> DataFrame:
 
     members = F.array_distinct(
         F.filter(
-            F.concat(F.array(F.trim("sponsor")), trimmed_items(F.col("collaborators"))),
+            F.concat(
+                F.array(F.trim("sponsor")),
+                F.coalesce(trimmed_items(F.col("collaborators")), F.array().cast("array<string>")),
+            ),
             lambda x: x.isNotNull() & (x != F.lit("")) & (x != F.lit(PLACEHOLDER)),
         )
     )
