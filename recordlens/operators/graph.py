@@ -74,59 +74,63 @@ def pagerank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-6,
-    max_iter: int = 200,
+    tol: float = 1e-5,
+    max_iter: int = 300,
+    check_every: int = 4,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass.
 
     ``nodes`` has ``node``; ``links`` has ``src``, ``dst`` and ``w`` (no self
-    loops).  Iterates rank(v) = (1 - d) / N + d (sum of rank(u) w(u,v) / W(u)
-    + dangling / N) until no rank changes by more than ``tol`` relative to
-    itself; the remaining error is then about tol x d / (1 - d).  Each round is one
-    join of the links with the ranks and one aggregate by destination; the
-    ranks are checkpointed every round.
+    loops).  The fixed point of rank(v) = (1 - d) / N + d (sum of rank(u)
+    w(u,v) / W(u) + dangling / N) is proportional to that of the iteration
+    x(v) = (1 - d) / N + d sum x(u) w(u,v) / W(u), because teleport and
+    dangling mass together add the same amount to every node.  So rounds
+    need no global aggregate: each is one join of the links with the ranks
+    and one aggregate by destination, and the result is normalised to sum 1
+    at the end.  Every ``check_every`` rounds the ranks are checkpointed and
+    the largest relative change of the normalised ranks since the previous
+    check is tested against ``tol``.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     out_w = links.groupBy("src").agg(F.sum("w").alias("_W"))
     norm = links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
-    base = nodes.select("node").distinct()
+    base = nodes.select("node").distinct().checkpoint()
     n = base.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
-    ranks = (
-        base.join(has_out, "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint()
-    )
-    dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    teleport = (1.0 - damping) / n
+    ranks = base.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    last, last_total = ranks, 1.0
+    for i in range(1, max_iter + 1):
         contrib = (
             norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        nxt = (
-            ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-            .select(
-                "node",
-                "dangling",
-                (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
-            .checkpoint()
+        ranks = base.join(contrib, base["node"] == contrib["dst"], "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
-        stats = nxt.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = nxt.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+        if i % check_every == 0:
+            ranks = ranks.checkpoint()
+            total = ranks.agg(F.sum("rank")).first()[0]
+            # compare the normalised vectors: the overall scale, which the final
+            # normalisation removes, converges more slowly than their shape
+            delta = (
+                ranks.join(last.withColumnRenamed("rank", "_old"), "node")
+                .agg(
+                    F.max(
+                        F.abs(F.col("rank") / F.lit(total) - F.col("_old") / F.lit(last_total))
+                        / (F.col("rank") / F.lit(total))
+                    )
+                )
+                .first()[0]
+            )
+            last, last_total = ranks, total
+            if delta is not None and delta < tol:
+                break
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def reach_within_hops(links: DataFrame, seed: str, max_hops: int = 3) -> DataFrame:

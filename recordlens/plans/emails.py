@@ -33,7 +33,7 @@ from recordlens.functions.mail import (
 )
 from recordlens.operators.summaries import frequency
 from recordlens.operators.topk import top_k, top_k_per_group
-from recordlens.session import read_table
+from recordlens.session import read_table, spread
 
 MESSAGE_COLUMNS = [
     "file",
@@ -129,7 +129,7 @@ def message_edges(messages: DataFrame) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "emails_raw")
+    return spread(read_table(spark, root, "emails_raw"))
 
 
 def load_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -729,9 +729,19 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return e.select(F.col("sender").alias("node")).unionByName(e.select(F.col("recipient").alias("node"))).distinct()
 
 
+def _graph_edges(edges: DataFrame) -> DataFrame:
+    """Sender-recipient pairs of the edge table, written once to the shared
+    checkpoint folder because every graph round reads them."""
+    from recordlens.session import checkpoint_dir
+
+    checkpoint_dir(edges.sparkSession)
+    return sent_edges(edges).select("sender", "recipient").checkpoint()
+
+
 def communication_components(edges: DataFrame) -> DataFrame:
     from recordlens.operators.graph import connected_components
 
+    edges = _graph_edges(edges)
     e = sent_edges(edges).select(F.col("sender").alias("a"), F.col("recipient").alias("b"))
     out = connected_components(graph_nodes(edges), e)
     return out.select(F.col("node").alias("address"), "component", "component_size")
@@ -740,6 +750,7 @@ def communication_components(edges: DataFrame) -> DataFrame:
 def address_pagerank(edges: DataFrame) -> DataFrame:
     from recordlens.operators.graph import pagerank
 
+    edges = _graph_edges(edges)
     links = (
         sent_edges(edges)
         .where(F.col("sender") != F.col("recipient"))
@@ -752,6 +763,7 @@ def address_pagerank(edges: DataFrame) -> DataFrame:
 def reach_from(edges: DataFrame, seed: str, max_hops: int = 3) -> DataFrame:
     from recordlens.operators.graph import reach_within_hops
 
+    edges = _graph_edges(edges)
     links = sent_edges(edges).select(F.col("sender").alias("src"), F.col("recipient").alias("dst"))
     out = reach_within_hops(links, seed.lower(), max_hops)
     return out.select(F.col("node").alias("address"), F.col("hops").cast("int").alias("hops"))
@@ -772,7 +784,7 @@ def address_pagerank_job(spark, root):
 
 
 def email_reach_within_hops_job(spark, root, seed: str | None = None, max_hops: int = 3):
-    edges = load_edges(spark, root)
+    edges = _graph_edges(load_edges(spark, root))
     return reach_from(edges, seed or busiest_sender(edges) or "", max_hops)
 
 

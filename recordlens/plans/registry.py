@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlens.functions.dates import parse_iso_date
-from recordlens.session import read_table
+from recordlens.session import read_table, spread
 from recordlens.sources.csv_text import (
     BOM,
     bind_by_header,
@@ -44,7 +44,7 @@ def study_key(c: Column) -> Column:
 
 
 def load_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "registry_files")
+    return spread(read_table(spark, root, "registry_files"))
 
 
 def load_registry(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one file and row group is read by a single task,
+    which then also runs all per-row parsing.  Only in that case are its rows
+    dealt round-robin over the default parallelism; a large input already
+    has many splits and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session, setting it up if needed.
 
