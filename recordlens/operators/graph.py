@@ -74,7 +74,7 @@ def pagerank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-5,
+    tol: float = 3e-5,
     max_iter: int = 300,
     check_every: int = 4,
 ) -> DataFrame:
@@ -89,7 +89,8 @@ def pagerank(
     and one aggregate by destination, and the result is normalised to sum 1
     at the end.  Every ``check_every`` rounds the ranks are checkpointed and
     the largest relative change of the normalised ranks since the previous
-    check is tested against ``tol``.
+    check is tested against ``tol``; the shape converges geometrically (rate
+    at most d), so the remaining relative error is a small multiple of tol.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
