@@ -318,23 +318,14 @@ def reply_latency(messages: DataFrame) -> DataFrame:
     reply is then the last mention before it.
     """
     t = with_threads(messages).where(F.col("sent_at").isNotNull())
-    replies = t.where(F.col("is_reply") & F.col("sender").isNotNull()).select(
-        "thread",
-        F.col("sender").alias("address"),
-        "sent_at",
-        F.lit(0).alias("kind"),
-        F.col("file"),
-        F.lit(None).cast("timestamp_ntz").alias("orig_sent"),
-    )
-    mentions = t.select(
-        "thread",
-        F.explode(all_recipients()).alias("address"),
-        "sent_at",
-        F.lit(1).alias("kind"),
-        F.col("file"),
-        F.col("sent_at").alias("orig_sent"),
+    reply = F.when(
+        F.col("is_reply") & F.col("sender").isNotNull(),
+        F.array(F.struct(F.col("sender").alias("address"), F.lit(0).alias("kind"))),
+    ).otherwise(F.array().cast("array<struct<address:string,kind:int>>"))
+    mention = F.transform(all_recipients(), lambda a: F.struct(a.alias("address"), F.lit(1).alias("kind")))
+    seq = t.select("thread", "sent_at", "file", F.inline(F.concat(reply, mention))).withColumn(
+        "orig_sent", F.when(F.col("kind") == 1, F.col("sent_at"))
     )
-    seq = replies.unionByName(mentions)
     w = (
         Window.partitionBy("thread", "address")
         .orderBy(F.col("sent_at"), F.col("kind"), F.col("file").desc())
@@ -452,23 +443,30 @@ def custodian_addresses(custodians: DataFrame) -> DataFrame:
     return custodians.select("custodian_id", "mailbox", "department", F.explode(addrs).alias("address"))
 
 
-def custodian_sent_counts(messages: DataFrame, edges: DataFrame, custodians: DataFrame) -> DataFrame:
+def custodian_sent_counts(messages: DataFrame, custodians: DataFrame) -> DataFrame:
+    """Messages sent from any of a custodian's addresses, with the distinct
+    recipients reached and the time range.
+
+    One pass: each matched message is exploded into a message slot (position
+    0) and its distinct recipients, so counts, range and distinct recipients
+    come from one aggregate.  The address list has one row per known address
+    and is joined by the planner's size-checked strategy.
+    """
     addr = custodian_addresses(custodians).select("custodian_id", "address")
-    sent = (
-        messages.where(F.col("sender").isNotNull())
-        .join(addr, F.col("sender") == F.col("address"))
-        .groupBy("custodian_id")
-        .agg(F.count(F.lit(1)).alias("sent"), F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
-    )
-    reached = (
-        sent_edges(edges)
-        .join(addr, F.col("sender") == F.col("address"))
-        .groupBy("custodian_id")
-        .agg(F.count_distinct("recipient").alias("recipients_reached"))
+    sent = messages.where(F.col("sender").isNotNull()).join(addr, F.col("sender") == F.col("address"))
+    slots = sent.select(
+        "custodian_id",
+        "sent_at",
+        F.posexplode(F.concat(F.array(F.lit(None).cast("string")), all_recipients())).alias("pos", "recipient"),
     )
-    out = custodians.select("custodian_id", "mailbox").join(sent, "custodian_id", "left").join(
-        reached, "custodian_id", "left"
+    first = F.col("pos") == 0
+    stats = slots.groupBy("custodian_id").agg(
+        F.count_if(first).alias("sent"),
+        F.count_distinct("recipient").alias("recipients_reached"),
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
     )
+    out = custodians.select("custodian_id", "mailbox").join(stats, "custodian_id", "left")
     return out.select(
         "custodian_id",
         "mailbox",
@@ -490,19 +488,21 @@ def department_matrix(edges: DataFrame, custodians: DataFrame) -> DataFrame:
 
 
 def new_contacts(edges: DataFrame) -> DataFrame:
+    """Per month: pairs in contact for the first time, and all active pairs.
+
+    Edges are reduced to (pair, month) once; a window over each pair's few
+    months marks its first one, and one aggregate by month counts both.
+    """
     e = sent_edges(edges).where(F.col("sent_at").isNotNull()).select(
         "sender", "recipient", F.to_date(truncate_ntz(F.col("sent_at"), "month")).alias("month")
     )
     pair_months = e.groupBy("sender", "recipient", "month").agg(F.lit(1).alias("_one"))
-    active = pair_months.groupBy("month").agg(F.count(F.lit(1)).alias("active_pairs"))
-    first = (
-        pair_months.groupBy("sender", "recipient")
-        .agg(F.min("month").alias("month"))
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("new_pairs"))
-    )
-    out = active.join(first, "month", "left")
-    return out.select("month", F.coalesce("new_pairs", F.lit(0)).alias("new_pairs"), "active_pairs")
+    first = F.min("month").over(Window.partitionBy("sender", "recipient"))
+    marked = pair_months.withColumn("_first", first)
+    return marked.groupBy("month").agg(
+        F.count_if(F.col("month") == F.col("_first")).alias("new_pairs"),
+        F.count(F.lit(1)).alias("active_pairs"),
+    ).select("month", "new_pairs", "active_pairs")
 
 
 def landing_delay(parsed_with_landing: DataFrame) -> DataFrame:
@@ -690,8 +690,7 @@ def email_broadcasts_job(spark, root):
 
 
 def custodian_sent_counts_job(spark, root):
-    unique = load_unique(spark, root)
-    return custodian_sent_counts(unique, message_edges(unique), read_table(spark, root, "custodians"))
+    return custodian_sent_counts(load_unique(spark, root), read_table(spark, root, "custodians"))
 
 
 def department_matrix_job(spark, root):

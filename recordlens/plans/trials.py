@@ -220,15 +220,16 @@ def trials_per_year(clean: DataFrame) -> DataFrame:
 def top_value_trend(clean: DataFrame, col: str = "sponsor", k: int = 5) -> DataFrame:
     """Yearly counts of the k values with most rows overall.
 
-    The top-k side has k rows by construction, so broadcasting it is safe; the
-    semi join then filters the scan without a shuffle of the large side.
+    Rows are aggregated once to (value, start year), undated rows under a
+    NULL year; the ranking sums that aggregate and the trend filters it, so
+    the table is scanned once.  The top-k side has k rows by construction, so
+    broadcasting it is safe.
     """
-    top = top_values(clean, col, k, "_n").select(col)
-    dated = clean.where(F.col("start_dt").isNotNull()).join(F.broadcast(top), col, "left_semi")
-    out = dated.groupBy(F.year("start_dt").alias("year"), F.col(col)).agg(
-        F.count(F.lit(1)).alias("trial_count")
-    )
-    return out.orderBy("year", col)
+    per_year = clean.groupBy(col, F.year("start_dt").alias("year")).agg(F.count(F.lit(1)).alias("trial_count"))
+    totals = per_year.groupBy(col).agg(F.sum("trial_count").alias("_n"))
+    top = top_k(totals, [F.col("_n").desc(), F.col(col).asc()], k).select(col)
+    out = per_year.where(F.col("year").isNotNull()).join(F.broadcast(top), col, "left_semi")
+    return out.select("year", col, "trial_count").orderBy("year", col)
 
 
 def condition_complexity(clean: DataFrame) -> DataFrame:
