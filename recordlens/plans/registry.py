@@ -268,13 +268,14 @@ def upsert(raw: DataFrame, files: DataFrame) -> DataFrame:
     return pick_current(upsert_candidates(raw, csv_scan_with_landing(files)))
 
 
-def change_log(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Studies whose current row came from a landed file: inserts and updates."""
-    current = upsert(raw, files).where(F.col("source_path").isNotNull())
-    before = latest_version(raw).select(
+def change_log_from(current: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows of the current-state table that came from a landed file, compared
+    with the export's latest version of the same study."""
+    won = current.where(F.col("source_path").isNotNull())
+    old = before.select(
         "nct_number", F.col("study_status").alias("old_status"), F.col("last_update_posted").alias("old_update")
     )
-    joined = current.join(before, "nct_number", "left")
+    joined = won.join(old, "nct_number", "left")
     return joined.select(
         "nct_number",
         F.when(F.col("old_update").isNull(), "insert").otherwise("update").alias("change"),
@@ -286,6 +287,11 @@ def change_log(raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def change_log(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Studies whose current row came from a landed file: inserts and updates."""
+    return change_log_from(upsert(raw, files), latest_version(raw))
+
+
 def status_changes(raw: DataFrame) -> DataFrame:
     """Transitions between statuses of successive versions of each study.
 
