@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlens.functions.mail import (
-    EPOCH_NTZ,
     addresses,
     domain_of,
     folder_of,
@@ -311,11 +310,19 @@ def threads(messages: DataFrame) -> DataFrame:
 def reply_latency(messages: DataFrame) -> DataFrame:
     """Per replier: replies matched to the message answered, and median delay.
 
-    An as-of lookup without a pairwise join: the replies and every
-    (thread, recipient) mention are put in one sequence per
-    (thread, address), ordered by time with replies before mentions of the
-    same instant and, at equal times, larger files first.  The original of a
-    reply is then the last mention before it.
+    The original of a reply is the latest earlier message of its thread that
+    was sent to the replier; only its send time matters for the delay.  Both
+    are laid out as one sequence per (thread, address) - replies (kind 0)
+    and recipient mentions (kind 1) - and the lookup is done in two stages so
+    that a busy thread never sorts in one task:
+
+    1. within each (thread, address, hour) bucket, the last mention before a
+       reply comes from a window over that bucket only;
+    2. every bucket is summarised by its latest mention, and a window over a
+       (thread, address)'s buckets (one row per active hour) carries the
+       latest mention of any earlier hour forward.
+
+    A reply uses the same-hour mention when there is one, else the carried one.
     """
     t = with_threads(messages).where(F.col("sent_at").isNotNull())
     reply = F.when(
@@ -323,16 +330,20 @@ def reply_latency(messages: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("sender").alias("address"), F.lit(0).alias("kind"))),
     ).otherwise(F.array().cast("array<struct<address:string,kind:int>>"))
     mention = F.transform(all_recipients(), lambda a: F.struct(a.alias("address"), F.lit(1).alias("kind")))
-    seq = t.select("thread", "sent_at", "file", F.inline(F.concat(reply, mention))).withColumn(
-        "orig_sent", F.when(F.col("kind") == 1, F.col("sent_at"))
-    )
-    w = (
-        Window.partitionBy("thread", "address")
-        .orderBy(F.col("sent_at"), F.col("kind"), F.col("file").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    matched = seq.withColumn("_orig", F.last("orig_sent", ignorenulls=True).over(w)).where(
-        (F.col("kind") == 0) & F.col("_orig").isNotNull()
+    seq = (
+        t.select("thread", "sent_at", "file", F.inline(F.concat(reply, mention)))
+        .withColumn("orig_sent", F.when(F.col("kind") == 1, F.col("sent_at")))
+        .withColumn("bucket", truncate_ntz(F.col("sent_at"), "hour"))
+    )
+    keys = ["thread", "address", "bucket"]
+    # replies sort before mentions of the same instant: only strictly earlier ones count
+    w_in = Window.partitionBy(*keys).orderBy("sent_at", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    same = seq.withColumn("_same", F.max("orig_sent").over(w_in)).where(F.col("kind") == 0)
+    buckets = seq.groupBy(*keys).agg(F.max("orig_sent").alias("_last"))
+    w_before = Window.partitionBy("thread", "address").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.withColumn("_before", F.max("_last").over(w_before)).select(*keys, "_before")
+    matched = same.join(carried, keys).withColumn("_orig", F.coalesce("_same", "_before")).where(
+        F.col("_orig").isNotNull()
     )
     delay = F.timestamp_diff("MICROSECOND", F.col("_orig"), F.col("sent_at")) / F.lit(1e6)
     return matched.groupBy(F.col("address").alias("sender")).agg(
@@ -561,20 +572,33 @@ def header_audit(
 
 
 def sender_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per sender with Spark's session windows.
+    """Sessions per sender: a new session starts after a pause of more than
+    ``gap_minutes``.
 
-    A session window of an event spans [t, t + gap) and overlapping windows
-    merge.  One microsecond is added to the gap so that a pause of exactly
-    ``gap`` stays in the session, as only longer pauses split it.
+    Built in two stages so that a very active sender is never sorted in one
+    task: sessions are first cut inside (sender, hour) buckets, then adjacent
+    pieces are merged over each sender's piece summaries, which number at
+    most a few per active hour.
     """
-    m = messages.where(F.col("sender").isNotNull() & F.col("sent_at").isNotNull())
-    gap = f"{gap_minutes * 60} seconds 1 microsecond"
-    # session windows need an instant: read the UTC wall time as one, exactly
-    ts = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col("sent_at")))
-    out = m.withColumn("_ts", ts).groupBy("sender", F.session_window("_ts", gap)).agg(
-        F.min("sent_at").alias("session_start"),
-        F.max("sent_at").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
+    gap_us = gap_minutes * 60 * 1_000_000
+    m = messages.where(F.col("sender").isNotNull() & F.col("sent_at").isNotNull()).select(
+        "sender", "sent_at", truncate_ntz(F.col("sent_at"), "hour").alias("bucket")
+    )
+
+    def cut(df, keys, start_col, end_col):
+        w = Window.partitionBy(*keys).orderBy(start_col)
+        pause = F.timestamp_diff("MICROSECOND", F.lag(end_col).over(w), F.col(start_col))
+        starts = F.when(pause.isNull() | (pause > F.lit(gap_us)), 1).otherwise(0)
+        return df.withColumn("_sid", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    pieces = (
+        cut(m, ["sender", "bucket"], "sent_at", "sent_at")
+        .groupBy("sender", "bucket", "_sid")
+        .agg(F.min("sent_at").alias("s"), F.max("sent_at").alias("e"), F.count(F.lit(1)).alias("n"))
+    )
+    merged = cut(pieces.drop("_sid"), ["sender"], "s", "e")
+    out = merged.groupBy("sender", "_sid").agg(
+        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("messages")
     )
     return out.select("sender", "session_start", "session_end", "messages")
 
