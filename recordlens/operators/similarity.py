@@ -86,26 +86,53 @@ def near_duplicate_pairs(
     """Pairs ``(a, b)`` with ``a < b`` whose shingle sets have Jaccard index at
     least ``threshold``, with that index as ``similarity``.
 
-    Signatures come from a vectorised pandas UDF; bucketing, the candidate
-    self-join on (band, bucket) and the exact verification are Spark joins.
+    Documents with identical sets are first collapsed to one representative,
+    so LSH buckets hold distinct sets only and a document repeated many times
+    does not multiply the candidate join in every band.  Signatures come from
+    a vectorised pandas UDF; bucketing, the candidate self-join on (band,
+    bucket), the exact verification and the expansion back to documents are
+    Spark joins.  Documents sharing a set are similar with index 1.
     """
     from pyspark.sql.functions import pandas_udf
 
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
     keyer = pandas_udf(_band_keys(bands, rows, seed), ArrayType(LongType()))
-    checkpoint_dir(docs.sparkSession)
-    # the sets feed the signatures and both sides of the verification: write
-    # them once to the shared checkpoint folder instead of recomputing them
-    sets = docs.select(F.col(id_col).alias("id"), F.col(set_col).alias("s")).where(F.size("s") > 0).checkpoint()
-    hashed = sets.select("id", F.transform("s", lambda x: F.xxhash64(x)).alias("h"))
-    buckets = hashed.select("id", F.posexplode(keyer("h")).alias("band", "bucket"))
-    left = buckets.select(F.col("id").alias("a"), "band", "bucket")
-    right = buckets.select(F.col("id").alias("b"), "band", "bucket")
-    cands = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sa = sets.select(F.col("id").alias("a"), F.col("s").alias("sa"))
-    sb = sets.select(F.col("id").alias("b"), F.col("s").alias("sb"))
-    scored = cands.join(sa, "a").join(sb, "b").select(
-        "a",
-        "b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
+    # the sets feed the signatures, both sides of the verification and the
+    # expansion: write them once to the shared checkpoint folder
+    sets = (
+        docs.select(F.col(id_col).alias("id"), F.array_sort(F.col(set_col)).alias("s"))
+        .where(F.size("s") > 0)
+        .checkpoint()
     )
-    return scored.where(F.col("similarity") >= threshold)
+    groups = sets.groupBy("s").agg(F.min("id").alias("rep")).checkpoint()
+    members = sets.join(groups, "s").select("id", "rep")
+
+    hashed = groups.select("rep", F.transform("s", lambda x: F.xxhash64(x)).alias("h"))
+    buckets = hashed.select("rep", F.posexplode(keyer("h")).alias("band", "bucket"))
+    left = buckets.select(F.col("rep").alias("ra"), "band", "bucket")
+    right = buckets.select(F.col("rep").alias("rb"), "band", "bucket")
+    cands = left.join(right, ["band", "bucket"]).where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
+    sa = groups.select(F.col("rep").alias("ra"), F.col("s").alias("sa"))
+    sb = groups.select(F.col("rep").alias("rb"), F.col("s").alias("sb"))
+    similar = (
+        cands.join(sa, "ra")
+        .join(sb, "rb")
+        .select(
+            "ra",
+            "rb",
+            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
+    )
+    ma = members.select(F.col("id").alias("x"), F.col("rep").alias("ra"))
+    mb = members.select(F.col("id").alias("y"), F.col("rep").alias("rb"))
+    across = similar.join(ma, "ra").join(mb, "rb").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity"
+    )
+    within = (
+        ma.join(mb, ma["ra"] == mb["rb"])
+        .where(F.col("x") < F.col("y"))
+        .select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(1.0).alias("similarity"))
+    )
+    return across.unionByName(within)

@@ -8,6 +8,7 @@ import math
 from collections import Counter, defaultdict, deque
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from recordlens.plans import emails as E
@@ -184,3 +185,31 @@ def test_title_near_duplicates_against_all_pairs(spark, data_dir):
     assert len(strong & set(got)) >= 0.95 * len(strong)
     for p, j in got.items():
         assert abs(j - truth[p]) <= 0.1
+
+
+def test_near_duplicates_with_repeated_documents(spark):
+    from recordlens.operators.similarity import near_duplicate_pairs, shingles
+
+    base = "the quarterly gas storage report is attached please review before friday"
+    texts = {
+        "d1": base,
+        "d2": base,
+        "d3": base,
+        "d4": base + " thanks",
+        "d5": "completely different words about a lunch meeting with the legal team today",
+        "d6": "",
+        "d7": "!!!",
+    }
+    df = spark.createDataFrame(list(texts.items()), "id string, text string").select(
+        "id", shingles(F.col("text"), 3).alias("sh")
+    )
+    got = {(r.a, r.b): r.similarity for r in near_duplicate_pairs(df, "id", "sh").collect()}
+    sets = {r.id: set(r.sh) for r in df.collect() if r.sh}
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.7:
+            want[(a, b)] = j
+    assert set(got) == set(want)
+    for p, j in want.items():
+        assert got[p] == pytest.approx(j)
