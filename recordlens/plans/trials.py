@@ -632,3 +632,83 @@ def collaboration_components(raw: DataFrame) -> DataFrame:
 
 def sponsor_collaboration_components_job(spark, root):
     return collaboration_components(load_registry(spark, root))
+
+
+# --------------------------------------------------------------------------
+# The cleaning stages one by one, and the views
+# --------------------------------------------------------------------------
+
+# Columns whose NULLs the fill check counts: all but the identifier, the
+# title and the enrollment.
+FILL_CHECK_COLUMNS = [c for c in TRIAL_COLUMNS if c not in ("nct_number", "study_title", "enrollment")]
+
+
+def fill_check(filled: DataFrame) -> DataFrame:
+    """NULLs left after the fill in the columns the analyses read; all zero."""
+    return null_profile(filled, FILL_CHECK_COLUMNS)
+
+
+def completion_flag(raw: DataFrame) -> DataFrame:
+    """The completion flag of every row beside the raw completion date."""
+    return raw.select("nct_number", "completion_date", flag_present(F.col("completion_date")).alias("has_completion_date"))
+
+
+def parse_dates(trimmed: DataFrame) -> DataFrame:
+    """The trimmed table with the two parsed dates appended."""
+    return trimmed.withColumns(
+        {"start_dt": parse_loose_date(F.col("start_date")), "completion_dt": parse_loose_date(F.col("completion_date"))}
+    )
+
+
+def view_scan(spark: SparkSession, raw: DataFrame, name: str = "trial_registry_view") -> DataFrame:
+    """Register a DataFrame under a name and read it back through SQL."""
+    raw.createOrReplaceTempView(name)
+    return spark.sql(f"SELECT * FROM {name}")
+
+
+def clean_view_summary(spark: SparkSession, raw: DataFrame, prefix: str = "trials") -> DataFrame:
+    """Register the four cleaning views and describe each: rows and columns.
+
+    The views are read by name, so this checks the layered views end to end.
+    """
+    views = register_clean_views(spark, raw, prefix)
+    parts = [
+        spark.table(f"{prefix}_{stage}").agg(
+            F.lit(f"{prefix}_{stage}").alias("view"),
+            F.count(F.lit(1)).alias("rows"),
+            F.lit(len(df.columns)).alias("columns"),
+        )
+        for stage, df in views.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def fill_placeholder_job(spark, root):
+    return fill_stage(load_registry(spark, root))
+
+
+def fill_check_job(spark, root):
+    return fill_check(fill_stage(load_registry(spark, root)))
+
+
+def trim_columns_job(spark, root):
+    return trim_stage(fill_stage(load_registry(spark, root)))
+
+
+def parse_dates_job(spark, root):
+    return parse_dates(trim_stage(fill_stage(load_registry(spark, root))))
+
+
+def completion_flag_job(spark, root):
+    return completion_flag(load_registry(spark, root))
+
+
+def view_scan_job(spark, root):
+    return view_scan(spark, load_registry(spark, root))
+
+
+def clean_views_job(spark, root):
+    return clean_view_summary(spark, load_registry(spark, root))

@@ -281,7 +281,40 @@ ENROLLMENT_HISTOGRAM_SQL = _with(
     "trials / sum(trials) OVER () AS share FROM b"
 )
 
+FILL_PLACEHOLDER_SQL = _with("SELECT * FROM (SELECT " + ", ".join(
+    f"coalesce(CAST({c} AS VARCHAR), 'N/A') AS {c}" for c in _COLS) + " FROM trial_registry)")
+
+FILL_CHECK_SQL = _with("SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS {c}"
+    for c in _COLS if c not in ("nct_number", "study_title", "enrollment")
+) + " FROM filled")
+
+TRIM_COLUMNS_SQL = _with("SELECT * FROM filled")
+
+PARSE_DATES_SQL = _with("SELECT * EXCLUDE (has_completion_date) FROM clean")
+
+COMPLETION_FLAG_SQL = (
+    "SELECT nct_number, completion_date, NOT (completion_date IS NULL OR regexp_full_match(completion_date, ' *') "
+    "OR lower(completion_date) IN ('n/a', 'na', 'unknown', 'null')) AS has_completion_date FROM trial_registry"
+)
+
+VIEW_SCAN_SQL = "SELECT * FROM trial_registry"
+
+CLEAN_VIEWS_SQL = (
+    "SELECT 'trials_raw' AS view, count(*)::BIGINT AS rows, 15 AS columns FROM trial_registry "
+    "UNION ALL SELECT 'trials_filled', count(*)::BIGINT, 15 FROM trial_registry "
+    "UNION ALL SELECT 'trials_trimmed', count(*)::BIGINT, 15 FROM trial_registry "
+    "UNION ALL SELECT 'trials_clean', count(*)::BIGINT, 18 FROM trial_registry"
+)
+
 ORACLE_SQL = {
+    "fill_placeholder": FILL_PLACEHOLDER_SQL,
+    "fill_check": FILL_CHECK_SQL,
+    "trim_columns": TRIM_COLUMNS_SQL,
+    "parse_dates": PARSE_DATES_SQL,
+    "completion_flag": COMPLETION_FLAG_SQL,
+    "view_scan": VIEW_SCAN_SQL,
+    "clean_views": CLEAN_VIEWS_SQL,
     "clean_trials": CLEAN_TRIALS_SQL,
     "total_trials": TOTAL_TRIALS_SQL,
     "completion_status": COMPLETION_STATUS_SQL,

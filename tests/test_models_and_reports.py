@@ -1,4 +1,4 @@
-"""Learned analyses judged by held-out accuracy, and the report tables."""
+"""Learned analyses checked by held-out accuracy, and the report tables."""
 
 from __future__ import annotations
 
