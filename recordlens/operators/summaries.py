@@ -111,3 +111,77 @@ def share_of_group(df: DataFrame, count_col: str, group_cols: Sequence[str], sha
 
     w = Window.partitionBy(*group_cols)
     return df.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(w))
+
+
+def exact_quantile(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value: Column,
+    p: float,
+    out_col: str,
+    accuracy: int = 1_000_000,
+    small: int = 100_000,
+) -> DataFrame:
+    """Exact quantile ``p`` per group, interpolated linearly at 0-based
+    position p x (n - 1), without gathering a large group's values in one task.
+
+    Spark's exact ``percentile`` keeps one entry per distinct value of a group
+    in its final task: fine for groups of at most ``small`` rows, which take
+    that path, but not for a continuous measure over a huge group.  For the
+    large groups:
+
+    1. a Greenwald-Khanna sketch (``percentile_approx``, rank error at most
+       n / ``accuracy``) at p -/+ d, with d = 2 / accuracy + 2 / small, gives
+       a bracket [lo, hi] whose ranks lie at least two below and above the
+       target positions (n > small makes d x n exceed the sketch error by
+       more than two ranks);
+    2. one pass counts the values below lo and reduces the values inside the
+       bracket to (value, count) pairs, about 2 d n of them;
+    3. a window over those pairs finds the values at the two ranks.
+
+    Returns the group columns and ``out_col``; groups without values are
+    absent.
+    """
+    from pyspark.sql import Window
+
+    g = list(group_cols)
+    if not g:
+        raise ValueError("exact_quantile needs at least one group column")
+    v = df.select(*g, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    d = 2.0 / accuracy + 2.0 / small
+    lo_p, hi_p = max(p - d, 0.0), min(p + d, 1.0)
+    bounds = v.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("_b"),
+    )
+    bounds = bounds.select(
+        *g,
+        "_n",
+        (F.lit(float("-inf")) if lo_p == 0.0 else F.col("_b")[0]).alias("_lo"),
+        (F.lit(float("inf")) if hi_p == 1.0 else F.col("_b")[1]).alias("_hi"),
+        (F.lit(p) * (F.col("_n") - 1)).alias("_pos"),
+    )
+    tagged = v.join(bounds, g)
+
+    exact_small = (
+        tagged.where(F.col("_n") <= small).groupBy(*g).agg(F.percentile("_v", F.lit(p)).alias(out_col))
+    )
+
+    large = tagged.where(F.col("_n") > small)
+    below = large.groupBy(*g).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), F.first("_pos").alias("_pos"))
+    inside = (
+        large.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        .groupBy(*g, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.join(below, g).withColumn("_end", F.col("_below") + F.sum("_c").over(w))
+    # the value at 0-based rank k is the smallest whose cumulative end exceeds k
+    picked = ranked.groupBy(*g).agg(
+        F.min(F.when(F.col("_end") > F.floor("_pos"), F.col("_v"))).alias("_v1"),
+        F.min(F.when(F.col("_end") > F.ceil("_pos"), F.col("_v"))).alias("_v2"),
+        F.first("_pos").alias("_pos"),
+    )
+    frac = F.col("_pos") - F.floor("_pos")
+    exact_large = picked.select(*g, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias(out_col))
+    return exact_small.unionByName(exact_large)

@@ -30,7 +30,7 @@ from recordlens.functions.mail import (
     unfold,
     unify_newlines,
 )
-from recordlens.operators.summaries import frequency
+from recordlens.operators.summaries import exact_quantile, frequency
 from recordlens.operators.topk import top_k, top_k_per_group
 from recordlens.session import read_table, spread
 
@@ -346,10 +346,10 @@ def reply_latency(messages: DataFrame) -> DataFrame:
         F.col("_orig").isNotNull()
     )
     delay = F.timestamp_diff("MICROSECOND", F.col("_orig"), F.col("sent_at")) / F.lit(1e6)
-    return matched.groupBy(F.col("address").alias("sender")).agg(
-        F.count(F.lit(1)).alias("replies"),
-        F.percentile(delay, F.lit(0.5)).alias("median_delay_seconds"),
-    )
+    replies = matched.select(F.col("address").alias("sender"), delay.alias("_d"))
+    counts = replies.groupBy("sender").agg(F.count(F.lit(1)).alias("replies"))
+    medians = exact_quantile(replies, ["sender"], F.col("_d"), 0.5, "median_delay_seconds")
+    return counts.join(medians, "sender")
 
 
 def weekly_profile(messages: DataFrame) -> DataFrame:
@@ -520,13 +520,17 @@ def landing_delay(parsed_with_landing: DataFrame) -> DataFrame:
     rows = parsed_with_landing.where(F.col("sent_at").isNotNull())
     delay = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("modified_at")) / F.lit(1e6)
     rows = rows.select(F.to_date(truncate_ntz(F.col("sent_at"), "month")).alias("month"), delay.alias("d"))
-    return rows.groupBy("month").agg(
+    stats = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("files"),
-        F.percentile("d", F.lit(0.5)).alias("median_delay_seconds"),
         F.max("d").alias("max_delay_seconds"),
         F.count_if(F.col("d") > 86400).alias("late_1d"),
         F.count_if(F.col("d") > 2592000).alias("late_30d"),
     )
+    # delays are continuous, so a month's median is found without gathering it
+    medians = exact_quantile(rows, ["month"], F.col("d"), 0.5, "median_delay_seconds")
+    return stats.join(medians, "month").select(
+        "month", "files", "median_delay_seconds", "max_delay_seconds", "late_1d", "late_30d"
+    )
 
 
 HEADER_CHECKS = [
