@@ -36,6 +36,7 @@ MESSAGE_SCHEMA = (
     "subject string, body string"
 )
 HOURLY_SCHEMA = "period timestamp_ntz, messages long"
+ALERT_SCHEMA = "period timestamp_ntz, messages long, recent_mean double, recent_sd double, zscore double"
 PAIR_SCHEMA = "sender string, recipient string, messages long, last_sent timestamp_ntz"
 
 
@@ -61,6 +62,10 @@ class MailStreamPaths:
     def pairs(self) -> str:
         return f"{self.root}/pairs"
 
+    @property
+    def alerts(self) -> str:
+        return f"{self.root}/alerts"
+
 
 def identity_key() -> F.Column:
     """Message-ID, or the file for a message without one (kept apart by a prefix)."""
@@ -105,6 +110,14 @@ def process_batch(spark: SparkSession, paths: MailStreamPaths, batch: DataFrame,
     )
     write_batch(pairs, paths.pairs, batch_id)
 
+    # alerts for the days this batch added messages to, judged on the counts so far
+    touched = hourly.select(truncate_ntz(F.col("period"), "day").alias("period")).distinct()
+    counts = read_changelog(spark, paths.hourly, HOURLY_SCHEMA).where(F.col("batch") <= batch_id)
+    raised = alerts_from(counts.groupBy("period").agg(F.sum("messages").alias("messages"))).join(
+        touched, "period", "left_semi"
+    )
+    write_batch(raised, paths.alerts, batch_id)
+
 
 MESSAGE_SCHEMA_COLUMNS = [c.split(" ")[0] for c in MESSAGE_SCHEMA.split(", ")]
 
@@ -150,9 +163,8 @@ def pair_counts(spark: SparkSession, paths: MailStreamPaths) -> DataFrame:
     )
 
 
-def spike_alerts(
-    spark: SparkSession,
-    paths: MailStreamPaths,
+def alerts_from(
+    hourly: DataFrame,
     grain: str = "day",
     window: int = 28,
     z: float = 3.0,
@@ -160,14 +172,14 @@ def spike_alerts(
 ) -> DataFrame:
     """Periods whose volume is at least ``z`` deviations above the mean of the
     ``window`` periods before it (empty periods counting as zero) and at
-    least ``min_messages``, computed from the maintained hourly counts.
+    least ``min_messages``, from hourly counts (``period``, ``messages``).
 
-    The counts are one row per hour, so the trailing window runs over a small
-    table; alerts can be recomputed after every micro-batch.
+    The counts have one row per hour, so the trailing window runs over a
+    small table.
     """
-    counts = hourly_counts(spark, paths)
+    counts = hourly
     if grain == "day":
-        counts = counts.groupBy(truncate_ntz(F.col("period"), "day").alias("period")).agg(
+        counts = hourly.groupBy(truncate_ntz(F.col("period"), "day").alias("period")).agg(
             F.sum("messages").alias("messages")
         )
     step = 3600 if grain == "hour" else 86400
@@ -185,3 +197,11 @@ def spike_alerts(
         & (F.col("messages") >= F.lit(min_messages))
         & (F.col("messages") >= F.col("recent_mean") + F.lit(z) * F.col("recent_sd"))
     ).withColumn("zscore", (F.col("messages") - F.col("recent_mean")) / F.col("recent_sd"))
+
+
+def spike_alerts(spark: SparkSession, paths: MailStreamPaths) -> DataFrame:
+    """Alerts raised while the stream ran: per period, the alert of the
+    latest micro-batch that judged it."""
+    log = read_changelog(spark, paths.alerts, ALERT_SCHEMA)
+    latest = log.groupBy("period").agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("period", "batch")]), "batch").alias("a"))
+    return latest.select("period", "a.*")
