@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.lists import split_items
 from recordlens.plans.emails import load_unique
 from recordlens.plans.trials import load_registry
+from recordlens.session import checkpoint_dir
 
 # --------------------------------------------------------------------------
 # Intervention type from its name
@@ -61,7 +62,7 @@ def intervention_classifier_pipeline() -> Pipeline:
     both = VectorAssembler(inputCols=["tf_w", "tf_c"], outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     label = StringIndexer(inputCol="type", outputCol="label", handleInvalid="keep")
-    lr = LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0, family="multinomial", weightCol="w")
+    lr = LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.0, family="multinomial", weightCol="w")
     return Pipeline(stages=[words, chars, grams, tf_w, tf_c, both, idf, label, lr])
 
 
@@ -114,25 +115,34 @@ def intervention_classifier_report(raw: DataFrame, test_share: float = 0.2, seed
 # --------------------------------------------------------------------------
 
 
-def message_topics(messages: DataFrame, k: int = 8, vocab: int = 2000, max_iter: int = 20, seed: int = 5) -> DataFrame:
+def message_topics(
+    messages: DataFrame, k: int = 8, vocab: int = 2000, max_iter: int = 10, sample: float = 0.2, seed: int = 5
+) -> DataFrame:
     """Assign every message its dominant LDA theme over subject and body words.
 
     Returns ``file``, ``topic``, ``weight`` (the theme's share of the
     message) and ``top_terms`` (the theme's eight heaviest words).  The
     topic table has ``k`` rows, so attaching its terms is a small broadcast.
     """
+    checkpoint_dir(messages.sparkSession)
+    # the texts feed the vocabulary fit and the count vectors: parse once
     docs = messages.select(
         "file", F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit(""))).alias("text")
-    )
+    ).checkpoint()
     tok = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+", minTokenLength=3)
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=2.0)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features")
-    model = Pipeline(stages=[tok, stop, cv, lda]).fit(docs)
+    # online variational Bayes: each iteration reads a ``sample`` share of the documents
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=sample, featuresCol="features")
     spark = messages.sparkSession
+    featurizer = Pipeline(stages=[tok, stop, cv]).fit(docs)
+    # every LDA iteration samples the documents: write their count vectors once
+    # to the shared checkpoint folder instead of parsing the archive again
+    features = featurizer.transform(docs).select("file", "features").checkpoint()
+    lda_model = lda.fit(features)
     # the vocabulary is bounded by ``vocab`` and already held by the fitted model
-    words = spark.createDataFrame(list(enumerate(model.stages[2].vocabulary)), "idx int, term string")
-    topics = model.stages[3].describeTopics(8).select(
+    words = spark.createDataFrame(list(enumerate(featurizer.stages[2].vocabulary)), "idx int, term string")
+    topics = lda_model.describeTopics(8).select(
         F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("rank", "idx")
     )
     topic_terms = (
@@ -141,7 +151,7 @@ def message_topics(messages: DataFrame, k: int = 8, vocab: int = 2000, max_iter:
         .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
         .select("topic", F.col("_t.term").alias("top_terms"))
     )
-    dist = model.transform(docs).select("file", vector_to_array("topicDistribution").alias("d"))
+    dist = lda_model.transform(features).select("file", vector_to_array("topicDistribution").alias("d"))
     best = dist.select(
         "file",
         (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"),
