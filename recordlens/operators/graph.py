@@ -1,9 +1,9 @@
 """Graph algorithms over edge-list DataFrames.
 
-Each round is a handful of joins and aggregates over the edge table.  Rounds
-are cut from their lineage with ``DataFrame.checkpoint()`` into the
-session's shared checkpoint folder, so a lost executor recomputes one round,
-not the whole history, and plans stay small.
+Each round is a handful of joins and aggregates over the edge table.  Each
+round's result is written as a table into the session's shared checkpoint
+folder (``recordlens.session.materialize``), so a lost executor recomputes
+one round, not the whole history, and plans stay small.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.session import checkpoint_dir
+from recordlens.session import checkpoint_dir, materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    e = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
+    e = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().transform(materialize)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = _small_star(_large_star(e)).transform(materialize)
         same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
         e = nxt
         if same:
@@ -87,7 +87,7 @@ def pagerank(
     dangling mass together add the same amount to every node.  So rounds
     need no global aggregate: each is one join of the links with the ranks
     and one aggregate by destination, and the result is normalised to sum 1
-    at the end.  Every ``check_every`` rounds the ranks are checkpointed and
+    at the end.  Every ``check_every`` rounds the ranks are written to the checkpoint folder and
     the largest relative change of the normalised ranks since the previous
     check is tested against ``tol``; the shape converges geometrically (rate
     at most d), so the remaining relative error is a small multiple of tol.
@@ -95,13 +95,13 @@ def pagerank(
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     out_w = links.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
-    base = nodes.select("node").distinct().checkpoint()
+    norm = links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).transform(materialize)
+    base = nodes.select("node").distinct().transform(materialize)
     n = base.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     teleport = (1.0 - damping) / n
-    ranks = base.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = base.select("node", F.lit(1.0 / n).alias("rank")).transform(materialize)
     last, last_total = ranks, 1.0
     for i in range(1, max_iter + 1):
         contrib = (
@@ -113,7 +113,7 @@ def pagerank(
             "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
         if i % check_every == 0:
-            ranks = ranks.checkpoint()
+            ranks = ranks.transform(materialize)
             total = ranks.agg(F.sum("rank")).first()[0]
             # compare the normalised vectors: the overall scale, which the final
             # normalisation removes, converges more slowly than their shape
@@ -152,10 +152,10 @@ def reach_within_hops(links: DataFrame, seed: str, max_hops: int = 3) -> DataFra
             .select(F.col("dst").alias("node"))
             .distinct()
             .join(visited, "node", "left_anti")
-            .checkpoint()
+            .transform(materialize)
         )
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt.withColumn("hops", F.lit(hop))).checkpoint()
+        visited = visited.unionByName(nxt.withColumn("hops", F.lit(hop))).transform(materialize)
         frontier = nxt
     return visited.where(F.col("hops") > 0)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from recordlens.session import checkpoint_dir
+from recordlens.session import checkpoint_dir, materialize
 
 _PRIME = (1 << 61) - 1
 
@@ -103,9 +103,9 @@ def near_duplicate_pairs(
     sets = (
         docs.select(F.col(id_col).alias("id"), F.array_sort(F.col(set_col)).alias("s"))
         .where(F.size("s") > 0)
-        .checkpoint()
+        .transform(materialize)
     )
-    groups = sets.groupBy("s").agg(F.min("id").alias("rep")).checkpoint()
+    groups = sets.groupBy("s").agg(F.min("id").alias("rep")).transform(materialize)
     members = sets.join(groups, "s").select("id", "rep")
 
     hashed = groups.select("rep", F.transform("s", lambda x: F.xxhash64(x)).alias("h"))

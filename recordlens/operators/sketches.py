@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.session import checkpoint_dir
+from recordlens.session import checkpoint_dir, materialize
 
 
 def _misra_gries(col: str, k: int):
@@ -49,7 +49,7 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, eps: float = 0.0
     checkpoint_dir(df.sparkSession)
     values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias(col))
     partial = values.mapInPandas(_misra_gries(col, k), "item string, c long, is_total boolean")
-    merged = partial.groupBy("is_total", "item").agg(F.sum("c").alias("c")).checkpoint()
+    merged = partial.groupBy("is_total", "item").agg(F.sum("c").alias("c")).transform(materialize)
     # the total row count is a single number; it is read back as a literal
     n = merged.where("is_total").agg(F.sum("c")).first()[0] or 0
     bound = n / (k + 1)

@@ -121,6 +121,7 @@ def exact_quantile(
     out_col: str,
     accuracy: int = 1_000_000,
     small: int = 100_000,
+    extra: dict | None = None,
 ) -> DataFrame:
     """Exact quantile ``p`` per group, interpolated linearly at 0-based
     position p x (n - 1), without gathering a large group's values in one task.
@@ -139,38 +140,51 @@ def exact_quantile(
        bracket to (value, count) pairs, about 2 d n of them;
     3. a window over those pairs finds the values at the two ranks.
 
-    Returns the group columns and ``out_col``; groups without values are
-    absent.
+    ``extra`` maps output names to functions of the value column giving
+    further aggregates (counts, extremes, thresholds); they are computed in
+    the counting pass over the same narrow table and placed before
+    ``out_col``.  Returns the group columns, the extra columns and
+    ``out_col``; groups without values are absent.
     """
     from pyspark.sql import Window
 
+    from recordlens.session import checkpoint_dir, materialize
+
     g = list(group_cols)
     if not g:
         raise ValueError("exact_quantile needs at least one group column")
-    v = df.select(*g, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    checkpoint_dir(df.sparkSession)
+    # the narrow (group, value) table is read by every pass below: write it once
+    v = df.select(*g, value.cast("double").alias("_v")).where(F.col("_v").isNotNull()).transform(materialize)
+    extra = extra or {}
+    counts = v.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"), *[f(F.col("_v")).alias(name) for name, f in extra.items()]
+    )
+    tagged = v.join(counts.select(*g, "_n"), g)
+
+    exact_small = (
+        tagged.where(F.col("_n") <= small).groupBy(*g).agg(F.percentile("_v", F.lit(p)).alias(out_col))
+    )
+
     d = 2.0 / accuracy + 2.0 / small
     lo_p, hi_p = max(p - d, 0.0), min(p + d, 1.0)
-    bounds = v.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
+    large = tagged.where(F.col("_n") > small)
+    bounds = large.groupBy(*g).agg(
+        F.first("_n").alias("_n"),
         F.percentile_approx("_v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("_b"),
     )
     bounds = bounds.select(
         *g,
-        "_n",
         (F.lit(float("-inf")) if lo_p == 0.0 else F.col("_b")[0]).alias("_lo"),
         (F.lit(float("inf")) if hi_p == 1.0 else F.col("_b")[1]).alias("_hi"),
         (F.lit(p) * (F.col("_n") - 1)).alias("_pos"),
     )
-    tagged = v.join(bounds, g)
-
-    exact_small = (
-        tagged.where(F.col("_n") <= small).groupBy(*g).agg(F.percentile("_v", F.lit(p)).alias(out_col))
+    bracketed = large.drop("_n").join(bounds, g)
+    below = bracketed.groupBy(*g).agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), F.first("_pos").alias("_pos")
     )
-
-    large = tagged.where(F.col("_n") > small)
-    below = large.groupBy(*g).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), F.first("_pos").alias("_pos"))
     inside = (
-        large.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        bracketed.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
         .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
@@ -184,4 +198,5 @@ def exact_quantile(
     )
     frac = F.col("_pos") - F.floor("_pos")
     exact_large = picked.select(*g, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias(out_col))
-    return exact_small.unionByName(exact_large)
+    result = exact_small.unionByName(exact_large)
+    return counts.select(*g, *extra).join(result, g) if extra else result

@@ -32,7 +32,7 @@ from recordlens.functions.mail import (
 )
 from recordlens.operators.summaries import exact_quantile, frequency
 from recordlens.operators.topk import top_k, top_k_per_group
-from recordlens.session import read_table, spread
+from recordlens.session import materialize, read_table, spread
 
 MESSAGE_COLUMNS = [
     "file",
@@ -347,9 +347,9 @@ def reply_latency(messages: DataFrame) -> DataFrame:
     )
     delay = F.timestamp_diff("MICROSECOND", F.col("_orig"), F.col("sent_at")) / F.lit(1e6)
     replies = matched.select(F.col("address").alias("sender"), delay.alias("_d"))
-    counts = replies.groupBy("sender").agg(F.count(F.lit(1)).alias("replies"))
-    medians = exact_quantile(replies, ["sender"], F.col("_d"), 0.5, "median_delay_seconds")
-    return counts.join(medians, "sender")
+    return exact_quantile(
+        replies, ["sender"], F.col("_d"), 0.5, "median_delay_seconds", extra={"replies": lambda v: F.count(v)}
+    )
 
 
 def weekly_profile(messages: DataFrame) -> DataFrame:
@@ -520,17 +520,21 @@ def landing_delay(parsed_with_landing: DataFrame) -> DataFrame:
     rows = parsed_with_landing.where(F.col("sent_at").isNotNull())
     delay = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("modified_at")) / F.lit(1e6)
     rows = rows.select(F.to_date(truncate_ntz(F.col("sent_at"), "month")).alias("month"), delay.alias("d"))
-    stats = rows.groupBy("month").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.max("d").alias("max_delay_seconds"),
-        F.count_if(F.col("d") > 86400).alias("late_1d"),
-        F.count_if(F.col("d") > 2592000).alias("late_30d"),
-    )
-    # delays are continuous, so a month's median is found without gathering it
-    medians = exact_quantile(rows, ["month"], F.col("d"), 0.5, "median_delay_seconds")
-    return stats.join(medians, "month").select(
-        "month", "files", "median_delay_seconds", "max_delay_seconds", "late_1d", "late_30d"
-    )
+    # delays are continuous, so a month's median is found without gathering it;
+    # the other statistics come from the same pass over the (month, delay) table
+    return exact_quantile(
+        rows,
+        ["month"],
+        F.col("d"),
+        0.5,
+        "median_delay_seconds",
+        extra={
+            "files": lambda v: F.count(v),
+            "max_delay_seconds": F.max,
+            "late_1d": lambda v: F.count_if(v > 86400),
+            "late_30d": lambda v: F.count_if(v > 2592000),
+        },
+    ).select("month", "files", "median_delay_seconds", "max_delay_seconds", "late_1d", "late_30d")
 
 
 HEADER_CHECKS = [
@@ -762,7 +766,7 @@ def _graph_edges(edges: DataFrame) -> DataFrame:
     from recordlens.session import checkpoint_dir
 
     checkpoint_dir(edges.sparkSession)
-    return sent_edges(edges).select("sender", "recipient").checkpoint()
+    return sent_edges(edges).select("sender", "recipient").transform(materialize)
 
 
 def communication_components(edges: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.lists import split_items
 from recordlens.plans.emails import load_unique
 from recordlens.plans.trials import load_registry
-from recordlens.session import checkpoint_dir
+from recordlens.session import checkpoint_dir, materialize
 
 # --------------------------------------------------------------------------
 # Intervention type from its name
@@ -128,7 +128,7 @@ def message_topics(
     # the texts feed the vocabulary fit and the count vectors: parse once
     docs = messages.select(
         "file", F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit(""))).alias("text")
-    ).checkpoint()
+    ).transform(materialize)
     tok = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+", minTokenLength=3)
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=2.0)
@@ -138,7 +138,7 @@ def message_topics(
     featurizer = Pipeline(stages=[tok, stop, cv]).fit(docs)
     # every LDA iteration samples the documents: write their count vectors once
     # to the shared checkpoint folder instead of parsing the archive again
-    features = featurizer.transform(docs).select("file", "features").checkpoint()
+    features = featurizer.transform(docs).select("file", "features").transform(materialize)
     lda_model = lda.fit(features)
     # the vocabulary is bounded by ``vocab`` and already held by the fitted model
     words = spark.createDataFrame(list(enumerate(featurizer.stages[2].vocabulary)), "idx int, term string")

@@ -67,20 +67,19 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def trial_analysis_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load, clean (the cleaned table is checkpointed once and shared by all
-    fourteen questions), then answer every question."""
-    from recordlens.session import checkpoint_dir
+    """Load, clean (the cleaned table is written once to the shared
+    checkpoint folder and read by all fourteen questions), then answer every
+    question."""
+    from recordlens.session import materialize
 
-    checkpoint_dir(spark)
-    clean = T.load_clean(spark, root).checkpoint()
+    clean = T.load_clean(spark, root).transform(materialize)
     return as_report(trial_questions(clean))
 
 
 def email_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Parse and deduplicate the archive once (checkpointed), then answer the
-    e-mail questions from it."""
-    from recordlens.session import checkpoint_dir
+    """Parse and deduplicate the archive once (written to the shared
+    checkpoint folder), then answer the e-mail questions from it."""
+    from recordlens.session import materialize
 
-    checkpoint_dir(spark)
-    messages = E.load_unique(spark, root).checkpoint()
+    messages = E.load_unique(spark, root).transform(materialize)
     return as_report(email_questions(messages))

@@ -65,6 +65,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{run}"
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a DataFrame as Parquet into a fresh folder under the shared
+    checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()`` but computes the
+    plan once (an eager checkpoint of an unpersisted plan runs it twice: for
+    the count and again for the write), and later passes read a compressed,
+    column-pruned table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _count():
     n = 0
     while True:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.mail import EPOCH_NTZ, truncate_ntz
 from recordlens.plans.emails import MESSAGE_COLUMNS, all_recipients, parse_messages
-from recordlens.session import checkpoint_dir
+from recordlens.session import checkpoint_dir, materialize
 from recordlens.streaming.changelog import read_changelog, write_batch
 
 RAW_SCHEMA = "file string, modified_at timestamp_ntz, message string"
@@ -90,7 +90,7 @@ def process_batch(spark: SparkSession, paths: MailStreamPaths, batch: DataFrame,
         joined.where(F.col("_best").isNull() | (_rank() < F.col("_best")))
         .withColumn("_new", F.col("_best").isNull())
         .drop("_best")
-        .checkpoint()
+        .transform(materialize)
     )
     write_batch(better.select(*MESSAGE_SCHEMA_COLUMNS), paths.messages, batch_id)
 
