@@ -66,17 +66,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write a DataFrame as Parquet into a fresh folder under the shared
-    checkpoint folder and read it back.
+    """Cut a DataFrame's lineage with a reliable checkpoint into the shared
+    checkpoint folder, computing its plan only once.
 
-    This cuts the lineage like ``DataFrame.checkpoint()`` but computes the
-    plan once (an eager checkpoint of an unpersisted plan runs it twice: for
-    the count and again for the write), and later passes read a compressed,
-    column-pruned table.
+    An eager checkpoint of an unpersisted plan runs it twice (for the count
+    and again for the checkpoint write); persisting first makes the write
+    read the cached blocks, which are released as soon as the checkpoint
+    files exist.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def _count():
