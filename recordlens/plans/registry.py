@@ -434,3 +434,36 @@ def title_near_duplicates(raw: DataFrame, threshold: float = 0.7) -> DataFrame:
 
 def trial_title_near_duplicates_job(spark, root):
     return title_near_duplicates(load_registry(spark, root))
+
+
+def landing_delay(files: DataFrame) -> DataFrame:
+    """How late update files land after the date of their folder.
+
+    The folder date is the ``yyyy-MM-dd`` path segment; per month of that
+    date: files, the exact median and the largest delay in days (landing
+    time minus the folder date's midnight), and the files landing more than
+    7 and more than 30 days late.  Sizes the lateness a registry stream must
+    accept.  Files without a readable folder date are left out.
+    """
+    from recordlens.operators.summaries import exact_quantile
+
+    folder_day = parse_iso_date(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1))
+    delay = F.timestamp_diff("SECOND", folder_day.cast("timestamp_ntz"), F.col("modified_at")) / F.lit(86400.0)
+    rows = files.select(F.trunc(folder_day, "month").alias("month"), delay.alias("d")).where(F.col("month").isNotNull())
+    return exact_quantile(
+        rows,
+        ["month"],
+        F.col("d"),
+        0.5,
+        "median_delay_days",
+        extra={
+            "files": lambda v: F.count(v),
+            "max_delay_days": F.max,
+            "late_7d": lambda v: F.count_if(v > 7),
+            "late_30d": lambda v: F.count_if(v > 30),
+        },
+    ).select("month", "files", "median_delay_days", "max_delay_days", "late_7d", "late_30d")
+
+
+def registry_landing_delay_job(spark, root):
+    return landing_delay(load_files(spark, root))

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the registry version analyses and the
-raw text profile of landed files."""
+"""Reference SQL (DuckDB dialect) for the registry version analyses, the raw
+text profile of landed files and their landing delay."""
 
 from __future__ import annotations
 
@@ -76,7 +76,17 @@ RAW_TEXT_PROFILE_SQL = (
     "contains(content, chr(13) || chr(10)) AS crlf, starts_with(content, chr(65279)) AS bom FROM l"
 )
 
+REGISTRY_LANDING_DELAY_SQL = (
+    "WITH f AS (SELECT try_strptime(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')::DATE AS day, "
+    "modified_at FROM registry_files), d AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, "
+    "(epoch(modified_at) - epoch(CAST(day AS TIMESTAMP))) / 86400.0 AS d FROM f WHERE day IS NOT NULL) "
+    "SELECT month, count(*)::BIGINT AS files, quantile_cont(d, 0.5) AS median_delay_days, max(d) AS max_delay_days, "
+    "count(*) FILTER (WHERE d > 7)::BIGINT AS late_7d, count(*) FILTER (WHERE d > 30)::BIGINT AS late_30d "
+    "FROM d GROUP BY 1"
+)
+
 ORACLE_SQL = {
+    "registry_landing_delay": REGISTRY_LANDING_DELAY_SQL,
     "trial_latest_version": TRIAL_LATEST_VERSION_SQL,
     "trial_state_as_of": TRIAL_STATE_AS_OF_SQL,
     "trial_status_changes": TRIAL_STATUS_CHANGES_SQL,
