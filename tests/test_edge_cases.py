@@ -196,3 +196,10 @@ def test_subject_terms_and_activity(messages):
 def test_threads_join_prefixed_subjects(messages):
     got = {r.thread: (r.messages, r.replies) for r in E.threads(messages).collect()}
     assert got == {"budget review": (1, 1), "the budget": (1, 1)}
+
+
+def test_recent_years_default_to_the_current_date(clean):
+    today = dt.date.today()
+    assert rows(T.top_item_trend(clean)) == rows(T.top_item_trend(clean, as_of=today))
+    years = [r[0] for r in rows(T.top_item_trend(clean, as_of=dt.date(2021, 6, 1)))]
+    assert years and all(2016 <= y <= 2021 for y in years)
