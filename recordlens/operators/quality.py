@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.functions.dates import FULL_DATE, YEAR_MONTH, YEAR_ONLY, parse_iso_date
+from recordlens.functions.dates import YEAR_MONTH, YEAR_ONLY, parse_iso_date
 
 MISSING_TOKENS = ("n/a", "na", "unknown", "null")
 
@@ -96,7 +96,6 @@ def date_format_audit(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 __all__ = [
-    "FULL_DATE",
     "null_profile",
     "placeholder_profile",
     "fill_placeholder",

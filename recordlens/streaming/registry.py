@@ -20,7 +20,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordlens.plans.registry import bad_records, csv_scan_with_landing, pick_current, upsert_candidates
 from recordlens.session import checkpoint_dir
