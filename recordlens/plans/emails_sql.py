@@ -241,7 +241,17 @@ EMAIL_TOP_SENDERS_PER_MONTH_SQL = _with(
     "SELECT month, rank, sender, messages FROM r WHERE rank <= 5"
 )
 
+EMAIL_REACH_WITHIN_HOPS_SQL = _with(
+    ", seed AS (SELECT sender AS node FROM sedges GROUP BY sender ORDER BY count(*) DESC, sender LIMIT 1), "
+    "links AS (SELECT DISTINCT sender, recipient FROM sedges), "
+    "r AS (SELECT node, 0 AS hops FROM seed), "
+    "walk AS (WITH RECURSIVE w(node, hops) AS (SELECT node, hops FROM r UNION "
+    "SELECT l.recipient, w.hops + 1 FROM w JOIN links l ON l.sender = w.node WHERE w.hops < 3) SELECT * FROM w) "
+    "SELECT node AS address, min(hops)::INT AS hops FROM walk WHERE node <> (SELECT node FROM seed) GROUP BY node"
+)
+
 ORACLE_SQL = {
+    "email_reach_within_hops": EMAIL_REACH_WITHIN_HOPS_SQL,
     "email_extract": EMAIL_EXTRACT_SQL,
     "email_unique_messages": EMAIL_UNIQUE_MESSAGES_SQL,
     "email_edges": EMAIL_EDGES_SQL,
