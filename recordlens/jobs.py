@@ -7,7 +7,8 @@
 
 ``--tables`` is a folder of Parquet tables (``trial_registry``,
 ``registry_files``, ``emails_raw``, ``custodians``); results are written as
-Parquet folders under ``--out``.
+new Parquet folders under ``--out`` (a job fails rather than replace an
+existing folder).
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ def registry_merge_tables(spark: SparkSession, tables: str, out: str) -> None:
     """
     files = R.load_files(spark, tables)
     raw = R.load_registry(spark, tables)
-    R.csv_scan_with_landing(files).write.mode("overwrite").parquet(f"{out}/registry_records")
-    R.bad_records(files).write.mode("overwrite").parquet(f"{out}/registry_quarantine")
+    R.csv_scan_with_landing(files).write.parquet(f"{out}/registry_records")
+    R.bad_records(files).write.parquet(f"{out}/registry_quarantine")
     scanned = spark.read.parquet(f"{out}/registry_records")
     current = R.pick_current(R.upsert_candidates(raw, scanned))
-    current.write.mode("overwrite").parquet(f"{out}/registry_current")
+    current.write.parquet(f"{out}/registry_current")
     before = R.latest_version(raw)
-    R.change_log_from(spark.read.parquet(f"{out}/registry_current"), before).write.mode("overwrite").parquet(
+    R.change_log_from(spark.read.parquet(f"{out}/registry_current"), before).write.parquet(
         f"{out}/registry_change_log"
     )
 
@@ -50,11 +51,11 @@ def registry_merge_tables(spark: SparkSession, tables: str, out: str) -> None:
 def email_tables(spark: SparkSession, tables: str, out: str) -> None:
     """Write the parsed message table, the deduplicated messages and the
     sender-recipient edges, each built from the table written before it."""
-    E.extract_emails(E.load_raw(spark, tables)).write.mode("overwrite").parquet(f"{out}/email_messages")
+    E.extract_emails(E.load_raw(spark, tables)).write.parquet(f"{out}/email_messages")
     parsed = spark.read.parquet(f"{out}/email_messages")
-    E.unique_messages(parsed).write.mode("overwrite").parquet(f"{out}/email_unique")
+    E.unique_messages(parsed).write.parquet(f"{out}/email_unique")
     unique = spark.read.parquet(f"{out}/email_unique")
-    E.message_edges(unique).write.mode("overwrite").parquet(f"{out}/email_edges")
+    E.message_edges(unique).write.parquet(f"{out}/email_edges")
 
 
 def analysis_table(spark: SparkSession, name: str, tables: str, out: str) -> None:
@@ -64,7 +65,7 @@ def analysis_table(spark: SparkSession, name: str, tables: str, out: str) -> Non
     for module in (T, R, E, models, reports):
         job = getattr(module, f"{name}_job", None)
         if job is not None:
-            job(spark, tables).write.mode("overwrite").parquet(f"{out}/{name}")
+            job(spark, tables).write.parquet(f"{out}/{name}")
             return
     raise SystemExit(f"unknown analysis {name!r}")
 

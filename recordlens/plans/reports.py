@@ -63,7 +63,7 @@ def email_questions(messages: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    report.write.mode("overwrite").partitionBy("question").parquet(path)
+    report.write.partitionBy("question").parquet(path)
 
 
 def trial_analysis_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -116,12 +116,13 @@ def remaining_nulls(clean: DataFrame) -> DataFrame:
 
 
 def write_clean_trials(clean: DataFrame, path: str) -> None:
-    """Write the cleaned table as Parquet after checking no NULL is left."""
+    """Write the cleaned table as Parquet to a new folder after checking that
+    no NULL is left; an existing folder is never replaced."""
     left = remaining_nulls(clean).first()
     bad = {c: left[c] for c in TRIAL_COLUMNS if left[c]}
     if bad:
         raise ValueError(f"NULLs remain after the fill: {bad}")
-    clean.write.mode("overwrite").parquet(path)
+    clean.write.parquet(path)
 
 
 def load_clean(spark: SparkSession, root: str) -> DataFrame:

@@ -1,21 +1,31 @@
-"""Exactly-once micro-batch output for ``foreachBatch`` sinks.
+"""Exactly-once micro-batch output for ``foreachBatch`` sinks, without
+deleting anything.
 
 Structured Streaming re-runs a micro-batch with the same ``batch_id`` after a
-failure.  Each batch therefore writes its rows to its own ``batch=<id>``
-folder in overwrite mode: a replay replaces the partial output instead of
-adding to it.  Readers see the union of all batch folders (a changelog) and
-reduce it to the current state with an aggregate.
+failure.  Every attempt writes into a fresh ``batch=<id>/run=<attempt>``
+folder; the file committer publishes an attempt's files only when it has
+finished.  Readers keep one finished attempt per batch (the smallest attempt
+name), so a replay never adds rows twice, and a crashed attempt's leftovers
+are never read.  Readers see the union of the batches (a changelog) and reduce
+it to the current state with an aggregate.
 """
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_RUN = uuid.uuid4().hex
+_ATTEMPTS = itertools.count()
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write (or rewrite, on replay) one micro-batch's rows."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+    """Write one micro-batch attempt into its own new folder."""
+    attempt = f"{_RUN}-{next(_ATTEMPTS):06d}"
+    df.write.parquet(f"{table.rstrip('/')}/batch={batch_id}/run={attempt}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -26,12 +36,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_changelog(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batches of a changelog table, or those before ``before``.
+    """All batches of a changelog table, or those before ``before``, one
+    finished attempt per batch.
 
-    The batch number comes from the folder name (partition discovery), so a
-    filter on it prunes folders instead of reading them.
+    The batch number and attempt come from the folder names (partition
+    discovery), so a filter on the batch prunes folders instead of reading
+    them.
     """
     if not _exists(spark, table):
         return spark.createDataFrame([], schema + ", batch long")
-    df = spark.read.schema(schema + ", batch long").parquet(table)
-    return df if before is None else df.where(F.col("batch") < before)
+    df = spark.read.schema(schema + ", batch long, run string").parquet(table)
+    if before is not None:
+        df = df.where(F.col("batch") < before)
+    chosen = df.groupBy("batch").agg(F.min("run").alias("run"))
+    return df.join(chosen, ["batch", "run"], "left_semi").drop("run")
