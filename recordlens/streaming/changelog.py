@@ -49,4 +49,5 @@ def read_changelog(spark: SparkSession, table: str, schema: str, before: int | N
     if before is not None:
         df = df.where(F.col("batch") < before)
     chosen = df.groupBy("batch").agg(F.min("run").alias("run"))
-    return df.join(chosen, ["batch", "run"], "left_semi").drop("run")
+    cols = [c for c in df.columns if c != "run"]
+    return df.join(chosen, ["batch", "run"], "left_semi").select(*cols)
