@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,10 +60,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for intermediate tables."""
+    """A new, unique folder name under the checkpoint folder for intermediate
+    tables; nothing is ever written there twice."""
     base = checkpoint_dir(spark)
-    run = f"{name}-{os.getpid()}-{next(_counter)}"
-    return f"{base.rstrip('/')}/{run}"
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -80,13 +81,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
-
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
