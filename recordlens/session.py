@@ -66,7 +66,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Cut a DataFrame's lineage with a reliable checkpoint into the shared
     checkpoint folder, computing its plan only once.
 
