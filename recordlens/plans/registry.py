@@ -213,7 +213,10 @@ def latest_version(raw: DataFrame) -> DataFrame:
 def state_as_of(raw: DataFrame, as_of: _dt.date) -> DataFrame:
     """Each study as it stood on ``as_of``: its latest version posted by then."""
     d = parse_iso_date(F.col("last_update_posted"))
-    ranked = raw.where(d <= F.lit(as_of)).select(
+    # only exact yyyy-MM-dd values count, and those sort as text like dates,
+    # so the text bound is implied; unlike the parsed one it reaches the scan
+    text_bound = F.col("last_update_posted") <= F.lit(as_of.isoformat())
+    ranked = raw.where(text_bound & (d <= F.lit(as_of))).select(
         study_key(F.col("nct_number")).alias("nct_number"),
         F.struct(d.alias("d"), _row_struct(F.col("enrollment").cast("bigint")).alias("r")).alias("_w"),
     )
