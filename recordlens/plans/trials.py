@@ -233,11 +233,16 @@ def top_value_trend(clean: DataFrame, col: str = "sponsor", k: int = 5) -> DataF
     return out.select("year", col, "trial_count").orderBy("year", col)
 
 
-def condition_complexity(clean: DataFrame) -> DataFrame:
-    label = F.when(F.size(split_items(F.col("conditions"))) > 1, "Multi-Condition").otherwise(
-        "Single Condition"
-    )
-    return frequency(clean, [label.alias("condition_complexity")], "count")
+def condition_complexity(
+    clean: DataFrame,
+    col: str = "conditions",
+    out_col: str = "condition_complexity",
+    labels: tuple[str, str] = ("Multi-Condition", "Single Condition"),
+) -> DataFrame:
+    """Rows whose delimited list has more than one item (empty items count)
+    against the rest."""
+    label = F.when(F.size(split_items(F.col(col))) > 1, labels[0]).otherwise(labels[1])
+    return frequency(clean, [label.alias(out_col)], "count")
 
 
 def intervention_items(clean: DataFrame, rules=INTERVENTION_RULES) -> DataFrame:
@@ -281,9 +286,9 @@ def top_item_trend(
     return out.select("year", out_col, "count").orderBy(out_col, "year")
 
 
-def enrollment_value(clean: DataFrame):
-    """Enrollment read as an integer; NULL for 'N/A' and other text."""
-    return F.col("enrollment").try_cast("bigint")
+def enrollment_value(clean: DataFrame, col: str = "enrollment"):
+    """A count column read as an integer; NULL for 'N/A' and other text."""
+    return F.col(col).try_cast("bigint")
 
 
 ENROLLMENT_NAMES = {
@@ -298,13 +303,16 @@ ENROLLMENT_NAMES = {
 }
 
 
-def positive_enrollment(clean: DataFrame) -> DataFrame:
-    v = enrollment_value(clean)
+def positive_enrollment(clean: DataFrame, col: str = "enrollment") -> DataFrame:
+    """Rows whose count column is an integer above zero, the value in ``_enrollment``."""
+    v = enrollment_value(clean, col)
     return clean.withColumn("_enrollment", v).where(F.col("_enrollment") > 0)
 
 
-def numeric_summary(clean: DataFrame) -> DataFrame:
-    return descriptive_stats(positive_enrollment(clean), F.col("_enrollment"), names=ENROLLMENT_NAMES)
+def numeric_summary(clean: DataFrame, col: str = "enrollment") -> DataFrame:
+    """Count, extremes, mean, exact quartiles and deviation of the positive
+    integer values of ``col``."""
+    return descriptive_stats(positive_enrollment(clean, col), F.col("_enrollment"), names=ENROLLMENT_NAMES)
 
 
 def enrollment_stats_by_type(clean: DataFrame) -> DataFrame:
@@ -317,13 +325,15 @@ def study_type_frequency(clean: DataFrame) -> DataFrame:
     return frequency(clean, ["study_type"], "frequency").orderBy(F.col("frequency").desc(), "study_type")
 
 
-def condition_items(clean: DataFrame) -> DataFrame:
-    return clean.select("start_dt", F.explode(trimmed_items(F.col("conditions"))).alias("condition"))
+def condition_items(clean: DataFrame, col: str = "conditions", out_col: str = "condition") -> DataFrame:
+    """One row per trimmed list item (empty items and repeats kept)."""
+    return clean.select("start_dt", F.explode(trimmed_items(F.col(col))).alias(out_col))
 
 
-def top_conditions(clean: DataFrame, k: int = 10) -> DataFrame:
-    counts = frequency(condition_items(clean), ["condition"], "frequency")
-    return top_k(counts, [F.col("frequency").desc(), F.col("condition").asc()], k)
+def top_conditions(clean: DataFrame, k: int = 10, col: str = "conditions", out_col: str = "condition") -> DataFrame:
+    """The k most frequent trimmed items of a delimited list, ties by item."""
+    counts = frequency(condition_items(clean, col, out_col), [out_col], "frequency")
+    return top_k(counts, [F.col("frequency").desc(), F.col(out_col).asc()], k)
 
 
 def mean_trial_length(clean: DataFrame) -> DataFrame:
@@ -332,11 +342,15 @@ def mean_trial_length(clean: DataFrame) -> DataFrame:
     return both.agg(F.round(F.avg(d), 2).alias("average_trial_length_months"))
 
 
-def condition_cohort_trend(clean: DataFrame, stem: str = "diab", status: str = "COMPLETED") -> DataFrame:
+def condition_cohort_trend(
+    clean: DataFrame, stem: str = "diab", status: str = "COMPLETED", col: str = "conditions"
+) -> DataFrame:
+    """Per completion year, rows of a status whose ``col`` mentions ``stem``
+    without a negated mention."""
     cohort = clean.where(
         F.col("completion_dt").isNotNull()
         & (F.upper("study_status") == F.lit(status))
-        & cohort_condition(F.col("conditions"), stem)
+        & cohort_condition(F.col(col), stem)
     )
     out = cohort.groupBy(F.year("completion_dt").alias("year")).agg(F.count(F.lit(1)).alias("study_count"))
     return out.orderBy("year")

@@ -203,3 +203,10 @@ def test_recent_years_default_to_the_current_date(clean):
     assert rows(T.top_item_trend(clean)) == rows(T.top_item_trend(clean, as_of=today))
     years = [r[0] for r in rows(T.top_item_trend(clean, as_of=dt.date(2021, 6, 1)))]
     assert years and all(2016 <= y <= 2021 for y in years)
+
+
+def test_list_operators_take_any_column(clean):
+    got = rows(T.top_conditions(clean, k=2, col="collaborators", out_col="collaborator"))
+    assert got == [("North", 4), ("N/A", 3)]
+    multi = dict(rows(T.condition_complexity(clean, col="interventions", out_col="kind")))
+    assert multi == {"Multi-Condition": 1, "Single Condition": 7}
