@@ -4,6 +4,8 @@
     python -m recordlens.jobs registry-merge --tables DIR --out DIR
     python -m recordlens.jobs email-tables   --tables DIR --out DIR
     python -m recordlens.jobs analysis NAME  --tables DIR --out DIR
+    python -m recordlens.jobs trial-report   --tables DIR --out DIR
+    python -m recordlens.jobs email-report   --tables DIR --out DIR
 
 ``--tables`` is a folder of Parquet tables (``trial_registry``,
 ``registry_files``, ``emails_raw``, ``custodians``); results are written as
@@ -72,7 +74,9 @@ def analysis_table(spark: SparkSession, name: str, tables: str, out: str) -> Non
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m recordlens.jobs")
-    parser.add_argument("job", choices=["clean-trials", "registry-merge", "email-tables", "analysis"])
+    parser.add_argument(
+        "job", choices=["clean-trials", "registry-merge", "email-tables", "analysis", "trial-report", "email-report"]
+    )
     parser.add_argument("name", nargs="?")
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
@@ -84,6 +88,11 @@ def main(argv=None) -> None:
         registry_merge_tables(spark, args.tables, args.out)
     elif args.job == "email-tables":
         email_tables(spark, args.tables, args.out)
+    elif args.job in ("trial-report", "email-report"):
+        from recordlens.plans import reports
+
+        job = reports.trial_analysis_report_job if args.job == "trial-report" else reports.email_report_job
+        reports.write_report(job(spark, args.tables), f"{args.out}/{args.job.replace('-', '_')}")
     else:
         analysis_table(spark, args.name, args.tables, args.out)
 

@@ -21,6 +21,7 @@ def test_written_tables(spark, data_dir, tmp_path, folder):
     jobs.main(["registry-merge", "--tables", tables, "--out", out])
     jobs.main(["email-tables", "--tables", tables, "--out", out])
     jobs.main(["analysis", "top_conditions", "--tables", tables, "--out", out])
+    jobs.main(["trial-report", "--tables", tables, "--out", out])
     read = spark.read.parquet
     same(read(f"{out}/trials_clean"), T.clean_trials_job(spark, tables))
     same(read(f"{out}/registry_current"), R.registry_upsert_job(spark, tables))
@@ -29,3 +30,5 @@ def test_written_tables(spark, data_dir, tmp_path, folder):
     same(read(f"{out}/email_unique"), E.email_unique_messages_job(spark, tables))
     same(read(f"{out}/email_edges"), E.email_edges_job(spark, tables))
     same(read(f"{out}/top_conditions"), T.top_conditions_job(spark, tables))
+    questions = {r.question for r in read(f"{out}/trial_report").select("question").distinct().collect()}
+    assert "total_trials" in questions and len(questions) == 14
