@@ -87,10 +87,11 @@ def pagerank(
     dangling mass together add the same amount to every node.  So rounds
     need no global aggregate: each is one join of the links with the ranks
     and one aggregate by destination, and the result is normalised to sum 1
-    at the end.  Every ``check_every`` rounds the ranks are written to the checkpoint folder and
-    the largest relative change of the normalised ranks since the previous
-    check is tested against ``tol``; the shape converges geometrically (rate
-    at most d), so the remaining relative error is a small multiple of tol.
+    at the end.  Every ``check_every`` rounds the ranks are written to the
+    checkpoint folder and the largest relative change of the normalised
+    ranks since the previous check is tested against ``tol``; the shape
+    converges geometrically (rate at most d), so the remaining relative error
+    is a small multiple of tol.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)

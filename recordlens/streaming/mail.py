@@ -6,8 +6,8 @@ One streaming query reads message files as they land (Parquet rows with
 1. parses them (``recordlens.plans.emails.parse_messages``);
 2. keeps, per message identity, the copy with the earliest ``modified_at``
    (ties by smallest file) among the batch's rows and the copies kept by
-   earlier batches, so copies landing hours or months later never add a
-   second row;
+   earlier batches (looked up for the batch's identities only), so copies
+   landing hours or months later never add a second row;
 3. appends the new winners to the ``messages`` changelog, and the hourly
    counts and sender-recipient counts of messages seen for the first time to
    the ``hourly`` and ``pairs`` changelogs.
@@ -80,8 +80,11 @@ def process_batch(spark: SparkSession, paths: MailStreamPaths, batch: DataFrame,
     parsed = parse_messages(batch, keep=("modified_at",)).withColumn("id_key", identity_key())
     cols = [c for c in MESSAGE_SCHEMA_COLUMNS if c != "id_key"]
     winners = parsed.groupBy("id_key").agg(F.min_by(F.struct(*cols), _rank()).alias("m")).select("id_key", "m.*")
+    # only the history of identities present in this batch matters: the semi
+    # join keeps the rest of the history out of the shuffle and the aggregate
     prior = (
         read_changelog(spark, paths.messages, MESSAGE_SCHEMA, before=batch_id)
+        .join(winners.select("id_key"), "id_key", "left_semi")
         .groupBy("id_key")
         .agg(F.min(_rank()).alias("_best"))
     )
