@@ -22,10 +22,12 @@ _RUN = uuid.uuid4().hex
 _ATTEMPTS = itertools.count()
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch attempt into its own new folder."""
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch attempt into its own new folder, optionally
+    partitioned further (for example by a hash bucket of the key)."""
     attempt = f"{_RUN}-{next(_ATTEMPTS):06d}"
-    df.write.parquet(f"{table.rstrip('/')}/batch={batch_id}/run={attempt}")
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{table.rstrip('/')}/batch={batch_id}/run={attempt}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -35,17 +37,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_changelog(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+def read_changelog(
+    spark: SparkSession, table: str, schema: str, before: int | None = None, partitions: str = ""
+) -> DataFrame:
     """All batches of a changelog table, or those before ``before``, one
     finished attempt per batch.
 
-    The batch number and attempt come from the folder names (partition
-    discovery), so a filter on the batch prunes folders instead of reading
-    them.
+    The batch number, the attempt and any further ``partitions`` (a DDL
+    fragment such as ``"bucket int"``) come from the folder names, so
+    filters on them prune folders instead of reading them.
     """
+    extra = f", {partitions}" if partitions else ""
     if not _exists(spark, table):
-        return spark.createDataFrame([], schema + ", batch long")
-    df = spark.read.schema(schema + ", batch long, run string").parquet(table)
+        return spark.createDataFrame([], schema + extra + ", batch long")
+    df = spark.read.schema(schema + ", batch long, run string" + extra).parquet(table)
     if before is not None:
         df = df.where(F.col("batch") < before)
     chosen = df.groupBy("batch").agg(F.min("run").alias("run"))

@@ -76,14 +76,31 @@ def _rank():
     return F.struct("modified_at", "file")
 
 
+# Hash buckets of the message changelog: a micro-batch reads only its own.
+BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("id_key"), F.lit(BUCKETS)).cast("int")
+
+
 def process_batch(spark: SparkSession, paths: MailStreamPaths, batch: DataFrame, batch_id: int) -> None:
     parsed = parse_messages(batch, keep=("modified_at",)).withColumn("id_key", identity_key())
     cols = [c for c in MESSAGE_SCHEMA_COLUMNS if c != "id_key"]
-    winners = parsed.groupBy("id_key").agg(F.min_by(F.struct(*cols), _rank()).alias("m")).select("id_key", "m.*")
-    # only the history of identities present in this batch matters: the semi
-    # join keeps the rest of the history out of the shuffle and the aggregate
+    winners = (
+        parsed.groupBy("id_key")
+        .agg(F.min_by(F.struct(*cols), _rank()).alias("m"))
+        .select("id_key", "m.*")
+        .withColumn("bucket", _bucket())
+        .transform(materialize)
+    )
+    # the history is partitioned by a hash bucket of the identity: read only
+    # the buckets of this batch's identities (at most BUCKETS small numbers),
+    # and of those only the rows of identities present in the batch
+    buckets = [r[0] for r in winners.select("bucket").distinct().collect()]
     prior = (
-        read_changelog(spark, paths.messages, MESSAGE_SCHEMA, before=batch_id)
+        read_changelog(spark, paths.messages, MESSAGE_SCHEMA, before=batch_id, partitions="bucket int")
+        .where(F.col("bucket").isin(buckets))
         .join(winners.select("id_key"), "id_key", "left_semi")
         .groupBy("id_key")
         .agg(F.min(_rank()).alias("_best"))
@@ -95,7 +112,9 @@ def process_batch(spark: SparkSession, paths: MailStreamPaths, batch: DataFrame,
         .drop("_best")
         .transform(materialize)
     )
-    write_batch(better.select(*MESSAGE_SCHEMA_COLUMNS), paths.messages, batch_id)
+    # one file per bucket and batch
+    by_bucket = better.select(*MESSAGE_SCHEMA_COLUMNS, "bucket").repartition("bucket")
+    write_batch(by_bucket, paths.messages, batch_id, partition_by=("bucket",))
 
     # counts change only for identities seen for the first time
     first_seen = better.where("_new")
@@ -148,7 +167,7 @@ def start_ingest(
 
 def unique_messages(spark: SparkSession, paths: MailStreamPaths) -> DataFrame:
     """The ingested messages: one row per identity, the earliest copy."""
-    log = read_changelog(spark, paths.messages, MESSAGE_SCHEMA)
+    log = read_changelog(spark, paths.messages, MESSAGE_SCHEMA, partitions="bucket int")
     cols = [c for c in MESSAGE_SCHEMA_COLUMNS if c != "id_key"]
     best = log.groupBy("id_key").agg(F.min_by(F.struct(*cols), _rank()).alias("m"))
     return best.select("m.*").select(*MESSAGE_COLUMNS)
