@@ -6,8 +6,9 @@ One streaming query reads message files as they land (Parquet rows with
 1. parses them (``recordlens.plans.emails.parse_messages``);
 2. keeps, per message identity, the copy with the earliest ``modified_at``
    (ties by smallest file) among the batch's rows and the copies kept by
-   earlier batches (looked up for the batch's identities only), so copies
-   landing hours or months later never add a second row;
+   earlier batches, so copies landing hours or months later never add a
+   second row.  The kept copies are partitioned by a hash bucket of the
+   identity, and a batch reads only its own identities' buckets;
 3. appends the new winners to the ``messages`` changelog, and the hourly
    counts and sender-recipient counts of messages seen for the first time to
    the ``hourly`` and ``pairs`` changelogs.
