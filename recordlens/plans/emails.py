@@ -258,13 +258,23 @@ def activity_spikes(series: DataFrame, z: float = 2.0) -> DataFrame:
 
 
 def duplicate_report(parsed: DataFrame) -> DataFrame:
-    rows = parsed.where(F.col("message_id").isNotNull()).select(
-        "message_id", "file", mailbox_of(F.col("file")).alias("mailbox"), folder_of(F.col("file")).alias("folder")
-    )
-    out = rows.groupBy("message_id").agg(
-        F.count_distinct("file").alias("files"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("mailbox").alias("mailboxes"),
+    """Messages stored more than once: files, rows, mailboxes and folders.
+
+    Two plain aggregates instead of several distinct counts: rows are first
+    counted per (message, file) - mailbox and folder are functions of the
+    file - and the per-message level then sees one row per file, so its sets
+    of mailboxes and folders stay as small as a message's copies.
+    """
+    per_file = (
+        parsed.where(F.col("message_id").isNotNull())
+        .groupBy("message_id", "file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("message_id", "_n", mailbox_of(F.col("file")).alias("mailbox"), folder_of(F.col("file")).alias("folder"))
+    )
+    out = per_file.groupBy("message_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_n").alias("rows"),
+        F.size(F.collect_set("mailbox")).cast("bigint").alias("mailboxes"),
         F.array_sort(F.collect_set("folder")).alias("folders"),
     )
     return out.where(F.col("rows") > 1)
