@@ -322,14 +322,25 @@ def status_changes(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
-    key = study_key(F.col("nct_number"))
-    out = raw.groupBy(key.alias("nct_number")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*TRIAL_COLUMNS)).alias("distinct_rows"),
-        F.count_distinct("last_update_posted").alias("versions"),
+    """Studies with more than one export row: rows, distinct rows, versions,
+    update range and whether the status changed.
+
+    Two plain aggregates instead of several distinct counts (which Spark
+    would expand into one copy of every row per distinct aggregate): rows
+    are first counted per (study, whole row), and the per-study level then
+    sees one row per distinct row, whose sets of update dates and statuses
+    are as small as the study's versions.
+    """
+    per_row = raw.groupBy(study_key(F.col("nct_number")).alias("key"), *TRIAL_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    out = per_row.groupBy(F.col("key").alias("nct_number")).agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.size(F.collect_set("last_update_posted")).cast("bigint").alias("versions"),
         F.min("last_update_posted").alias("first_update"),
         F.max("last_update_posted").alias("last_update"),
-        (F.count_distinct(F.struct("study_status")) > 1).alias("status_changed"),
+        (F.size(F.collect_set(F.struct("study_status"))) > 1).alias("status_changed"),
     )
     return out.where(F.col("rows") > 1)
 
@@ -351,13 +362,10 @@ def sponsor_name_variants(raw: DataFrame) -> DataFrame:
     out = (
         raw.where(F.col("sponsor").isNotNull())
         .groupBy(norm.alias("sponsor_norm"))
-        .agg(
-            F.count_distinct("sponsor").alias("spellings"),
-            F.count(F.lit(1)).alias("trials"),
-            F.array_sort(F.collect_set("sponsor")).alias("variants"),
-        )
+        .agg(F.count(F.lit(1)).alias("trials"), F.array_sort(F.collect_set("sponsor")).alias("variants"))
+        .withColumn("spellings", F.size("variants").cast("bigint"))
     )
-    return out.where(F.col("spellings") >= 2)
+    return out.where(F.col("spellings") >= 2).select("sponsor_norm", "spellings", "trials", "variants")
 
 
 # --------------------------------------------------------------------------
