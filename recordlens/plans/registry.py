@@ -153,7 +153,8 @@ def infer_schema(files: DataFrame) -> DataFrame:
         file_headers(files)
         .select("path", F.explode(F.array_distinct("header")).alias("column_name"))
         .groupBy("column_name")
-        .agg(F.count_distinct("path").alias("files"))
+        # each (path, name) occurs once after array_distinct, and paths are unique
+        .agg(F.count(F.lit(1)).alias("files"))
     )
     recs = file_records(files).where(F.col("reason").isNull())
     cells = recs.select(F.explode(F.arrays_zip(F.col("header").alias("n"), F.col("values").alias("v"))).alias("c")).select(
