@@ -210,3 +210,27 @@ def test_list_operators_take_any_column(clean):
     assert got == [("North", 4), ("N/A", 3)]
     multi = dict(rows(T.condition_complexity(clean, col="interventions", out_col="kind")))
     assert multi == {"Multi-Condition": 1, "Single Condition": 7}
+
+
+# Invented messages with awkward but readable headers.
+AWKWARD = [
+    ("w1", "Message-ID: < 9@x.example >\nDate:  Tue,  5 Jun 2001  09:00:00   +0100 (BST)\nFrom: \"Lee, K\" <K.Lee@X.example>, other@x.example\n"
+           "To: a@x.example\nX-To: b@x.example\nSubject: Re: RE: fw: quarterly\n\tnumbers\n\nbody"),
+    ("w2", "\nMessage-ID: <10@x.example>\n\nbody"),
+    ("w3", ""),
+]
+
+
+def test_awkward_headers(spark):
+    raw = spark.createDataFrame([(f, m) for f, m in AWKWARD], "file string, message string")
+    got = {r.file: r for r in E.parse_messages(raw).collect()}
+    w1 = got["w1"]
+    assert w1.message_id == "9@x.example"
+    assert w1.sent_at == dt.datetime(2001, 6, 5, 8, 0)
+    assert w1.sender == "k.lee@x.example" and w1.to_addrs == ["a@x.example"]
+    assert w1.subject == "Re: RE: fw: quarterly\tnumbers" and w1.body == "body"
+    # a message starting with an empty line has no headers; its body follows
+    assert got["w2"].message_id is None and got["w2"].body == "Message-ID: <10@x.example>\n\nbody"
+    assert got["w3"].body is None and got["w3"].to_addrs == [] and got["w3"].has_date_header is False
+    threads = {r.thread for r in E.threads(E.unique_messages(E.parse_messages(raw))).collect()}
+    assert threads == {"quarterly numbers"}
