@@ -1 +1,2 @@
-"""functions of recordlens."""
+"""Column expressions: loose dates (``dates``), delimited lists and keyword
+rules (``lists``), and message headers, addresses and time grains (``mail``)."""
