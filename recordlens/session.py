@@ -19,16 +19,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def spread(df: DataFrame, max_bytes: int = 1 << 30) -> DataFrame:
+    """Spread a small scan that yields fewer splits than the cluster has cores.
 
     A small table stored as one file and row group is read by a single task,
-    which then also runs all per-row parsing.  Only in that case are its rows
-    dealt round-robin over the default parallelism; a large input already
-    has many splits and is returned unchanged, without a shuffle.
+    which then also runs all per-row parsing.  Only when the planner's size
+    estimate is at most ``max_bytes`` and the scan has fewer splits than
+    cores are its rows dealt round-robin over the default parallelism; a
+    large input is returned unchanged, never reshuffled, whatever its
+    number of splits.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= max_bytes and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

@@ -12,6 +12,7 @@ def test_spread_only_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(100).repartition(cores * 2)
     assert spread(wide) is wide
+    assert spread(narrow, max_bytes=0) is narrow
 
 
 def test_materialize_keeps_rows_and_cuts_lineage(spark):
