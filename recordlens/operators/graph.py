@@ -43,6 +43,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("a") != F.col("b")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when the edges (child a > parent b) form stars: every child has
+    one parent and no parent is itself a child.
+
+    Every round keeps the connectivity and orients edges from the larger to
+    the smaller node, so in that state each component is a star around its
+    smallest node and the labels are final.  One aggregate over both ends of
+    every edge decides it.
+    """
+    ends = edges.select(F.col("a").alias("x"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionByName(
+        edges.select(F.col("b").alias("x"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_node = ends.groupBy("x").agg(F.sum("child").alias("c"), F.max("parent").alias("p"))
+    return per_node.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1))).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
@@ -54,13 +70,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    e = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().transform(materialize)
+    # orient every edge from the larger to the smaller node; self loops link nothing
+    e = (
+        edges.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+        .transform(materialize)
+    )
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).transform(materialize)
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if same:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).transform(materialize)
     # at convergence every non-root node has one edge to its component's root
     labels = e.where(F.col("a") > F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("component"))
     labelled = nodes.select("node").distinct().join(labels, "node", "left").select(

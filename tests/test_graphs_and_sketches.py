@@ -228,3 +228,19 @@ def test_exact_quantile_both_paths(spark, small):
         for g in ("heavy", "pair", "one", "ties"):
             want = float(np.quantile(np.array([x for k, x in rows if k == g]), p))
             assert got[g] == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_components_on_small_hand_built_graphs(spark):
+    from recordlens.operators.graph import connected_components
+
+    # chains in both orientations, a self loop, a repeated edge and an isolated node
+    links = [("b", "a"), ("b", "c"), ("d", "c"), ("x", "x"), ("y", "z"), ("z", "y"), ("e", "d")]
+    nodes = sorted({n for e in links for n in e} | {"lonely"})
+    got = {
+        r.node: (r.component, r.component_size)
+        for r in connected_components(
+            spark.createDataFrame([(n,) for n in nodes], "node string"),
+            spark.createDataFrame(links, "a string, b string"),
+        ).collect()
+    }
+    assert got == union_find(nodes, [(a, b) for a, b in links if a != b])
