@@ -77,3 +77,25 @@ def test_id_audit_repairs(spark):
         "nct00000009": (1, "NCT00000009", False),
         "NCT1": (1, None, False),
     }
+
+
+def test_header_audit_on_hand_built_files(spark):
+    from recordlens.sources.registry_schema import EXPORT_NAMES
+
+    standard = ",".join(EXPORT_NAMES)
+    others = [n for n in EXPORT_NAMES if n not in ("NCT Number", "Acronym")]
+    reordered = ",".join(["Study Title", "NCT Number", "Phases"] + [n for n in others if n != "Study Title"])
+    files = spark.createDataFrame(
+        [
+            ("a.csv", dt.datetime(2025, 1, 1), standard + "\nx\n"),
+            ("b.csv", dt.datetime(2025, 1, 1), reordered + "\n"),
+            ("c.csv", dt.datetime(2025, 1, 1), "\ufeff" + standard + "\r\nr1\r\nr2"),
+            ("d.csv", dt.datetime(2025, 1, 1), ""),
+        ],
+        "path string, modified_at timestamp_ntz, content string",
+    )
+    got = {r.path: (r.header_fields, r.missing, r.unknown, r.reordered, r.records) for r in R.header_audit(files).collect()}
+    assert got["a.csv"] == (15, [], [], False, 1)
+    assert got["b.csv"] == (15, ["Acronym"], ["Phases"], True, 0)
+    assert got["c.csv"] == (15, [], [], False, 2)
+    assert got["d.csv"] == (0, EXPORT_NAMES, [], False, 0)
