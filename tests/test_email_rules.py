@@ -65,3 +65,31 @@ def test_rolling_window_counts_six_days_back(spark):
         (d0 + dt.timedelta(days=7), 1, 3),
         (d0 + dt.timedelta(days=13), 1, 2),
     ]
+
+
+def test_custodian_addresses_and_shared_aliases(spark):
+    # invented custodians: one alias in upper case with spaces, one address shared by two people
+    custodians = spark.createDataFrame(
+        [
+            (1, "lee-k", "Kim Lee", "kim.lee@x.example", [" KLEE@X.example "], "Legal", None),
+            (2, "ray-s", "Sam Ray", "sam.ray@x.example", ["desk@x.example"], "Trading", None),
+            (3, "fox-j", "Jo Fox", "jo.fox@x.example", ["desk@x.example"], "Trading", None),
+            (4, "quiet-q", "Q Quiet", "q.quiet@x.example", [], "IT", None),
+        ],
+        "custodian_id long, mailbox string, display_name string, primary_address string, aliases array<string>, "
+        "department string, title string",
+    )
+    m = unique(spark, [
+        msg(1, "klee@x.example", "sam.ray@x.example", T0),
+        msg(2, "desk@x.example", "kim.lee@x.example", T0 + dt.timedelta(hours=1)),
+        msg(3, "kim.lee@x.example", "outsider@y.example", T0 + dt.timedelta(hours=2)),
+    ])
+    got = {r.custodian_id: (r.sent, r.recipients_reached, r.first_sent, r.last_sent)
+           for r in E.custodian_sent_counts(m, custodians).collect()}
+    assert got[1] == (2, 2, T0, T0 + dt.timedelta(hours=2))
+    assert got[2] == got[3] == (1, 1, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1))
+    assert got[4] == (0, 0, None, None)
+    matrix = {(r.from_department, r.to_department): (r.edges, r.messages)
+              for r in E.department_matrix(E.message_edges(m), custodians).collect()}
+    # the shared address belongs to one department, so its edge maps to one pair
+    assert matrix == {("Legal", "Trading"): (1, 1), ("Trading", "Legal"): (1, 1)}
