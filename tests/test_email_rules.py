@@ -93,3 +93,21 @@ def test_custodian_addresses_and_shared_aliases(spark):
               for r in E.department_matrix(E.message_edges(m), custodians).collect()}
     # the shared address belongs to one department, so its edge maps to one pair
     assert matrix == {("Legal", "Trading"): (1, 1), ("Trading", "Legal"): (1, 1)}
+
+
+def test_mailbox_summary_rules(spark):
+    custodians = spark.createDataFrame(
+        [(1, "lee-k", "Kim Lee"), (2, "empty-e", "E Empty")], "custodian_id long, mailbox string, display_name string"
+    )
+    # invented files: a copy in a second folder, an exact repeat, a sent folder in capitals and a stranger's mailbox
+    rows = [
+        ("lee-k/inbox/1.", msg(1, "a@x.example", "kim@x.example", T0)),
+        ("lee-k/Sent_Items/2.", msg(1, "a@x.example", "kim@x.example", T0)),
+        ("lee-k/Sent_Items/2.", msg(1, "a@x.example", "kim@x.example", T0)),
+        ("lee-k/notes/3.", "no headers"),
+        ("stranger-s/inbox/1.", msg(9, "s@x.example", "t@x.example", T0)),
+    ]
+    raw = spark.createDataFrame(rows, "file string, message string")
+    got = {r.custodian_id: tuple(r)[3:] for r in E.mailbox_summary(E.parse_messages(raw), custodians).collect()}
+    assert got[1] == (4, 2, 2, T0, T0)
+    assert got[2] == (0, 0, 0, None, None)
