@@ -111,3 +111,14 @@ def test_mailbox_summary_rules(spark):
     got = {r.custodian_id: tuple(r)[3:] for r in E.mailbox_summary(E.parse_messages(raw), custodians).collect()}
     assert got[1] == (4, 2, 2, T0, T0)
     assert got[2] == (0, 0, 0, None, None)
+
+
+def test_external_share_domain_rule(spark):
+    rows = [
+        msg(1, "a@corp.example", "b@corp.example", T0),
+        msg(2, "a@corp.example", "c@mail.corp.example", T0),
+        msg(3, "a@corp.example", "d@evilcorp.example", T0),
+        msg(4, "a@corp.example", "e@corp.example.org", T0),
+    ]
+    got = E.external_share(E.message_edges(unique(spark, rows))).collect()
+    assert [(r.month, r.edges, r.external_edges, r.external_share) for r in got] == [(T0.date().replace(day=1), 4, 2, 0.5)]
