@@ -177,7 +177,7 @@ def mix(
     weights: tuple[float, ...] = WEIGHTS,
     most_copies: float = 3.0,
     seed: int = 7,
-    block: int = 50_000,
+    block: int = 4_000,
     reserve: int = 100,
     doc_id: str = "doc_id",
     text: str = "text",
