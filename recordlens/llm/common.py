@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from recordlens.session import scratch_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a DataFrame once into the shared checkpoint folder and read it
     back: later steps do not compute it again, and a lost executor costs only
     the tasks it was running."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

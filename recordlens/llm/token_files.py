@@ -48,17 +48,17 @@ class Documents:
     ids: np.ndarray
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Documents]:
-    """Documents in order, each closed by ``end_id``."""
-    tokenizer = batch_tokenizer(definition)
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Documents]:
+    """Documents of stored id lists, in their order."""
     for batch in batches:
-        for rows in text_slices(batch.column("text")):
+        for rows in text_slices(batch.column("ids")):
             part = batch[rows]
-            ids, sizes = tokenizer.encode(part.column("text"))
-            ids = np.insert(ids, np.cumsum(sizes), end_id)
-            keys = part.column("doc_id")
+            keys, lists = part.column("doc_id"), part.column("ids")
             yield Documents(
-                pc.fill_null(keys, 0).to_numpy(), keys.is_null().to_numpy(zero_copy_only=False), sizes + 1, ids
+                pc.fill_null(keys, 0).to_numpy(),
+                keys.is_null().to_numpy(zero_copy_only=False),
+                pc.binary_length(lists).to_numpy().astype(np.int64) // 4,
+                np.frombuffer(b"".join(lists.to_pylist()), "<u4"),
             )
 
 
@@ -87,34 +87,48 @@ def write_token_files(
     """Tokenize every whole text (NULL: empty), append ``end_id`` to each
     document and write the ids to the new folder ``path``.
 
-    One pass counts all ids for the frequency table, a second one encodes; the
-    vocabulary-sized table is all that reaches the driver.  Spark's text sink
-    writes the frames, so a lost task leaves no partial file.
+    The ids are stored once; counting them gives the frequency table, which is
+    all that reaches the driver.  Then they are put in order and encoded.
+    Spark's text sink writes the frames, so a lost task leaves no partial file.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(definition)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+    def tokenize(batches):
+        tokenizer = batch_tokenizer(shared.value)
+        for batch in batches:
+            for rows in text_slices(batch.column("text")):
+                part = batch[rows]
+                ids, sizes = tokenizer.encode(part.column("text"))
+                data = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
+                ends = np.concatenate(([0], np.cumsum(sizes + 1) * 4)).astype(np.int64)
+                lists = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists.cast(pa.binary())], ["doc_id", "ids"])
 
     def count(batches):
-        totals = np.zeros(0, dtype=np.int64)
-        for d in _tokenized(batches, shared.value, end_id):
-            totals = np.bincount(d.ids, minlength=len(totals)) + np.pad(totals, (0, max(0, int(d.ids.max()) + 1 - len(totals))))
+        totals = np.zeros(1, dtype=np.int64)
+        for d in _documents(batches):
+            found = np.bincount(d.ids, minlength=len(totals))
+            found[: len(totals)] += totals
+            totals = found
         seen = np.nonzero(totals)[0]
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["id", "n"])
 
-    counts = rows.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = stored(rows.mapInArrow(tokenize, "doc_id long, ids binary"), "token-ids", compression="zstd")
+    counts = rows.select("doc_id", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.coalesce(1).write.parquet(f"{path}/table")
     table = spark.sparkContext.broadcast(read_frequencies(spark, path))
 
     def encode(batches):
         part = TaskContext.get().partitionId()
-        for frame in _frames(_tokenized(batches, shared.value, end_id), part, rans.Table(table.value)):
+        for frame in _frames(_documents(batches), part, rans.Table(table.value)):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
-    ordered = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange("doc_id", "tie")
-    ordered = ordered.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
+    ordered = rows.withColumn("tie", F.xxhash64("ids")).repartitionByRange("doc_id", "tie")
+    ordered = ordered.sortWithinPartitions("doc_id", "tie").select("doc_id", "ids")
     ordered.mapInArrow(encode, "frame binary").select(F.col("frame").cast("string")).write.text(f"{path}/ids")
 
 

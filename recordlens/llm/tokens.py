@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import string
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 SLICE_BYTES = 16 << 20
 
 
@@ -22,8 +23,8 @@ class BatchTokenizer:
 
     With a vocabulary that drops white space, text between white space can be
     tokenized on its own.  Every different word of a batch is then looked up
-    once, in a cache that starts anew at ``CACHED_WORDS`` words, and the ids
-    are gathered for all its occurrences.  Other vocabularies get whole texts.
+    once, in a cache that starts anew before it exceeds ``CACHED_WORDS``, and
+    the ids are gathered for all its occurrences.  Other vocabularies get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,42 +32,55 @@ class BatchTokenizer:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.by_word = _drops_white_space(json.loads(definition))
-        self.cache: dict[str, np.ndarray] = {}
+        self.cache: dict[str, int] = {}  # word: its number
+        self.known = array("I")  # the ids of all cached words, one after another
+        self.ends = array("q")  # where each word's ids end
+        self.marks: dict[str, list[int]] = {}  # ids of short runs, most of them punctuation
         # the visible characters that stand for bytes in a byte-level vocabulary
         kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in kept]
         self.visible = {b: b for b in kept} | {b: 256 + i for i, b in enumerate(others)}
 
-    def _word(self, word: str) -> np.ndarray:
-        found = self.cache.get(word)
-        if found is not None:
-            return found
-        if len(self.cache) >= CACHED_WORDS:
-            self.cache.clear()
+    def _ids(self, word: str) -> list[int]:
         core = word.rstrip(string.punctuation)
-        if core.isalpha() and core != word and "'" not in word:
-            found = np.concatenate((self._word(core), self._word(word[len(core) :])))
-        elif word.isalpha() and unicodedata.is_normalized("NFC", word) and "Σ" not in word and "İ" not in word:
+        if core != word and core.isalpha() and "'" not in word:
+            return self._ids(core) + self._ids(word[len(core) :])
+        if word.isalpha() and unicodedata.is_normalized("NFC", word) and "Σ" not in word and "İ" not in word:
             # letters only: the steps before the merges are lower case and the byte mapping
-            mapped = word.lower().encode().decode("latin-1").translate(self.visible)
-            found = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], dtype=np.uint32)
-        else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=np.uint32)
-        self.cache[word] = found
+            mapped = word.lower()
+            if not mapped.isascii():
+                mapped = mapped.encode().decode("latin-1").translate(self.visible)
+            return [t.id for t in self.tokenizer.model.tokenize(mapped)]
+        found = self.marks.get(word)
+        if found is None:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            if len(word) < 4:
+                self.marks[word] = found
         return found
 
+    def _add(self, word: str) -> int:
+        self.known.extend(self._ids(word))
+        self.ends.append(len(self.known))
+        self.cache[word] = number = len(self.cache)
+        return number
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has; NULL counts as empty."""
         texts = pc.fill_null(texts, "")
         if not self.by_word:
             found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.concatenate([*found, np.empty(0, np.uint32)]), np.array([len(f) for f in found], dtype=np.int64)
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         coded = pc.dictionary_encode(split.flatten())
-        per_word = [self._word(w) for w in coded.dictionary.to_pylist()]
-        sizes = np.array([len(w) for w in per_word], dtype=np.int64)
-        ids = np.concatenate([*per_word, np.empty(0, np.uint32)])
-        first = np.cumsum(sizes) - sizes
+        if len(self.cache) + len(coded.dictionary) > CACHED_WORDS:
+            self.cache, self.known, self.ends, self.marks = {}, array("I"), array("q"), {}
+        find = self.cache.get
+        words = coded.dictionary.to_pylist()
+        numbers = [n if (n := find(w)) is not None else self._add(w) for w in words]
+        numbers = np.array(numbers, dtype=np.int64)
+        ends = np.concatenate(([0], np.array(self.ends, dtype=np.int64)))
+        first, sizes = ends[numbers], ends[numbers + 1] - ends[numbers]
+        ids = np.array(self.known, dtype=np.uint32)
         codes = coded.indices.to_numpy(zero_copy_only=False)
         each = sizes[codes]
         ends = np.cumsum(each)
