@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from recordlens.llm import rans
 from recordlens.llm.common import stored
@@ -48,8 +49,8 @@ class Documents:
     ids: np.ndarray
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Documents]:
-    """Documents of stored id lists, in their order."""
+def _documents(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[Documents]:
+    """Documents of stored id lists (numbers of type ``kind``), in their order."""
     for batch in batches:
         for rows in text_slices(batch.column("ids")):
             part = batch[rows]
@@ -57,8 +58,8 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Documents]:
             yield Documents(
                 pc.fill_null(keys, 0).to_numpy(),
                 keys.is_null().to_numpy(zero_copy_only=False),
-                pc.binary_length(lists).to_numpy().astype(np.int64) // 4,
-                np.frombuffer(b"".join(lists.to_pylist()), "<u4"),
+                pc.binary_length(lists).to_numpy().astype(np.int64) // kind.itemsize,
+                np.frombuffer(b"".join(lists.to_pylist()), kind),
             )
 
 
@@ -95,6 +96,8 @@ def write_token_files(
         definition = f.read()
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(definition)
+    vocabulary = Tokenizer.from_str(definition).get_vocab_size()
+    kind = np.dtype("<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4")
 
     def tokenize(batches):
         tokenizer = batch_tokenizer(shared.value)
@@ -102,14 +105,14 @@ def write_token_files(
             for rows in text_slices(batch.column("text")):
                 part = batch[rows]
                 ids, sizes = tokenizer.encode(part.column("text"))
-                data = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
-                ends = np.concatenate(([0], np.cumsum(sizes + 1) * 4)).astype(np.int64)
+                data = np.insert(ids, np.cumsum(sizes), end_id).astype(kind)
+                ends = np.concatenate(([0], np.cumsum(sizes + 1) * kind.itemsize)).astype(np.int64)
                 lists = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists.cast(pa.binary())], ["doc_id", "ids"])
 
     def count(batches):
         totals = np.zeros(1, dtype=np.int64)
-        for d in _documents(batches):
+        for d in _documents(batches, kind):
             found = np.bincount(d.ids, minlength=len(totals))
             found[: len(totals)] += totals
             totals = found
@@ -124,7 +127,7 @@ def write_token_files(
 
     def encode(batches):
         part = TaskContext.get().partitionId()
-        for frame in _frames(_documents(batches), part, rans.Table(table.value)):
+        for frame in _frames(_documents(batches, kind), part, rans.Table(table.value)):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
     ordered = rows.withColumn("tie", F.xxhash64("ids")).repartitionByRange("doc_id", "tie")
