@@ -79,15 +79,17 @@ class _Postings:
         self.most = np.zeros(size + 1)  # the last entry serves words that no item has
         np.maximum.at(self.most, terms, self.impact)
 
+    def reach(self, passage: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
+        """The largest bound over all blocks for ``count`` passages, whose
+        different terms are given passage by passage."""
+        width = int(self.block_of.max()) + 1
+        at = _gather(self.block_pointers, terms)
+        owner = np.repeat(passage, self.block_pointers[terms + 1] - self.block_pointers[terms])
+        return np.bincount(owner * width + self.blocks[at], self.block_max[at], count * width).reshape(count, width).max(1)
+
     def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
         """All items that a passage (its different terms) scores at least ``threshold``."""
-        at = _gather(self.block_pointers, terms)
-        bound = np.bincount(self.blocks[at], self.block_max[at])
-        if not len(bound) or bound.max() < threshold:
-            return []
-        open_blocks = np.append(bound >= threshold, np.zeros(self.block_of.max() + 1 - len(bound), dtype=bool))
         at = _gather(self.pointers, terms)
-        at = at[open_blocks[self.block_of[at]]]
         scores = np.bincount(self.item[at], self.impact[at])
         return [(int(self.numbers[i]), float(scores[i])) for i in np.nonzero(scores >= threshold)[0]]
 
@@ -97,7 +99,7 @@ class ItemIndex:
     are twice as long as the longest item of a class and overlap by half, so
     each occurrence of an item lies whole in one passage."""
 
-    def __init__(self, items: list[tuple[int, str | None]], threshold: float, overlap: float, shingle_words: int, block: int = 64):
+    def __init__(self, items: list[tuple[int, str | None]], threshold: float, overlap: float, shingle_words: int, block: int = 8):
         self.threshold, self.overlap, self.shingle_words = threshold, overlap, shingle_words
         self.terms: dict[str, int] = {}
         self.ids, self.parts, classes = [], [], {}
@@ -127,6 +129,18 @@ class ItemIndex:
     def _held(self, part: tuple[int, np.ndarray] | None, passage: np.ndarray) -> float:
         return 1.0 if part is None else float(np.isin(part[1], self._shingles(passage, part[0])[1]).mean())
 
+    def _within_blocks(self, postings: _Postings, near: np.ndarray, low: np.ndarray, high: np.ndarray, codes: np.ndarray, previous: np.ndarray) -> Iterator[int]:
+        """Passages of ``near`` that some block of items may still score high enough."""
+        for start in range(0, len(near), 2000):
+            some = near[start : start + 2000]
+            sizes = high[some] - low[some]
+            ends = np.cumsum(sizes)
+            passage = np.repeat(np.arange(len(some)), sizes)
+            at = np.arange(ends[-1]) + (low[some] - ends + sizes)[passage]
+            counts = (codes[at] >= 0) & (previous[at] < low[some][passage])
+            reach = postings.reach(passage[counts], codes[at][counts], len(some))
+            yield from some[reach >= self.threshold - 1e-6]
+
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """(text number, item id, score, question overlap, answer overlap)."""
         words, chunk_codes, starts = word_codes(texts)
@@ -135,16 +149,34 @@ class ItemIndex:
         real = codes > -2
         starts, codes = np.concatenate(([0], np.cumsum(real)))[starts], codes[real]
         sizes = np.diff(starts)
+        # the position before at which the same text has the same word
+        text_of = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.argsort(text_of * (len(self.terms) + 1) + codes, kind="stable")
+        same = (codes[order][1:] == codes[order][:-1]) & (text_of[order][1:] == text_of[order][:-1])
+        previous = np.full(len(codes), -1)
+        previous[order[1:][same]] = order[:-1][same]
+        place = np.arange(len(codes)) - starts[text_of]
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for postings in self.classes:
-            window, stride = postings.window, postings.window // 2
-            passages = np.where(sizes > 0, np.maximum(1, -(-(sizes - window) // stride) + 1), 0)
+            # a passage is two neighbouring halves; each of its words counts once
+            half = postings.window // 2
+            halves = -(-sizes // half)
+            offset = np.cumsum(halves) - halves
+            own = offset[text_of] + place // half
+            begins = starts[text_of] + place // half * half
+            most = postings.most[codes]
+            count = int(halves.sum()) + 1
+            alone = np.bincount(own, np.where(previous < begins, most, 0.0), count)
+            after = np.bincount(own, np.where(previous < begins - half, most, 0.0), count)
+            passages = np.where(sizes > 0, np.maximum(1, halves - 1), 0)
             text = np.repeat(np.arange(len(sizes)), passages)
             number = np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages)
-            low = starts[text] + number * stride
-            high = np.minimum(low + window, starts[text + 1])
-            reach = np.concatenate(([0.0], np.cumsum(postings.most[codes])))
-            for i in np.nonzero(reach[high] - reach[low] >= self.threshold - 1e-6)[0]:
+            low = starts[text] + number * half
+            high = np.minimum(low + 2 * half, starts[text + 1])
+            first = offset[text] + number
+            bound = alone[first] + np.where(halves[text] > 1, after[first + 1], 0.0)
+            near = np.nonzero(bound >= self.threshold - 1e-6)[0]
+            for i in self._within_blocks(postings, near, low, high, codes, previous):
                 passage = codes[low[i] : high[i]]
                 terms = np.unique(passage)
                 for item, score in postings.search(terms[terms >= 0], self.threshold):

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 class BatchTokenizer:
