@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FULL_DATE = r"^\d{4}-\d{2}-\d{2}$"
-YEAR_MONTH = r"^\d{4}-\d{2}$"
-YEAR_ONLY = r"^\d{4}$"
+FULL_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+YEAR_MONTH = r"^\d{4}-\d{2}\z"
+YEAR_ONLY = r"^\d{4}\z"
 
 
 def parse_loose_date(c: Column) -> Column:

@@ -14,7 +14,7 @@ ADDRESS = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9._%+\-]+"
 
 # The instant inside a Date header: day, month name, year, time, numeric offset.
 # Weekday and zone names around it are ignored.
-DATE_CORE = r"\d{1,2}\s+[A-Za-z]{3}\s+\d{4}\s+\d{2}:\d{2}:\d{2}\s+[+-]\d{4}"
+DATE_CORE = r"(?<!\d)\d{1,2}\s+[A-Za-z]{3}\s+\d{4}\s+\d{2}:\d{2}:\d{2}\s+[+-]\d{4}(?!\d)"
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

@@ -81,6 +81,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if _is_star_forest(e):
             break
         e = _small_star(_large_star(e)).transform(materialize)
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     # at convergence every non-root node has one edge to its component's root
     labels = e.where(F.col("a") > F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("component"))
     labelled = nodes.select("node").distinct().join(labels, "node", "left").select(
@@ -151,6 +153,8 @@ def pagerank(
             last, last_total = ranks, total
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks did not converge within {max_iter} rounds")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 

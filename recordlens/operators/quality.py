@@ -48,7 +48,7 @@ def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def flag_present(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """True unless the text is NULL, blank, or, lower-cased but untrimmed,
     one of the missing-value tokens.  Never NULL."""
-    missing = c.isNull() | c.rlike("^ *$") | F.lower(c).isin(*tokens)
+    missing = c.isNull() | c.rlike(r"^ *\z") | F.lower(c).isin(*tokens)
     return F.when(missing, F.lit(False)).otherwise(F.lit(True))
 
 
@@ -65,7 +65,7 @@ def date_form(c: Column, tokens: Sequence[str] = MISSING_TOKENS + ("tbd",)) -> C
     month_ok = F.substring(c, 6, 2).cast("int").between(1, 12)
     return (
         F.when(c.isNull(), "null")
-        .when(c.rlike("^ *$"), "blank")
+        .when(c.rlike(r"^ *\z"), "blank")
         .when(parse_iso_date(c).isNotNull(), "full")
         .when(c.rlike(YEAR_MONTH) & month_ok, "month")
         .when(c.rlike(YEAR_ONLY), "year")

@@ -105,15 +105,18 @@ def unique_messages(parsed: DataFrame) -> DataFrame:
     """One row per message identity, taken from the copy with the smallest file.
 
     A single ``min_by`` aggregate: each partition keeps one candidate per
-    identity before the shuffle, so copies never meet in a hot task.
+    identity before the shuffle, so copies never meet in a hot task.  Bodies
+    are an aggregate of their own, which the optimizer removes from queries that
+    do not return them.
     """
-    cols = [c for c in MESSAGE_COLUMNS if c != "file"]
+    cols = [c for c in MESSAGE_COLUMNS if c not in ("file", "body")]
     grouped = parsed.groupBy(*identity_cols()).agg(
         F.min("file").alias("file"),
         F.min_by(F.struct(*cols), F.col("file")).alias("_m"),
+        F.min_by("body", "file").alias("body"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return grouped.select("file", *[F.col(f"_m.{c}").alias(c) for c in cols], "copies")
+    return grouped.select("file", *[F.col(f"_m.{c}").alias(c) for c in cols], "body", "copies")
 
 
 def all_recipients():
@@ -196,11 +199,12 @@ def address_activity(edges: DataFrame) -> DataFrame:
     )
 
 
-def contacts_approx(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct counterparts per address from a fixed-size HyperLogLog++
-    sketch per address."""
+def contacts_approx(edges: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Distinct counterparts per address from a HyperLogLog sketch, which stays
+    small for an address with few contacts and never exceeds 2^``lg_size``
+    registers."""
     return both_directions(edges).groupBy("address").agg(
-        F.approx_count_distinct("other", rsd).alias("contacts_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("other", lg_size)).alias("contacts_estimate")
     )
 
 

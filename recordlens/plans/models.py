@@ -116,13 +116,15 @@ def intervention_classifier_report(raw: DataFrame, test_share: float = 0.2, seed
 
 
 def message_topics(
-    messages: DataFrame, k: int = 8, vocab: int = 2000, max_iter: int = 10, sample: float = 0.2, seed: int = 5
+    messages: DataFrame, k: int = 8, max_iter: int = 10, seed: int = 5
 ) -> DataFrame:
     """Assign every message its dominant LDA theme over subject and body words.
 
     Returns ``file``, ``topic``, ``weight`` (the theme's share of the
     message) and ``top_terms`` (the theme's eight heaviest words).  The
     topic table has ``k`` rows, so attaching its terms is a small broadcast.
+    Every word and every message takes part in each iteration; a message
+    without words has no theme (NULL).
     """
     checkpoint_dir(messages.sparkSession)
     # the texts feed the vocabulary fit and the count vectors: parse once
@@ -131,33 +133,38 @@ def message_topics(
     ).transform(materialize)
     tok = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+", minTokenLength=3)
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=2.0)
-    # online variational Bayes: each iteration reads a ``sample`` share of the documents
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=sample, featuresCol="features")
     spark = messages.sparkSession
+    worded = stop.transform(tok.transform(docs))
+    different = worded.select(F.explode("words").alias("word")).distinct().count()
+    if not different:
+        return docs.selectExpr("file", "int(NULL) AS topic", "double(NULL) AS weight", "CAST(NULL AS array<string>) AS top_terms")
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=different, minDF=1.0)
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features")
     featurizer = Pipeline(stages=[tok, stop, cv]).fit(docs)
-    # every LDA iteration samples the documents: write their count vectors once
+    # every LDA iteration reads the documents: write their count vectors once
     # to the shared checkpoint folder instead of parsing the archive again
-    features = featurizer.transform(docs).select("file", "features").transform(materialize)
-    lda_model = lda.fit(features)
-    # the vocabulary is bounded by ``vocab`` and already held by the fitted model
+    features = featurizer.transform(docs).select("file", "features", (F.size("words") > 0).alias("has_words"))
+    features = features.transform(materialize)
+    lda_model = lda.fit(features.where("has_words"))
     words = spark.createDataFrame(list(enumerate(featurizer.stages[2].vocabulary)), "idx int, term string")
     topics = lda_model.describeTopics(8).select(
         F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("rank", "idx")
     )
     topic_terms = (
-        topics.join(F.broadcast(words), "idx")
+        topics.join(words, "idx")
         .groupBy("topic")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
         .select("topic", F.col("_t.term").alias("top_terms"))
     )
-    dist = lda_model.transform(features).select("file", vector_to_array("topicDistribution").alias("d"))
+    dist = lda_model.transform(features).select(
+        "file", F.when(F.col("has_words"), vector_to_array("topicDistribution")).alias("d")
+    )
     best = dist.select(
         "file",
         (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"),
         F.array_max("d").alias("weight"),
     )
-    return best.join(F.broadcast(topic_terms), "topic").select("file", "topic", "weight", "top_terms")
+    return best.join(F.broadcast(topic_terms), "topic", "left").select("file", "topic", "weight", "top_terms")
 
 
 # --------------------------------------------------------------------------

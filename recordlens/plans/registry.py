@@ -34,7 +34,7 @@ from recordlens.sources.csv_text import (
 )
 from recordlens.sources.registry_schema import EXPORT_COLUMNS, EXPORT_NAMES, TRIAL_COLUMNS
 
-NCT_FORMAT = r"^NCT[0-9]{8}$"
+NCT_FORMAT = r"^NCT[0-9]{8}\z"
 OTHER_COLUMNS = [c for c in TRIAL_COLUMNS if c != "nct_number"]
 
 
@@ -92,7 +92,8 @@ def file_headers(files: DataFrame) -> DataFrame:
     header = field_values(split_fields(record_text(F.get(F.col("_recs"), 0))))
     return recs.select(
         "path",
-        F.coalesce(header, F.array().cast("array<string>")).alias("header"),
+        # an empty header cell is a column named ''
+        F.transform(F.coalesce(header, F.array().cast("array<string>")), lambda n: F.coalesce(n, F.lit(""))).alias("header"),
         F.greatest(F.size("_recs") - 1, F.lit(0)).cast("bigint").alias("records"),
     )
 
@@ -158,11 +159,11 @@ def infer_schema(files: DataFrame) -> DataFrame:
     )
     recs = file_records(files).where(F.col("reason").isNull())
     cells = recs.select(F.explode(F.arrays_zip(F.col("header").alias("n"), F.col("values").alias("v"))).alias("c")).select(
-        F.col("c.n").alias("column_name"), F.col("c.v").alias("v")
+        F.coalesce("c.n", F.lit("")).alias("column_name"), F.col("c.v").alias("v")
     )
     v = F.col("v")
-    is_bigint = v.rlike(r"^-?[0-9]+$") & v.try_cast("bigint").isNotNull()
-    is_double = v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    is_bigint = v.rlike(r"^-?[0-9]+\z") & v.try_cast("bigint").isNotNull()
+    is_double = v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     is_date = parse_iso_date(v).isNotNull()
     stats = cells.where(v.isNotNull()).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("values"),

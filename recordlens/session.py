@@ -19,21 +19,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, max_bytes: int = 1 << 30) -> DataFrame:
-    """Spread a small scan that yields fewer splits than the cluster has cores.
-
-    A small table stored as one file and row group is read by a single task,
-    which then also runs all per-row parsing.  Only when the planner's size
-    estimate is at most ``max_bytes`` and the scan has fewer splits than
-    cores are its rows dealt round-robin over the default parallelism; a
-    large input is returned unchanged, never reshuffled, whatever its
-    number of splits.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows of a scan over ``partitions`` tasks, if a number is given
+    here or in the setting ``recordlens.input.partitions``.
+
+    Only worth its shuffle for a table stored as one file and row group, which
+    a single task would otherwise read and parse.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= max_bytes and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = partitions or int(df.sparkSession.conf.get("recordlens.input.partitions", "0"))
+    return df.repartition(wanted) if wanted else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

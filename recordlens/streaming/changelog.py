@@ -3,10 +3,9 @@ deleting anything.
 
 Structured Streaming re-runs a micro-batch with the same ``batch_id`` after a
 failure.  Every attempt writes into a fresh ``batch=<id>/run=<attempt>``
-folder; the file committer publishes an attempt's files only when it has
-finished.  Readers keep one finished attempt per batch (the smallest attempt
-name), so a replay never adds rows twice, and a crashed attempt's leftovers
-are never read.  Readers see the union of the batches (a changelog) and reduce
+folder, and Spark marks it with ``_SUCCESS`` once all its files are there.
+Readers keep one marked attempt per batch (the smallest attempt name), so a
+replay never adds rows twice, and what a crashed attempt left is never read.  Readers see the union of the batches (a changelog) and reduce
 it to the current state with an aggregate.
 """
 
@@ -30,11 +29,16 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[st
     writer.parquet(f"{table.rstrip('/')}/batch={batch_id}/run={attempt}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _finished(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """The attempt to read of each batch that has a finished one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch=*/run=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    runs: dict[int, str] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        batch, run = int(attempt.getParent().getName().split("=")[1]), attempt.getName().split("=")[1]
+        runs[batch] = min(run, runs.get(batch, run))
+    return sorted(runs.items())
 
 
 def read_changelog(
@@ -48,11 +52,12 @@ def read_changelog(
     filters on them prune folders instead of reading them.
     """
     extra = f", {partitions}" if partitions else ""
-    if not _exists(spark, table):
+    attempts = _finished(spark, table)
+    if not attempts:
         return spark.createDataFrame([], schema + extra + ", batch long")
     df = spark.read.schema(schema + ", batch long, run string" + extra).parquet(table)
     if before is not None:
         df = df.where(F.col("batch") < before)
-    chosen = df.groupBy("batch").agg(F.min("run").alias("run"))
+    chosen = F.broadcast(spark.createDataFrame(attempts, "batch long, run string"))  # a row per batch
     cols = [c for c in df.columns if c != "run"]
     return df.join(chosen, ["batch", "run"], "left_semi").select(*cols)

@@ -22,3 +22,13 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
 
 def test_missing_table_reads_empty(spark, tmp_path):
     assert read_changelog(spark, str(tmp_path / "none"), "k string").count() == 0
+
+
+def test_unfinished_attempt_is_not_read(spark, tmp_path):
+    table = str(tmp_path / "log")
+    rows = spark.createDataFrame([(str(i), i) for i in range(10)], "k string, v long")
+    # what a write leaves when it dies while its files are being published
+    rows.where("v < 3").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch=0/run=0")
+    assert read_changelog(spark, table, "k string, v long").count() == 0
+    write_batch(rows, table, 0)
+    assert sorted(r.v for r in read_changelog(spark, table, "k string, v long").collect()) == list(range(10))

@@ -1,4 +1,4 @@
-"""Session helpers: narrow scans are spread, wide ones left alone, and
+"""Session helpers: scans are spread on request only, and
 lineage cuts keep the data."""
 
 from __future__ import annotations
@@ -6,13 +6,10 @@ from __future__ import annotations
 from recordlens.session import checkpoint_dir, materialize, spread
 
 
-def test_spread_only_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
+def test_spread_only_on_request(spark):
     narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide
-    assert spread(narrow, max_bytes=0) is narrow
+    assert spread(narrow) is narrow
+    assert spread(narrow, 6).rdd.getNumPartitions() == 6
 
 
 def test_materialize_keeps_rows_and_cuts_lineage(spark):
