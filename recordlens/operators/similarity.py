@@ -19,9 +19,6 @@ from pyspark.sql.types import ArrayType, LongType
 
 from recordlens.session import checkpoint_dir, materialize
 
-_PRIME = (1 << 61) - 1
-
-
 _WORD = r"[\p{L}\p{Nd}]+"
 
 
@@ -55,25 +52,40 @@ def shingles(text: Column, k: int, short_whole: bool = True) -> Column:
 
 def _band_keys(bands: int, rows: int, seed: int):
     rng = np.random.default_rng(seed)
-    n = bands * rows
-    a = rng.integers(1, _PRIME, size=n, dtype=np.uint64)
-    b = rng.integers(0, _PRIME, size=n, dtype=np.uint64)
-    mask = np.uint64(_PRIME)
+    seeds = rng.integers(0, 1 << 63, size=(bands, rows), dtype=np.uint64)
+    odd = rng.integers(0, 1 << 63, size=(bands, rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    half = np.uint64(32)
 
     def keys(hashes: pd.Series) -> pd.Series:
-        out = []
-        for hs in hashes:
-            h = np.asarray(hs, dtype=np.int64).view(np.uint64) & mask
-            # universal hashing modulo a Mersenne prime, vectorised over all hashes
-            v = (np.multiply.outer(a, h) + b[:, None]) % mask
-            sig = v.min(axis=1).reshape(bands, rows)
-            band = [int(hash((i,) + tuple(int(x) for x in sig[i]))) for i in range(bands)]
-            out.append(band)
-        return pd.Series(out)
+        """Bucket keys of all (non-empty) sets of a batch at once."""
+        if hashes.empty:
+            return pd.Series([], dtype=object)
+        values = np.concatenate(hashes.to_list()).astype(np.int64).view(np.uint64)
+        starts = np.concatenate(([0], np.cumsum(hashes.map(len).to_numpy())[:-1]))
+        out = np.zeros((len(hashes), bands), dtype=np.uint64)
+        for band in range(bands):
+            for row in range(rows):
+                mixed = (values ^ seeds[band, row]) * odd[band, row]
+                smallest = np.minimum.reduceat(mixed ^ (mixed >> half), starts)
+                out[:, band] = (out[:, band] ^ smallest) * odd[band, row]
+                out[:, band] ^= out[:, band] >> half
+        return pd.Series(list(out.view(np.int64)))
 
     return keys
 
 
+def _pairs_within(members: DataFrame, block: int) -> DataFrame:
+    """All pairs of documents with the same ``rep``.  The pairs are part of the
+    result; a group of more than ``block`` documents is cut into blocks, and
+    every two blocks meet under a key of their own, so many tasks share them."""
+    sizes = members.groupBy("rep").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))
+    dealt = members.join(sizes.where("n > 1"), "rep").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select("rep", F.col("own").alias("i"), other.alias("j"), F.col("id").alias("a"))
+    right = dealt.select("rep", other.alias("i"), F.col("own").alias("j"), F.col("id").alias("b"))
+    return left.join(right, ["rep", "i", "j"]).where(F.col("a") < F.col("b")).select("a", "b", F.lit(1.0).alias("similarity"))
+
+
 def near_duplicate_pairs(
     docs: DataFrame,
     id_col: str,
@@ -82,10 +94,12 @@ def near_duplicate_pairs(
     bands: int = 16,
     rows: int = 10,
     seed: int = 1,
+    block: int = 2_000,
 ) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b`` whose shingle sets have Jaccard index at
     least ``threshold``, with that index as ``similarity``.
 
+    Shingles become 64-bit hashes before anything is written or shuffled.
     Documents with identical sets are first collapsed to one representative,
     so LSH buckets hold distinct sets only and a document repeated many times
     does not multiply the candidate join in every band.  Signatures come from
@@ -101,15 +115,14 @@ def near_duplicate_pairs(
     # the sets feed the signatures, both sides of the verification and the
     # expansion: write them once to the shared checkpoint folder
     sets = (
-        docs.select(F.col(id_col).alias("id"), F.array_sort(F.col(set_col)).alias("s"))
+        docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(F.transform(set_col, lambda x: F.xxhash64(x)))).alias("s"))
         .where(F.size("s") > 0)
         .transform(materialize)
     )
     groups = sets.groupBy("s").agg(F.min("id").alias("rep")).transform(materialize)
     members = sets.join(groups, "s").select("id", "rep")
 
-    hashed = groups.select("rep", F.transform("s", lambda x: F.xxhash64(x)).alias("h"))
-    buckets = hashed.select("rep", F.posexplode(keyer("h")).alias("band", "bucket"))
+    buckets = groups.select("rep", F.posexplode(keyer("s")).alias("band", "bucket"))
     left = buckets.select(F.col("rep").alias("ra"), "band", "bucket")
     right = buckets.select(F.col("rep").alias("rb"), "band", "bucket")
     cands = left.join(right, ["band", "bucket"]).where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
@@ -130,9 +143,4 @@ def near_duplicate_pairs(
     across = similar.join(ma, "ra").join(mb, "rb").select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity"
     )
-    within = (
-        ma.join(mb, ma["ra"] == mb["rb"])
-        .where(F.col("x") < F.col("y"))
-        .select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(1.0).alias("similarity"))
-    )
-    return across.unionByName(within)
+    return across.unionByName(_pairs_within(members, block))

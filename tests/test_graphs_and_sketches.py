@@ -215,6 +215,14 @@ def test_near_duplicates_with_repeated_documents(spark):
         assert got[p] == pytest.approx(j)
 
 
+def test_copies_are_paired_across_blocks(spark):
+    from recordlens.operators.similarity import near_duplicate_pairs
+
+    df = spark.range(40).select("id", F.array(F.lit("a b c"), F.lit("b c d")).alias("sh"))
+    got = [(r.a, r.b) for r in near_duplicate_pairs(df, "id", "sh", block=7).collect()]
+    assert sorted(got) == list(itertools.combinations(range(40), 2))
+
+
 @pytest.mark.parametrize("small", [10, 100_000])
 def test_exact_quantile_both_paths(spark, small):
     from recordlens.operators.summaries import exact_quantile
