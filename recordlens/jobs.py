@@ -2,6 +2,7 @@
 
     python -m recordlens.jobs clean-trials   --tables DIR --out DIR
     python -m recordlens.jobs registry-merge --tables DIR --out DIR
+    python -m recordlens.jobs mail-archive   --archive PATH --out DIR
     python -m recordlens.jobs email-tables   --tables DIR --out DIR
     python -m recordlens.jobs analysis NAME  --tables DIR --out DIR
     python -m recordlens.jobs trial-report   --tables DIR --out DIR
@@ -10,7 +11,8 @@
 ``--tables`` is a folder of Parquet tables (``trial_registry``,
 ``registry_files``, ``emails_raw``, ``custodians``); results are written as
 new Parquet folders under ``--out`` (a job fails rather than replace an
-existing folder).
+existing folder).  ``--archive`` is a folder of message files or a CSV file
+of messages; its table ``emails_raw`` under ``--out`` is what the e-mail jobs read.
 """
 
 from __future__ import annotations
@@ -22,16 +24,20 @@ from pyspark.sql import SparkSession
 from recordlens.plans import emails as E
 from recordlens.plans import registry as R
 from recordlens.plans import trials as T
+from recordlens.session import table_path
+from recordlens.sources.mail_archive import read_mail_csv, read_mail_folder
 
 
 def clean_trials_table(spark: SparkSession, tables: str, out: str) -> None:
-    """Write the cleaned trial table after checking that no NULL is left."""
-    T.write_clean_trials(T.load_clean(spark, tables), f"{out}/trials_clean")
+    """Expose the cleaning stages as views (``trials_raw`` to ``trials_clean``),
+    check that no NULL is left and write the last one."""
+    views = T.register_clean_views(spark, T.load_registry(spark, tables))
+    T.write_clean_trials(views["clean"], f"{out}/trials_clean")
 
 
 def registry_merge_tables(spark: SparkSession, tables: str, out: str) -> None:
-    """Scan the landed files, write the parsed records and the quarantine,
-    merge them with the export into the current-state table and write the
+    """Scan the landed files, write the parsed records, the quarantine and the
+    report on file headers, merge them with the export into the current-state table and write the
     change log beside it.
 
     The scanned records are written first and read back, so the merge and the
@@ -41,6 +47,7 @@ def registry_merge_tables(spark: SparkSession, tables: str, out: str) -> None:
     raw = R.load_registry(spark, tables)
     R.csv_scan_with_landing(files).write.parquet(f"{out}/registry_records")
     R.bad_records(files).write.parquet(f"{out}/registry_quarantine")
+    R.header_audit(files).write.parquet(f"{out}/registry_headers")
     scanned = spark.read.parquet(f"{out}/registry_records")
     current = R.pick_current(R.upsert_candidates(raw, scanned))
     current.write.parquet(f"{out}/registry_current")
@@ -50,6 +57,12 @@ def registry_merge_tables(spark: SparkSession, tables: str, out: str) -> None:
     )
 
 
+def mail_archive_table(spark: SparkSession, archive: str, out: str) -> None:
+    """Load message files, or a CSV file of them, into the table ``emails_raw``."""
+    read = read_mail_csv if archive.lower().endswith((".csv", ".csv.gz")) else read_mail_folder
+    read(spark, archive).write.parquet(table_path(out, "emails_raw"))
+
+
 def email_tables(spark: SparkSession, tables: str, out: str) -> None:
     """Write the parsed message table, the deduplicated messages and the
     sender-recipient edges, each built from the table written before it."""
@@ -75,17 +88,24 @@ def analysis_table(spark: SparkSession, name: str, tables: str, out: str) -> Non
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m recordlens.jobs")
     parser.add_argument(
-        "job", choices=["clean-trials", "registry-merge", "email-tables", "analysis", "trial-report", "email-report"]
+        "job",
+        choices=["clean-trials", "registry-merge", "mail-archive", "email-tables", "analysis", "trial-report", "email-report"],
     )
     parser.add_argument("name", nargs="?")
-    parser.add_argument("--tables", required=True)
+    parser.add_argument("--tables")
+    parser.add_argument("--archive")
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
+    needed = "archive" if args.job == "mail-archive" else "tables"
+    if getattr(args, needed) is None:
+        parser.error(f"{args.job} needs --{needed}")
     spark = SparkSession.builder.appName(f"recordlens {args.job}").getOrCreate()
     if args.job == "clean-trials":
         clean_trials_table(spark, args.tables, args.out)
     elif args.job == "registry-merge":
         registry_merge_tables(spark, args.tables, args.out)
+    elif args.job == "mail-archive":
+        mail_archive_table(spark, args.archive, args.out)
     elif args.job == "email-tables":
         email_tables(spark, args.tables, args.out)
     elif args.job in ("trial-report", "email-report"):
