@@ -9,6 +9,7 @@ while the expected totals of documents and of words stay as they are.
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterator
 
@@ -121,7 +122,7 @@ def _settled(decided: list[tuple], excess: float) -> list[tuple]:
 _UNIT = ["source_key", "block", "doc_id", "size", "whole", "chance"]
 
 
-def _flight_round(units: DataFrame, seed: int, reserve: int) -> DataFrame:
+def _flight_round(units: DataFrame, seed: str, reserve: int = 0) -> DataFrame:
     """The flight phase in every block.  ``open`` marks what the landing gets:
     undecided units, and ``reserve`` decided ones of each source's first block."""
 
@@ -133,7 +134,7 @@ def _flight_round(units: DataFrame, seed: int, reserve: int) -> DataFrame:
                 if (key, block) != current:
                     out += [(*u[2], u[0], True) for u in flight.open] if flight else []
                     current, flight, held = (key, block), _Flight(f"{seed}/{key}/{block}"), 0
-                for row, taken in flight.add(chance, size, (key, doc_id, size, whole)):
+                for row, taken in flight.add(chance, size, (key, block, doc_id, size, whole)):
                     kept = block == 0 and held < reserve and chance > 0
                     held += kept
                     out.append((*row, float(taken), kept))
@@ -141,9 +142,12 @@ def _flight_round(units: DataFrame, seed: int, reserve: int) -> DataFrame:
         if flight:
             yield pd.DataFrame([(*u[2], u[0], True) for u in flight.open], columns=names)
 
-    names = ["source_key", "doc_id", "size", "whole", "chance", "open"]
+    names = ["source_key", "block", "doc_id", "size", "whole", "chance", "open"]
+    units = units.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
     dealt = units.repartition("source_key", "block").sortWithinPartitions("source_key", "block", "draw", "doc_id", "size")
-    return dealt.select(*_UNIT).mapInPandas(fly, "source_key string, doc_id string, size long, whole long, chance double, open boolean")
+    return dealt.select(*_UNIT).mapInPandas(
+        fly, "source_key string, block long, doc_id string, size long, whole long, chance double, open boolean"
+    )
 
 
 def _landing(units: DataFrame, seed: int) -> DataFrame:
@@ -188,11 +192,12 @@ def mix(
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size``
     (words), ``source_size``, ``target`` (its source's, in words), ``copies``
     and ``taken`` (``copies`` times ``size``).  A source is cut into blocks of
-    about ``block`` documents that are sampled side by side.  The landing gets
-    the at most two undecided documents of each block.  Its last draws miss
-    the target by up to a document; reversing decisions among ``reserve`` other
-    documents makes up for that.  Draws depend on ids, sizes and ``seed`` alone, so reruns agree
-    however the rows are partitioned.  NULL and blank texts have size 0; a
+    about ``block`` documents that are sampled side by side.  Each leaves at
+    most two documents undecided; these are sampled again in merged blocks until
+    a source has no more than about ``block`` of them, which the landing decides.
+    Its last draws miss the target by up to a document; reversing decisions among
+    ``reserve`` other documents makes up for that.  Draws depend on ids, sizes and
+    ``seed`` alone, so reruns agree however the rows are partitioned.  NULL and blank texts have size 0; a
     NULL source is a source of its own.
     """
     key = F.coalesce(F.concat(F.lit("s"), F.col(source)), F.lit("null"))
@@ -206,12 +211,19 @@ def mix(
     facts = targets.select("source_key", "n", "whole", "chance")
     units = (
         join_by_key(rows.select("source_key", F.col("doc_id").cast("string").alias("doc_id"), "size"), facts, "source_key", "n")
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
-        .withColumn("block", F.pmod("draw", F.ceil(F.col("n") / block)))
+        .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.ceil(F.col("n") / block)))
     )
-    flown = stored(_flight_round(units, seed, reserve), "mix-flight")
-    decided = flown.where("not open").select("source_key", "doc_id", "size", (F.col("whole") + F.col("chance").cast("long")).alias("copies"))
-    taken = stored(decided.unionByName(_landing(flown.where("open"), seed)), "mix-taken")
+    undecided = (F.col("chance") > _EPS) & (F.col("chance") < 1 - _EPS)
+    flown = stored(_flight_round(units, f"{seed}", reserve), "mix-flight")
+    done, rest = flown.where(~undecided), flown.where(undecided)
+    blocks, merged = math.ceil((targets.agg(F.max("n")).first()[0] or 0) / block), block // 2
+    while blocks > merged:
+        blocks = math.ceil(blocks / merged)
+        again = _flight_round(rest.withColumn("block", F.floor(F.col("block") / merged)), f"{seed}/{blocks}")
+        flown = stored(again, "mix-flight")
+        done, rest = done.unionByName(flown.where(~undecided)), flown.where(undecided)
+    decided = done.where("not open").select("source_key", "doc_id", "size", (F.col("whole") + F.col("chance").cast("long")).alias("copies"))
+    taken = stored(decided.unionByName(_landing(done.where("open").unionByName(rest), seed)), "mix-taken")
     about = targets.select("source_key", "source", "source_size", "target", "n")
     return join_by_key(taken, about, "source_key", "n").select(
         F.col("doc_id").cast(id_type).alias("doc_id"), "source", "size", "source_size", "target", "copies",

@@ -204,8 +204,6 @@ def without_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") ->
     return docs.join(rejected, docs[doc_id] == F.col("_id"), "left_anti")
 
 
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every row of the table ``documents``, learned from ``labels``."""
     return toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

@@ -77,9 +77,10 @@ def test_items_are_found_and_clean_documents_stay(spark, docs, nothing):
 def test_mix_meets_targets_and_repeats(spark, docs, nothing):
     rows = [(i, "w " * (1 + i * 7919 % 400), f"s{i % 4}" if i % 5 else None) for i in range(3000)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = mixing.mix(many, block=200).toPandas()
-    sums = found.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"))
-    assert len(found) == 3000 and (abs(sums["taken"] - sums["target"]) < 0.001 * sums["target"]).all()
+    for block in (16, 200):  # blocks of 16 are merged several times before the landing
+        found = mixing.mix(many, block=block).toPandas()
+        sums = found.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"))
+        assert len(found) == 3000 and (abs(sums["taken"] - sums["target"]) < 0.001 * sums["target"]).all()
     assert (found["taken"] <= 3 * found["size"]).all() and round(sums["target"].sum()) == found["size"].sum()
     again = mixing.mix(many.repartition(7), block=200).toPandas()
     assert sorted(zip(again["doc_id"], again["copies"])) == sorted(zip(found["doc_id"], found["copies"]))
