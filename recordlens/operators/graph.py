@@ -109,7 +109,8 @@ def pagerank(
     dangling mass together add the same amount to every node.  So rounds
     need no global aggregate: each is one join of the links with the ranks
     and one aggregate by destination, and the result is normalised to sum 1
-    at the end.  Every ``check_every`` rounds the ranks are written to the
+    at the end.  Links and nodes are partitioned once, before the rounds, so
+    that a round shuffles only what it sends to the destinations.  Every ``check_every`` rounds the ranks are written to the
     checkpoint folder and the largest relative change of the normalised
     ranks since the previous check is tested against ``tol``; the shape
     converges geometrically (rate at most d), so the remaining relative error
@@ -118,8 +119,10 @@ def pagerank(
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     out_w = links.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).transform(materialize)
-    base = nodes.select("node").distinct().transform(materialize)
+    norm = links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    norm = norm.transform(materialize).repartition(tasks, "src").persist()
+    base = nodes.select("node").distinct().transform(materialize).repartition(tasks, "node").persist()
     n = base.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
@@ -155,7 +158,8 @@ def pagerank(
                 break
     else:
         raise RuntimeError(f"ranks did not converge within {max_iter} rounds")
-    total = ranks.agg(F.sum("rank")).first()[0]
+    norm.unpersist()
+    base.unpersist()
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 

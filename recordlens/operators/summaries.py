@@ -114,89 +114,59 @@ def share_of_group(df: DataFrame, count_col: str, group_cols: Sequence[str], sha
 
 
 def exact_quantile(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value: Column,
-    p: float,
-    out_col: str,
-    accuracy: int = 1_000_000,
-    small: int = 100_000,
-    extra: dict | None = None,
+    df: DataFrame, group_cols: Sequence[str], value: Column, p: float, out_col: str, extra: dict | None = None
 ) -> DataFrame:
     """Exact quantile ``p`` per group, interpolated linearly at 0-based
-    position p x (n - 1), without gathering a large group's values in one task.
-
-    Spark's exact ``percentile`` keeps one entry per distinct value of a group
-    in its final task: fine for groups of at most ``small`` rows, which take
-    that path, but not for a continuous measure over a huge group.  For the
-    large groups:
-
-    1. a Greenwald-Khanna sketch (``percentile_approx``, rank error at most
-       n / ``accuracy``) at p -/+ d, with d = 2 / accuracy + 2 / small, gives
-       a bracket [lo, hi] whose ranks lie at least two below and above the
-       target positions (n > small makes d x n exceed the sketch error by
-       more than two ranks);
-    2. one pass counts the values below lo and reduces the values inside the
-       bracket to (value, count) pairs, about 2 d n of them;
-    3. a window over those pairs finds the values at the two ranks.
-
-    ``extra`` maps output names to functions of the value column giving
-    further aggregates (counts, extremes, thresholds); they are computed in
-    the counting pass over the same narrow table and placed before
-    ``out_col``.  Returns the group columns, the extra columns and
-    ``out_col``; groups without values are absent.
+    position p x (n - 1), without gathering a group's values in one task.
+
+    The values are reduced to (group, value, count) and dealt by range, so
+    each partition holds a bounded run of consecutive values.  The sizes of
+    the earlier partitions tell which ones hold the wanted ranks, and only
+    those are ranked value by value.
+
+    ``extra`` maps output names to functions of the value and the count column
+    that give further aggregates, placed before ``out_col``.  Returns the
+    group columns, the extra columns and ``out_col``; groups without values,
+    and those with a NULL among the group columns, are absent.
     """
     from pyspark.sql import Window
 
-    from recordlens.session import checkpoint_dir, materialize
+    from recordlens.session import materialize
 
     g = list(group_cols)
     if not g:
         raise ValueError("exact_quantile needs at least one group column")
-    checkpoint_dir(df.sparkSession)
-    # the narrow (group, value) table is read by every pass below: write it once
-    v = df.select(*g, value.cast("double").alias("_v")).where(F.col("_v").isNotNull()).transform(materialize)
-    extra = extra or {}
-    counts = v.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"), *[f(F.col("_v")).alias(name) for name, f in extra.items()]
-    )
-    tagged = v.join(counts.select(*g, "_n"), g)
-
-    exact_small = (
-        tagged.where(F.col("_n") <= small).groupBy(*g).agg(F.percentile("_v", F.lit(p)).alias(out_col))
-    )
+    given = df.select(*g, value.cast("double").alias("_v")).dropna()
+    counted = given.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(*g, "_v")
+    counted = counted.withColumn("_part", F.spark_partition_id()).transform(materialize)
 
-    d = 2.0 / accuracy + 2.0 / small
-    lo_p, hi_p = max(p - d, 0.0), min(p + d, 1.0)
-    large = tagged.where(F.col("_n") > small)
-    bounds = large.groupBy(*g).agg(
-        F.first("_n").alias("_n"),
-        F.percentile_approx("_v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("_b"),
-    )
-    bounds = bounds.select(
+    whole = Window.partitionBy(*g)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counted.groupBy(*g, "_part").agg(F.sum("_c").alias("_n")).select(
         *g,
-        (F.lit(float("-inf")) if lo_p == 0.0 else F.col("_b")[0]).alias("_lo"),
-        (F.lit(float("inf")) if hi_p == 1.0 else F.col("_b")[1]).alias("_hi"),
-        (F.lit(p) * (F.col("_n") - 1)).alias("_pos"),
-    )
-    bracketed = large.drop("_n").join(bounds, g)
-    below = bracketed.groupBy(*g).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), F.first("_pos").alias("_pos")
+        "_part",
+        "_n",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        (F.lit(p) * (F.sum("_n").over(whole) - 1)).alias("_pos"),
     )
-    inside = (
-        bracketed.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*g, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.join(below, g).withColumn("_end", F.col("_below") + F.sum("_c").over(w))
+    low, high = F.floor("_pos"), F.ceil("_pos")
+    wanted = parts.where((F.col("_before") + F.col("_n") > low) & (F.col("_before") <= high)).drop("_n")
+    up_to = Window.partitionBy(*g, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.join(wanted, [*g, "_part"]).withColumn("_end", F.col("_before") + F.sum("_c").over(up_to))
     # the value at 0-based rank k is the smallest whose cumulative end exceeds k
     picked = ranked.groupBy(*g).agg(
-        F.min(F.when(F.col("_end") > F.floor("_pos"), F.col("_v"))).alias("_v1"),
-        F.min(F.when(F.col("_end") > F.ceil("_pos"), F.col("_v"))).alias("_v2"),
+        F.min(F.when(F.col("_end") > low, F.col("_v"))).alias("_v1"),
+        F.min(F.when(F.col("_end") > high, F.col("_v"))).alias("_v2"),
         F.first("_pos").alias("_pos"),
     )
-    frac = F.col("_pos") - F.floor("_pos")
-    exact_large = picked.select(*g, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias(out_col))
-    result = exact_small.unionByName(exact_large)
-    return counts.select(*g, *extra).join(result, g) if extra else result
+    share = F.col("_pos") - low
+    result = picked.select(*g, ((1 - share) * F.col("_v1") + share * F.col("_v2")).alias(out_col))
+    if not extra:
+        return result
+    about = counted.groupBy(*g).agg(*[f(F.col("_v"), F.col("_c")).alias(name) for name, f in extra.items()])
+    return about.join(result, g)
+
+
+def count_above(limit: float):
+    """For ``exact_quantile``: how many values are above ``limit``."""
+    return lambda v, n: F.sum(F.when(v > limit, n).otherwise(0))

@@ -30,7 +30,7 @@ from recordlens.functions.mail import (
     unfold,
     unify_newlines,
 )
-from recordlens.operators.summaries import exact_quantile, frequency
+from recordlens.operators.summaries import count_above, exact_quantile, frequency
 from recordlens.operators.topk import top_k, top_k_per_group
 from recordlens.session import materialize, read_table, spread
 
@@ -362,7 +362,7 @@ def reply_latency(messages: DataFrame) -> DataFrame:
     delay = F.timestamp_diff("MICROSECOND", F.col("_orig"), F.col("sent_at")) / F.lit(1e6)
     replies = matched.select(F.col("address").alias("sender"), delay.alias("_d"))
     return exact_quantile(
-        replies, ["sender"], F.col("_d"), 0.5, "median_delay_seconds", extra={"replies": lambda v: F.count(v)}
+        replies, ["sender"], F.col("_d"), 0.5, "median_delay_seconds", extra={"replies": lambda v, n: F.sum(n)}
     )
 
 
@@ -543,10 +543,10 @@ def landing_delay(parsed_with_landing: DataFrame) -> DataFrame:
         0.5,
         "median_delay_seconds",
         extra={
-            "files": lambda v: F.count(v),
-            "max_delay_seconds": F.max,
-            "late_1d": lambda v: F.count_if(v > 86400),
-            "late_30d": lambda v: F.count_if(v > 2592000),
+            "files": lambda v, n: F.sum(n),
+            "max_delay_seconds": lambda v, n: F.max(v),
+            "late_1d": count_above(86400),
+            "late_30d": count_above(2592000),
         },
     ).select("month", "files", "median_delay_seconds", "max_delay_seconds", "late_1d", "late_30d")
 

@@ -458,7 +458,7 @@ def landing_delay(files: DataFrame) -> DataFrame:
     7 and more than 30 days late.  Sizes the lateness a registry stream must
     accept.  Files without a readable folder date are left out.
     """
-    from recordlens.operators.summaries import exact_quantile
+    from recordlens.operators.summaries import count_above, exact_quantile
 
     folder_day = parse_iso_date(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1))
     delay = F.timestamp_diff("SECOND", folder_day.cast("timestamp_ntz"), F.col("modified_at")) / F.lit(86400.0)
@@ -470,10 +470,10 @@ def landing_delay(files: DataFrame) -> DataFrame:
         0.5,
         "median_delay_days",
         extra={
-            "files": lambda v: F.count(v),
-            "max_delay_days": F.max,
-            "late_7d": lambda v: F.count_if(v > 7),
-            "late_30d": lambda v: F.count_if(v > 30),
+            "files": lambda v, n: F.sum(n),
+            "max_delay_days": lambda v, n: F.max(v),
+            "late_7d": count_above(7),
+            "late_30d": count_above(30),
         },
     ).select("month", "files", "median_delay_days", "max_delay_days", "late_7d", "late_30d")
 

@@ -222,15 +222,14 @@ def top_value_trend(clean: DataFrame, col: str = "sponsor", k: int = 5) -> DataF
     """Yearly counts of the k values with most rows overall.
 
     Rows are aggregated once to (value, start year), undated rows under a
-    NULL year; the ranking sums that aggregate and the trend filters it, so
-    the table is scanned once.  The top-k side has k rows by construction, so
-    broadcasting it is safe.
+    NULL year.  Each value then carries its few yearly counts through the
+    ranking, so the table is scanned once and nothing is joined.
     """
     per_year = clean.groupBy(col, F.year("start_dt").alias("year")).agg(F.count(F.lit(1)).alias("trial_count"))
-    totals = per_year.groupBy(col).agg(F.sum("trial_count").alias("_n"))
-    top = top_k(totals, [F.col("_n").desc(), F.col(col).asc()], k).select(col)
-    out = per_year.where(F.col("year").isNotNull()).join(F.broadcast(top), col, "left_semi")
-    return out.select("year", col, "trial_count").orderBy("year", col)
+    dated = F.when(F.col("year").isNotNull(), F.struct("year", "trial_count"))
+    totals = per_year.groupBy(col).agg(F.sum("trial_count").alias("_n"), F.collect_list(dated).alias("_years"))
+    top = top_k(totals, [F.col("_n").desc(), F.col(col).asc()], k).where(F.col(col).isNotNull())
+    return top.select(col, F.inline("_years")).select("year", col, "trial_count").orderBy("year", col)
 
 
 def condition_complexity(

@@ -223,8 +223,7 @@ def test_copies_are_paired_across_blocks(spark):
     assert sorted(got) == list(itertools.combinations(range(40), 2))
 
 
-@pytest.mark.parametrize("small", [10, 100_000])
-def test_exact_quantile_both_paths(spark, small):
+def test_exact_quantile(spark):
     from recordlens.operators.summaries import exact_quantile
 
     rng = np.random.default_rng(3)
@@ -232,7 +231,7 @@ def test_exact_quantile_both_paths(spark, small):
     rows += [("pair", 1.0), ("pair", 4.0), ("one", 7.0)] + [("ties", float(x)) for x in rng.integers(0, 5, 1001)]
     df = spark.createDataFrame(rows, "g string, x double")
     for p in (0.5, 0.25, 0.75):
-        got = {r.g: r.q for r in exact_quantile(df, ["g"], F.col("x"), p, "q", small=small).collect()}
+        got = {r.g: r.q for r in exact_quantile(df, ["g"], F.col("x"), p, "q").collect()}
         for g in ("heavy", "pair", "one", "ties"):
             want = float(np.quantile(np.array([x for k, x in rows if k == g]), p))
             assert got[g] == pytest.approx(want, rel=1e-12, abs=1e-12)

@@ -37,13 +37,9 @@ def test_top_k_without_global_sort(spark, root):
     assert "TakeOrderedAndProject" in p
 
 
-def test_top_k_side_is_broadcast(spark, root):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        p = plan(T.top_sponsor_trend_job(spark, root))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    assert "BroadcastHashJoin" in p and "LeftSemi" in p
+def test_top_sponsor_trend_scans_once_without_a_join(spark, root):
+    p = plan(T.top_sponsor_trend_job(spark, root))
+    assert p.count("FileScan") == 1 and "Join" not in p and "TakeOrderedAndProject" in p
 
 
 def test_scans_read_only_needed_columns(spark, root):
