@@ -122,6 +122,7 @@ def pagerank(
     norm = links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     norm = norm.transform(materialize).repartition(tasks, "src").persist()
+    norm.count()  # joins see how the links are partitioned only once they are cached
     base = nodes.select("node").distinct().transform(materialize).repartition(tasks, "node").persist()
     n = base.count()
     if n == 0:
