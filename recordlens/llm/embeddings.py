@@ -90,10 +90,12 @@ class MultiIndex:
 
 
 def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Compare the visitors of a cell with its members.  Returns for every
-    linked vector the number of vectors it newly met here and the smallest id
-    it is connected to."""
-    members, visitors = group[group["visit"] == 0], group
+    """Compare a block of a cell's visitors with a block of its members.
+    Returns for every linked vector the number of vectors it newly met here and
+    the smallest id it is connected to."""
+    members, visitors = group[group["member"]], group[group["visitor"]]
+    if members.empty or visitors.empty:
+        return pd.DataFrame({"id": [], "links": [], "root": []}, dtype=np.int64)
     near = unit_rows(visitors["embedding"]) @ unit_rows(members["embedding"]).T >= threshold
     ids, own = visitors["id"].to_numpy(), members["id"].to_numpy()
     near &= ids[:, None] != own
@@ -101,7 +103,9 @@ def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     # a member counts a visitor only if it does not visit that one's cell itself
     visited = np.stack(members["cells"].to_numpy())
     home = np.array([c[0] for c in visitors["cells"]])
-    unseen = ~(visited[m] == home[v][:, None]).any(1)
+    unseen, homes = np.ones(len(v), dtype=bool), home[v]
+    for cell in visited.T:
+        unseen &= cell[m] != homes
     links = np.concatenate((np.bincount(v, members["n"].to_numpy()[m], len(ids)), np.bincount(m[unseen], visitors["n"].to_numpy()[v[unseen]], len(own))))
     root_v, root_m = ids.copy(), own.copy()
     while len(v):
@@ -127,8 +131,8 @@ def near_duplicate_vectors(
     compared.  Rows that share an id are one vector in the groups.
 
     Equal vectors are one class, so copies are never compared.  Codebooks are
-    fitted to ``sample`` classes.  Crowded cells are cut into blocks, and each
-    task compares two blocks.
+    fitted to ``sample`` classes.  The members and the visitors of a crowded
+    cell are cut into blocks of about ``block``, and each task compares two blocks.
     """
     usable = F.col("label").isNotNull() & F.coalesce(
         F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0), F.lit(False)
@@ -169,15 +173,22 @@ def _search(classes: DataFrame, index: MultiIndex, threshold: float, block: int)
         return pd.Series([row for part in parts for row in part.astype(np.int32)])
 
     placed = stored(classes.select("id", "n", "label", "embedding").withColumn("cells", cells("embedding")), "vector-cells")
-    home = placed.groupBy("label", F.col("cells")[0].alias("cell")).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell")).join(home, ["label", "cell"])
-    # members lie in one block of their cell; every visitor comes to each block
-    part = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    guests = visits.withColumn("part", part).withColumn("of", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    guests = guests.withColumn("visit", F.when((F.col("visit") == 0) & (F.col("part") == F.col("of")), 0).otherwise(F.col("visit") + 1))
-    return guests.select("label", "cell", "of", "visit", "id", "n", "cells", "embedding").groupBy("label", "cell", "of").applyInPandas(
-        lambda g: _linked(g, threshold), "id long, links long, root long"
+    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
+    crowd = visits.groupBy("label", "cell").agg(
+        F.ceil(F.count_if(F.col("visit") == 0) / block).cast("int").alias("member_blocks"), F.ceil(F.count(F.lit(1)) / block).cast("int").alias("visitor_blocks")
     )
+    visits = visits.join(crowd.where("member_blocks > 0"), ["label", "cell"])
+    # a visitor meets every block of members, and a member every block of visitors
+    own_m, own_v = (F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("member_blocks", "visitor_blocks"))
+    visits = visits.withColumn("own_m", own_m).withColumn("own_v", own_v)
+    as_visitor = F.transform(F.sequence(F.lit(0), F.col("member_blocks") - 1), lambda m: F.struct(m.alias("m"), F.col("own_v").alias("v")))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("visitor_blocks") - 1), lambda v: F.struct(F.col("own_m").alias("m"), v.alias("v")))
+    pairs = F.when(F.col("visit") == 0, F.array_union(as_visitor, as_member)).otherwise(as_visitor)
+    tasks = visits.withColumn("pair", F.explode(pairs)).select(
+        "label", "cell", "pair.m", "pair.v", "id", "n", "cells", "embedding",
+        ((F.col("visit") == 0) & (F.col("pair.m") == F.col("own_m"))).alias("member"), (F.col("pair.v") == F.col("own_v")).alias("visitor"),
+    )
+    return tasks.groupBy("label", "cell", "m", "v").applyInPandas(lambda g: _linked(g, threshold), "id long, links long, root long")
 
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 
 from recordlens.llm import chat, embeddings, main_text, warc
 
@@ -28,6 +29,17 @@ def test_vector_links_equal_brute_force(spark):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_crowded_cell_is_compared_in_small_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = 1 + 0.01 * rng.standard_normal((600, 8))
+    classes = spark.createDataFrame([(i, 1, 0, [float(v) for v in row]) for i, row in enumerate(x)], "id long, n long, label int, embedding array<double>")
+    index = embeddings.MultiIndex(np.ones((1, 4)), np.ones((1, 4)))
+    links = embeddings._search(classes, index, 0.93, 50).groupBy("id").sum("links").collect()
+    assert len(links) == 600 and {r[1] for r in links} == {599}
+    monkeypatch.setattr(embeddings, "_linked", lambda g, threshold: pd.DataFrame({"id": [0], "links": [len(g)], "root": [0]}))
+    assert max(r.links for r in embeddings._search(classes, index, 0.93, 50).collect()) < 200
+
+
 def test_main_text_leaves_out_the_rest(spark):
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
