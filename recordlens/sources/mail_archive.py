@@ -7,23 +7,67 @@ text).  Bytes that are not UTF-8 become replacement characters.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlens.session import scratch_path
 from recordlens.sources.csv_files import CSV_OPTIONS
 
 
+def _hidden(name: str) -> bool:
+    """Whether Spark's file sources skip a file or folder of this name."""
+    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+
+
 def read_mail_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row for every file below the folder ``path``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    """One row for every file below the folder ``path``.
+
+    Spark's file sources skip hidden names and empty files.  So hidden folders
+    are named to Spark one by one, files with a hidden name are first copied
+    into the checkpoint folder under plain names, and empty files become rows
+    with an empty message.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(conf)
     # Spark reports full addresses, so the folder's own address is cut off
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    root = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).getPath().toString()
-    return files.select(
-        F.substring("path", len(root.rstrip("/")) + 2, 1 << 30).alias("file"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("message"),
+    top = files.getFileStatus(folder).getPath()
+    start = len(top.toString().rstrip("/")) + 1
+    folders, open_folders, apart, copies = [top.toString()], [top], [], None
+    while open_folders:
+        for found in files.listStatus(open_folders.pop()):
+            place = found.getPath()
+            hidden = _hidden(place.getName())
+            if found.isDirectory():
+                open_folders.append(place)
+                if hidden:
+                    folders.append(place.toString())
+            elif found.getLen() == 0 or hidden:
+                if found.getLen():
+                    copies = copies or scratch_path(spark, "mail-files")
+                    copy = hadoop.Path(f"{copies}/{len(apart)}")
+                    hadoop.FileUtil.copy(files, place, copy.getFileSystem(conf), copy, False, conf)
+                apart.append((str(len(apart)), place.toString()[start:], found.getModificationTime()))
+
+    def contents(places: list[str]) -> DataFrame:
+        plain = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in places]  # not patterns
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(plain)
+
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    rows = contents(folders).select(
+        F.substring("path", start + 1, 1 << 30).alias("file"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), text.alias("message")
     )
+    if not apart:
+        return rows
+    others = spark.createDataFrame(apart, "copy string, file string, modified long")
+    if copies:
+        others = others.join(contents([copies]).select(F.substring_index("path", "/", -1).alias("copy"), text.alias("message")), "copy", "left")
+    else:
+        others = others.withColumn("message", F.lit(""))
+    modified = F.timestamp_millis("modified").cast("timestamp_ntz")
+    return rows.unionByName(others.select("file", modified.alias("modified_at"), F.coalesce("message", F.lit("")).alias("message")))
 
 
 def read_mail_csv(spark: SparkSession, path: str, file: str = "file", message: str = "message") -> DataFrame:

@@ -38,3 +38,16 @@ def test_bytes_that_are_not_utf8(spark, tmp_path):
 
     (tmp_path / "1.").write_bytes(b"From: a@x\n\ncaf\xe9")
     assert [r.message for r in read_mail_folder(spark, str(tmp_path)).collect()] == ["From: a@x\n\ncaf�"]
+
+
+def test_hidden_names_and_empty_files_are_read(spark, tmp_path):
+    from recordlens.sources.mail_archive import read_mail_folder
+
+    # made-up texts
+    files = {"a/_sent_mail/1.": "one", "a/.x/in/_y/2.": "two", "a/in[b]ox/_3": "three", "a/in[b]ox/.4": "four", "a/_5=6": "five", "7.": "seven", "_e/8.": "", ".9": ""}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    found = read_mail_folder(spark, str(tmp_path)).collect()
+    assert sorted((r.file, r.message) for r in found) == sorted(files.items())
+    assert len({r.modified_at.date() for r in found}) == 1
