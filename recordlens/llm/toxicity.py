@@ -36,7 +36,9 @@ def learn_terms(sample: DataFrame, most: int = LEXICON) -> list[str]:
 
     A term needs more occurrences in toxic documents than chance would give to
     any of the candidates.  Occurrences with the same neighbours count once, so
-    copies of one document do not make its rare words into terms.
+    copies of one document do not make its rare words into terms.  Whole words
+    of five letters or more stay beside a beginning that covers them, because
+    only whole words are also found when misspelled.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     near = F.transform(
@@ -66,6 +68,9 @@ def learn_terms(sample: DataFrame, most: int = LEXICON) -> list[str]:
     counts = dict(zip(found["term"], found["n"]))
     kept: list[str] = []
     for term in sorted(counts, key=len):
+        if term.endswith(_END) and len(term) > 5:
+            kept.append(term)
+            continue
         longer = [t for t in counts if len(t) == len(term) + 1 and t.startswith(term)]
         if any(term.startswith(k) for k in kept) or any(counts[t] >= 0.95 * counts[term] for t in longer):
             continue  # a shorter term covers it, or one longer term has nearly all its occurrences
@@ -77,9 +82,11 @@ def learn_terms(sample: DataFrame, most: int = LEXICON) -> list[str]:
 class TermAutomaton:
     """The deterministic automaton of all words within one edit of a term.
 
-    Its states are sets of (trie node, edits so far) and are made when first
-    reached.  Whole words of five letters or more may have one edit; word
-    beginnings and shorter words must match as they are.
+    An edit is a letter too many, too few or wrong, or two neighbours swapped.
+    States are sets of (trie node, edits so far, letter that must follow to
+    complete a swap) and are made when first reached.  Whole words of five
+    letters or more may have one edit; word beginnings and shorter words must
+    match as they are.
     """
 
     terms: list[str]
@@ -95,23 +102,31 @@ class TermAutomaton:
                 if node == len(self.children):
                     self.children.append({})
             whole = term.endswith(_END)
-            self.accepts[node] = (int(whole and len(term) > 5), not whole)
-        self.start = self._closed({(0, 0)})
+            edits, open_end = self.accepts.get(node, (0, False))
+            self.accepts[node] = (max(edits, int(whole and len(term) > 5)), open_end or not whole)
+        self.start = self._closed({(0, 0, "")})
         self.moves: dict[tuple[frozenset, str], frozenset] = {}
 
-    def _closed(self, state: set[tuple[int, int]]) -> frozenset:
-        skipped = {(child, 1) for node, edits in state if edits == 0 for child in self.children[node].values()}
+    def _closed(self, state: set[tuple[int, int, str]]) -> frozenset:
+        skipped = {(child, 1, "") for node, edits, _ in state if edits == 0 for child in self.children[node].values()}
         return frozenset(state | skipped)
 
     def _move(self, state: frozenset, letter: str) -> frozenset:
         after = set()
-        for node, edits in state:
+        for node, edits, due in state:
+            if due:
+                if due == letter:
+                    after.add((node, 1, ""))
+                continue
             child = self.children[node].get(letter)
             if child is not None:
-                after.add((child, edits))
+                after.add((child, edits, ""))
             if edits == 0:
-                after.add((node, 1))
-                after.update((c, 1) for c in self.children[node].values())
+                after.add((node, 1, ""))
+                for first, c in self.children[node].items():
+                    after.add((c, 1, ""))
+                    if first != letter and letter in self.children[c]:
+                        after.add((self.children[c][letter], 1, first))
         return self._closed(after)
 
     def match(self, word: str) -> int:
@@ -124,9 +139,9 @@ class TermAutomaton:
             state = after
             if not state:
                 return 0
-            if any(edits == 0 and self.accepts.get(node, (0, False))[1] for node, edits in state):
+            if any(edits == 0 and self.accepts.get(node, (0, False))[1] for node, edits, _ in state):
                 return 1
-        edits = [e for node, e in state if node in self.accepts and e <= self.accepts[node][0]]
+        edits = [e for node, e, due in state if not due and node in self.accepts and e <= self.accepts[node][0]]
         return 0 if not edits else 1 + min(edits)
 
     def matches(self, chunk: str) -> int:

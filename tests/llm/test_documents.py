@@ -124,3 +124,13 @@ def test_misspelled_terms_match():
     terms = toxicity.TermAutomaton(["moron\0", "loser\0", "vequ", "ab\0"])
     words = {"moron": 1, "mor0n": 2, "morn": 2, "morons": 2, "mrn": 0, "vequille": 1, "vekuille": 0, "ab": 1, "abc": 0, "": 0}
     assert {w: terms.match(w) for w in words} == words
+
+
+def test_misspelled_term_with_a_plural_matches(spark):
+    # made-up texts with a mild insult in several forms
+    forms = ["idiot", "idiots", "idiotic"]
+    rows = [(i, f"a{i} {forms[i % 3]} b{i}" if i % 2 else f"a{i} friend b{i}", i % 2) for i in range(240)]
+    learned = toxicity.learn_terms(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    terms = toxicity.TermAutomaton(learned)
+    words = {"idiot": 1, "idiots": 1, "idiotically": 1, "idoit": 2, "idoits": 2, "idoitic": 2, "idjot": 2, "idot": 2, "friend": 0, "odoit": 0}
+    assert {w: terms.match(w) for w in words} == words, learned
