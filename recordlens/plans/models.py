@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     IDF,
     NGram,
@@ -22,7 +21,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlens.functions.lists import split_items
@@ -115,6 +114,9 @@ def intervention_classifier_report(raw: DataFrame, test_share: float = 0.2, seed
 # --------------------------------------------------------------------------
 
 
+TOPIC_FEATURES = 1 << 17
+
+
 def message_topics(
     messages: DataFrame, k: int = 8, max_iter: int = 10, seed: int = 5
 ) -> DataFrame:
@@ -125,33 +127,42 @@ def message_topics(
     topic table has ``k`` rows, so attaching its terms is a small broadcast.
     Every word and every message takes part in each iteration; a message
     without words has no theme (NULL).
+
+    Words are hashed to ``TOPIC_FEATURES`` numbers, so the model has the same
+    size for any archive.  Of words with the same number, the most frequent
+    one stands for it in ``top_terms``.
     """
     checkpoint_dir(messages.sparkSession)
-    # the texts feed the vocabulary fit and the count vectors: parse once
+    # the texts feed the word counts and the count vectors: parse once
     docs = messages.select(
         "file", F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit(""))).alias("text")
     ).transform(materialize)
     tok = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+", minTokenLength=3)
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
-    spark = messages.sparkSession
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=TOPIC_FEATURES)
     worded = stop.transform(tok.transform(docs))
-    different = worded.select(F.explode("words").alias("word")).distinct().count()
-    if not different:
-        return docs.selectExpr("file", "int(NULL) AS topic", "double(NULL) AS weight", "CAST(NULL AS array<string>) AS top_terms")
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=different, minDF=1.0)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features")
-    featurizer = Pipeline(stages=[tok, stop, cv]).fit(docs)
     # every LDA iteration reads the documents: write their count vectors once
     # to the shared checkpoint folder instead of parsing the archive again
-    features = featurizer.transform(docs).select("file", "features", (F.size("words") > 0).alias("has_words"))
+    features = hashed.transform(worded).select("file", "features", (F.size("words") > 0).alias("has_words"))
     features = features.transform(materialize)
+    if features.where("has_words").isEmpty():
+        return docs.selectExpr("file", "int(NULL) AS topic", "double(NULL) AS weight", "CAST(NULL AS array<string>) AS top_terms")
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features")
     lda_model = lda.fit(features.where("has_words"))
-    words = spark.createDataFrame(list(enumerate(featurizer.stages[2].vocabulary)), "idx int, term string")
-    topics = lda_model.describeTopics(8).select(
+    counts = worded.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # the vector of a single word reads (size,[number],[1.0])
+    number = F.regexp_extract(F.col("features").cast("string"), r"\[(\d+)\]", 1).cast("int")
+    words = hashed.transform(counts.withColumn("words", F.array("term"))).groupBy(number.alias("idx")).agg(
+        F.max_by("term", F.struct("n", "term")).alias("term")
+    )
+    # numbers without a word keep some weight, so the words are ranked after the join
+    topics = lda_model.describeTopics(TOPIC_FEATURES).select(
         F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("rank", "idx")
     )
     topic_terms = (
         topics.join(words, "idx")
+        .withColumn("place", F.row_number().over(Window.partitionBy("topic").orderBy("rank")))
+        .where("place <= 8")
         .groupBy("topic")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
         .select("topic", F.col("_t.term").alias("top_terms"))

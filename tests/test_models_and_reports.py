@@ -36,6 +36,26 @@ def test_topics_cover_every_message(spark, data_dir):
     assert 0 <= row.topic < 4 and 0 < row.weight <= 1 and len(row.top_terms) == 8
 
 
+def test_topic_model_has_the_same_size_for_any_vocabulary(spark, monkeypatch):
+    sizes = []
+    fit = M.LDA.fit
+
+    def noted(self, data):
+        model = fit(self, data)
+        sizes.append(model.vocabSize())
+        return model
+
+    monkeypatch.setattr(M.LDA, "fit", noted)
+    letters = "abcdefghij"
+    for n in (20, 300):
+        # made-up subjects, each with a word of its own
+        rows = [(str(i), "gas storage", "own" + "".join(letters[int(d)] for d in str(i))) for i in range(n)] + [("none", None, "12 34")]
+        found = {r.file: r for r in M.message_topics(spark.createDataFrame(rows, "file string, subject string, body string"), k=2, max_iter=2).collect()}
+        assert len(found) == n + 1 and found["none"].topic is None
+        assert len(found["1"].top_terms) == 8 and {"gas", "storage"} <= set(found["1"].top_terms)
+    assert sizes[0] == sizes[1]
+
+
 def test_trial_report_holds_every_question(spark, data_dir):
     root = str(data_dir / "sf0.001")
     report = P.trial_analysis_report_job(spark, root)
