@@ -25,8 +25,11 @@ FOLDS, HELD_OUT, THRESHOLD = 3, 1, 0.7
 SAMPLE = 20_000
 LEXICON = 2_000
 WINDOW = 12
+QUOTATION = 100  # words that a quotation may span
 _RUN = re.compile(r"[^\W_]+")
 _QUOTES = re.compile('["“”„«»]')
+_ENCLOSED = re.compile(r'["“”„«»][^"“”„«»]*[^\W_][^"“”„«»]*["“”„«»]')
+_OPENS, _CLOSES, _EITHER, _WHOLE = 1, 2, 4, 8
 _END = "\0"
 
 
@@ -155,16 +158,55 @@ class TermAutomaton:
         return found
 
 
+def quotation_marks(word: str) -> int:
+    """What the quotation marks of a word do: open a quotation before it, close
+    one after it, either of both (a mark on its own), or enclose part of it."""
+    if not _QUOTES.search(word):
+        return 0
+    runs = [m.span() for m in _RUN.finditer(word)]
+    if not runs:
+        return _OPENS if set(word) & set("“„«") else _CLOSES if set(word) & set("”»") else _EITHER
+    opens, closes = _QUOTES.search(word[: runs[0][0]]), _QUOTES.search(word[runs[-1][1] :])
+    return _OPENS * bool(opens) + _CLOSES * bool(closes) + _WHOLE * bool(_ENCLOSED.search(word))
+
+
+def quoted_words(marks: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which words stand in a quotation: the nearest mark before opens one, the
+    nearest mark after closes it, and both are in the same text and at most
+    ``QUOTATION`` words apart.  A stray mark therefore quotes nothing.
+
+    A mark on its own closes what is open and opens otherwise.
+    """
+    before, after = np.nonzero(marks & (_OPENS | _EITHER))[0], np.nonzero(marks & _CLOSES)[0]
+    alone = (marks[before] & _EITHER) > 0
+    # twice the word's position, plus one for a mark behind the word
+    at = np.concatenate((2 * before, 2 * after + 1))
+    kind = np.concatenate((np.where(alone, 0, 1), np.full(len(after), -1)))
+    order = np.argsort(at, kind="stable")
+    at, kind = at[order], kind[order]
+    quoted = (marks & _WHOLE) > 0
+    if len(at) < 2:
+        return quoted
+    joined = (text[at[1:] // 2] == text[at[:-1] // 2]) & (np.diff(at) <= 2 * QUOTATION)
+    known = (kind != 0) | np.concatenate(([True], ~joined))
+    number = np.arange(len(at))
+    last = np.maximum.accumulate(np.where(known, number, 0))
+    kind = np.where(kind[last] == 0, 1, kind[last]) * np.where((number - last) % 2, -1, 1)
+    pair = np.nonzero(joined & (kind[:-1] == 1) & (kind[1:] == -1))[0]
+    change = np.zeros(len(marks) + 1, dtype=np.int64)
+    np.add.at(change, at[pair] // 2, 1)
+    np.add.at(change, at[pair + 1] // 2 + 1, -1)
+    return quoted | (np.cumsum(change[:-1]) > 0)
+
+
 def context_features(texts: pa.Array, automaton: TermAutomaton) -> np.ndarray:
     """Per text: plain hits, misspelled hits and quoted hits (as logarithms),
     the largest number of plain hits in one window, and their share of words."""
     words, codes, starts = word_codes(texts)
     kind = np.array([automaton.matches(w) for w in words] + [0], dtype=np.int8)[codes]
-    quotes = np.array([len(_QUOTES.findall(w)) for w in words] + [0], dtype=np.int64)[codes]
-    before = np.concatenate(([0], np.cumsum(quotes)))
+    marks = np.array([quotation_marks(w) for w in words] + [0], dtype=np.int8)[codes]
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    # a hit is quoted if the text has an odd number of quotation marks up to it
-    quoted = ((before[1:] - before[starts[:-1]][text]) % 2 == 1) | (quotes > 1)
+    quoted = quoted_words(marks, text)
     plain = (kind > 0) & ~quoted
     hits = np.concatenate(([0], np.cumsum(plain)))
     at = np.nonzero(plain)[0]

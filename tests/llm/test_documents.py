@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -134,3 +135,14 @@ def test_misspelled_term_with_a_plural_matches(spark):
     terms = toxicity.TermAutomaton(learned)
     words = {"idiot": 1, "idiots": 1, "idiotically": 1, "idoit": 2, "idoits": 2, "idoitic": 2, "idjot": 2, "idot": 2, "friend": 0, "odoit": 0}
     assert {w: terms.match(w) for w in words} == words, learned
+
+
+@pytest.mark.parametrize("text, quoted", [
+    ('a 12" pipe, you moron', 0), ('"It goes on. You moron. He said "no" twice.', 0), ('he said "you moron" to me', 1), ('"moron"', 1),
+    ('" you moron " he said', 1), ('" yes " you moron " no "', 0), ("« oui » moron « non »", 0), ('„du moron“ sagte er', 1), ('say="moron"', 1),
+    ('"yes" you moron "no"', 0), ('"' + "w " * 300 + "moron " + "w " * 300 + 'end"', 0),
+])
+def test_only_enclosed_terms_count_as_quoted(text, quoted):
+    # made-up sentences with a mild insult
+    plain, _, cited, *_ = toxicity.context_features(pa.array([text, 'x "', "moron"]), toxicity.TermAutomaton(["moron\0"])).round(3)[0]
+    assert (plain > 0, cited > 0) == (not quoted, bool(quoted))
