@@ -22,6 +22,12 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """What a decision on a document is joined by: its id, or without one its text."""
+    own = F.concat(F.lit("text "), F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
+    return F.when(doc_id.isNotNull(), F.concat(F.lit("id "), doc_id.cast("string"))).otherwise(own)
+
+
 def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, count: str, heavy: int = 200) -> DataFrame:
     """Inner join of ``rows`` with ``keyed``, which has one row for every key
     and in ``count`` how many rows carry it.

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlens.llm.common import row_key
 from recordlens.llm.labelled import word_codes
 from recordlens.llm.tokens import text_slices
 from recordlens.session import read_table
@@ -234,11 +235,13 @@ def contaminated(
     return found
 
 
-def without_test_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def without_test_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that contain a test item; all columns are
-    kept.  If rows share an id, a contaminated one removes them all."""
-    rejected = contaminated(docs, benchmark, doc_id=doc_id).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, docs[doc_id] == F.col("_id"), "left_anti")
+    kept.  If rows share an id, a contaminated one removes them all;
+    rows without an id are judged by their own text."""
+    keyed = docs.select(row_key(F.col(doc_id), F.col(text)).alias("key"), F.col(text).alias("text"))
+    rejected = contaminated(keyed, benchmark, doc_id="key").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(rejected, row_key(docs[doc_id], docs[text]) == F.col("_id"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.llm.common import stored
+from recordlens.llm.common import row_key, stored
 from recordlens.llm.labelled import labelled_sample, measured, scored, sums, word_codes
 from recordlens.session import read_table
 
@@ -232,13 +232,16 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray
     return w
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def toxicity(
+    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id: str = "doc_id", text: str = "text", scored_docs: DataFrame | None = None
+) -> DataFrame:
     """Score every document; ``predicted`` is 1 from a score of 0.7.
 
     The lexicon and the weights are learned from up to ``sample`` documents
     that ``labels`` marks in ``toxic``, outside the held-out fold.  NULL and
     empty texts have no hits and get the lowest score in use.  Without labels
-    of both kinds every score is the share of toxic labels, or 0.
+    of both kinds every score is the share of toxic labels, or 0.  With
+    ``scored_docs`` the rows of that table are scored instead of ``docs``.
     """
     known = stored(labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, sample, doc_id, text), "toxic-sample")
     automaton = TermAutomaton(learn_terms(known))
@@ -251,14 +254,17 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id: s
             return np.full(len(texts), flat)
         return 1 / (1 + np.exp(-np.clip(weights[0] + context_features(texts, automaton) @ weights[1:], -30, 30)))
 
-    return scored(docs, score, FOLDS, HELD_OUT, THRESHOLD, doc_id, text)
+    return scored(docs if scored_docs is None else scored_docs, score, FOLDS, HELD_OUT, THRESHOLD, doc_id, text)
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents predicted toxic; all columns are kept.
-    If rows share an id, a toxic one removes them all."""
-    rejected = toxicity(docs, labels, doc_id=doc_id).where("predicted = 1").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, docs[doc_id] == F.col("_id"), "left_anti")
+    If rows share an id, a toxic one removes them all; rows without an id are
+    judged by their own text."""
+    keyed = docs.select(row_key(F.col(doc_id), F.col(text)).alias(doc_id), F.col(text).alias(text))
+    found = toxicity(docs, labels, doc_id=doc_id, text=text, scored_docs=keyed)
+    rejected = found.where("predicted = 1").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(rejected, row_key(docs[doc_id], docs[text]) == F.col("_id"), "left_anti")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

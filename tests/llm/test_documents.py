@@ -146,3 +146,15 @@ def test_only_enclosed_terms_count_as_quoted(text, quoted):
     # made-up sentences with a mild insult
     plain, _, cited, *_ = toxicity.context_features(pa.array([text, 'x "', "moron"]), toxicity.TermAutomaton(["moron\0"])).round(3)[0]
     assert (plain > 0, cited > 0) == (not quoted, bool(quoted))
+
+
+def test_rejected_documents_without_an_id_leave(spark):
+    # made-up texts with a mild insult
+    rows = [(i, f"a{i} moron b{i} moron" if i % 2 else f"a{i} friend b{i}") for i in range(240)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    docs = spark.createDataFrame([*rows, (None, "c moron d moron"), (None, "c friend d"), (None, None)], "doc_id long, text string")
+    left = toxicity.without_toxic(docs, labels).collect()
+    assert len(left) == 122 and {r.text for r in left if r.doc_id is None} == {"c friend d", None}
+    items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, f"Before. {ITEM} After."), (None, "another text"), (None, None), (1, "more")], "doc_id long, text string")
+    assert {r.text for r in decontamination.without_test_items(docs, items).collect()} == {"another text", None, "more"}
