@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import string
 import unicodedata
 from array import array
@@ -29,9 +30,11 @@ class BatchTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.by_word = _drops_white_space(json.loads(definition))
+        #: tokens such as <|endoftext|> that are found in the text as it is, before any other step
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(map(re.escape, self.added)) or r"(?!)", re.I).search
+        self.by_word = _drops_white_space(json.loads(definition)) and not any(re.search(r"\s", t) for t in self.added)
         self.cache: dict[str, int] = {}  # word: its number
         self.known = array("I")  # the ids of all cached words, one after another
         self.ends = array("q")  # where each word's ids end
@@ -42,6 +45,8 @@ class BatchTokenizer:
         self.visible = {b: b for b in kept} | {b: 256 + i for i, b in enumerate(others)}
 
     def _ids(self, word: str) -> list[int]:
+        if self.has_added(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
         core = word.rstrip(string.punctuation)
         if core != word and core.isalpha() and "'" not in word:
             return self._ids(core) + self._ids(word[len(core) :])
@@ -71,7 +76,13 @@ class BatchTokenizer:
             found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.concatenate([*found, np.empty(0, np.uint32)]), np.array([len(f) for f in found], dtype=np.int64)
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        coded = pc.dictionary_encode(split.flatten())
+        flat = split.flatten()
+        for token in self.added:
+            if pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py():
+                # added tokens depend on case, so words that may hold one keep theirs
+                as_given = pc.ascii_split_whitespace(texts).flatten()
+                flat = pc.if_else(pc.match_substring(as_given, token, ignore_case=True), as_given, flat)
+        coded = pc.dictionary_encode(flat)
         if len(self.cache) + len(coded.dictionary) > CACHED_WORDS:
             self.cache, self.known, self.ends, self.marks = {}, array("I"), array("q"), {}
         find = self.cache.get
