@@ -76,13 +76,13 @@ class BatchTokenizer:
             found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.concatenate([*found, np.empty(0, np.uint32)]), np.array([len(f) for f in found], dtype=np.int64)
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        flat = split.flatten()
-        for token in self.added:
-            if pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py():
-                # added tokens depend on case, so words that may hold one keep theirs
-                as_given = pc.ascii_split_whitespace(texts).flatten()
+        coded = pc.dictionary_encode(split.flatten())
+        if any(pc.any(pc.match_substring(coded.dictionary, t.lower())).as_py() for t in self.added):
+            # added tokens depend on case, so words that may hold one keep theirs
+            flat, as_given = split.flatten(), pc.ascii_split_whitespace(texts).flatten()
+            for token in self.added:
                 flat = pc.if_else(pc.match_substring(as_given, token, ignore_case=True), as_given, flat)
-        coded = pc.dictionary_encode(flat)
+            coded = pc.dictionary_encode(flat)
         if len(self.cache) + len(coded.dictionary) > CACHED_WORDS:
             self.cache, self.known, self.ends, self.marks = {}, array("I"), array("q"), {}
         find = self.cache.get
