@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,11 @@ from recordlens.llm.common import join_by_key, stored
 from recordlens.llm.tokens import text_slices
 from recordlens.session import read_table
 
-CACHED_IDS = 4_000_000
+CACHED_LINKS = 2_000_000
 #: pairs counted in more than one in this many rows are broadcast, so at most this many
 COMMON_PAIRS = 500_000
-# Neither tokenizer joins the two sides of a single space between visible characters into one token.
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-
-Group = tuple[list[int], list[int]]
+# Neither tokenizer joins a visible character with a single space or line feed after it.
+_BETWEEN_WORDS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
 class ByteLevelTokens:
@@ -49,12 +48,11 @@ class ByteLevelTokens:
         self.token_bytes = {i: bytes(byte[c] for c in token) for token, i in entries.items()}
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word with a space before it."""
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 class PieceTokens:
-    """A sentence-piece vocabulary with byte fallback, which adds the space itself."""
+    """A sentence-piece vocabulary with byte fallback, which adds a space before each text."""
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
@@ -63,57 +61,46 @@ class PieceTokens:
             i: bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
         }
-        #: whether words can be encoded one by one: no piece goes on after a space
-        self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
+        #: whether words can be encoded one by one: no piece goes on after a space or holds a line feed
+        self.by_word = not any("▁" in p.lstrip("▁") or "\n" in p for p in pieces)
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word with a space before it."""
-        return self.processor.encode(words, num_threads=1)
-
+        """Ids of words that start with a space or a line feed."""
+        given = [w[1:] if w[0] == " " else w for w in words]
+        return [ids if w[0] == " " else ids[1:] for w, ids in zip(words, self.processor.encode(given, num_threads=1))]
 
-def ends(ids: list[int], size: dict[int, int]) -> list[int]:
-    """Where each token ends, in bytes from the start."""
-    return np.cumsum([size[i] for i in ids]).tolist()
 
-
-def align(a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> list[Group]:
-    """Cut two id lists over the same bytes into the smallest groups with equal
-    bytes, at the byte offsets where a token of each list ends."""
+def align(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
+    """Cut two token lists over the same bytes into the smallest groups with
+    equal bytes, given where each token ends.  Returns how many tokens of each
+    list lie before the end of each group."""
     index_a = {end: i for i, end in enumerate(ends_a, 1)}
     index_b = {end: i for i, end in enumerate(ends_b, 1)}
-    groups, i, j = [], 0, 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        groups.append((a[i : index_a[end]], b[j : index_b[end]]))
-        i, j = index_a[end], index_b[end]
-    return groups
-
-
-def links(group: Group, size_a: dict[int, int], size_b: dict[int, int]) -> Iterator[tuple[int, int]]:
-    """All pairs of a group's tokens whose bytes overlap."""
-    a, b = group
-    if len(a) == 1 or len(b) == 1:
-        yield from ((x, y) for x in a for y in b)
-        return
-    ends_a, ends_b = ends(a, size_a), ends(b, size_b)
-    i = j = 0
-    while i < len(a) and j < len(b):
-        yield a[i], b[j]
-        # the token that ends first has no further partner; inside a group both never end together but at its end
+    return [(index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys())]
+
+
+def links(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
+    """Places of all pairs of a group's tokens whose bytes overlap."""
+    if len(ends_a) == 1 or len(ends_b) == 1:
+        return [(i, j) for i in range(len(ends_a)) for j in range(len(ends_b))]
+    found, i, j = [], 0, 0
+    while i < len(ends_a) and j < len(ends_b):
+        found.append((i, j))
+        # the token that ends first has no further partner; both end together only where the group ends
         if ends_a[i] <= ends_b[j]:
             i += 1
         else:
             j += 1
+    return found
 
 
 class Aligner:
     """Alignments of whole texts.  Each different word is aligned once and
     looked up for all its occurrences, in a cache that starts anew before it
-    exceeds ``CACHED_IDS`` links."""
+    exceeds ``CACHED_LINKS``."""
 
     def __init__(self, definition: str, model: bytes):
         self.a, self.b = ByteLevelTokens(definition), PieceTokens(model)
-        self.size_a = {i: len(t) for i, t in self.a.token_bytes.items()}
-        self.size_b = {i: len(t) for i, t in self.b.token_bytes.items()}
         self.split: Callable[[str], list[str]] = _BETWEEN_WORDS.split if self.b.by_word else lambda text: [text]
         self._forget()
 
@@ -121,43 +108,58 @@ class Aligner:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []  # by word number, as text
         self.sizes = array("q")  # for each word: tokens of A, of B, groups, and 1 if bytes were lost
-        self.pairs: list[np.ndarray] = []  # links as a << 32 | b
-        self.held = 0
+        self.pairs = array("q")  # links of all words as a << 32 | b
+        self.ends = array("q", [0])  # where each word's links end
 
     def _learn(self, words: list[str]) -> None:
+        bytes_a, bytes_b = self.a.token_bytes, self.b.token_bytes
         for word, a, b in zip(words, self.a.encode(words), self.b.encode(words)):
-            given = b" " + word.encode()
-            whole = all(b"".join(map(side.token_bytes.__getitem__, ids)) == given for side, ids in ((self.a, a), (self.b, b)))
-            groups = align(a, ends(a, self.size_a), b, ends(b, self.size_b)) if whole else []
+            parts_a, parts_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
+            whole = b"".join(parts_a) == b"".join(parts_b) == word.encode()
+            texts, i, j = [], 0, 0
+            if whole:
+                ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
+                for to_a, to_b in align(ends_a, ends_b):
+                    texts.append(f"{','.join(map(str, a[i:to_a]))}|{','.join(map(str, b[j:to_b]))}")
+                    self.pairs.extend([a[i + x] << 32 | b[j + y] for x, y in links(ends_a[i:to_a], ends_b[j:to_b])])
+                    i, j = to_a, to_b
             self.number[word] = len(self.groups)
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-            self.sizes.extend((len(a), len(b), len(groups), not whole))
-            self.pairs.append(np.array([x << 32 | y for g in groups for x, y in links(g, self.size_a, self.size_b)], dtype=np.int64))
-            self.held += len(self.pairs[-1])
+            self.groups.append(";".join(texts))
+            self.sizes.extend((len(a), len(b), len(texts), not whole))
+            self.ends.append(len(self.pairs))
+
+    def document(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
+        """Tokens of A and B, groups, links, the groups as text, and the linked
+        pairs with their counts.  A text without tokens, or whose bytes a
+        tokenizer does not keep, has none."""
+        nothing = np.empty(0, np.int64)
+        if not text:
+            return 0, 0, 0, 0, "", nothing, nothing
+        words = self.split(" " + text)
+        new = [w for w in dict.fromkeys(words) if w not in self.number]
+        if new and len(self.pairs) > CACHED_LINKS:
+            self._forget()
+            new = list(dict.fromkeys(words))
+        if new:
+            self._learn(new)
+        own = np.array([self.number[w] for w in words], dtype=np.int64)
+        n_a, n_b, n_groups, lost = np.frombuffer(self.sizes, np.int64).reshape(-1, 4)[own].sum(0).tolist()
+        if lost:
+            return 0, 0, 0, 0, "", nothing, nothing
+        ends = np.frombuffer(self.ends, np.int64)
+        counts = ends[own + 1] - ends[own]
+        before = np.cumsum(counts) - counts
+        pairs = np.frombuffer(self.pairs, np.int64)[np.repeat(ends[own] - before, counts) + np.arange(counts.sum())]
+        return n_a, n_b, n_groups, len(pairs), ";".join([self.groups[w] for w in own.tolist()]), *np.unique(pairs, return_counts=True)
 
     def documents(self, texts: list[str | None]) -> list[pa.Array]:
-        """For each text its token counts, groups and links.  A text without
-        tokens, or whose bytes a tokenizer does not keep, has none."""
-        if self.held > CACHED_IDS:
-            self._forget()
-        split = [self.split(t) if t else [] for t in texts]
-        self._learn([w for w in dict.fromkeys(w for words in split for w in words) if w not in self.number])
-        numbers = [[self.number[w] for w in words] for words in split]
-        sizes = np.array(self.sizes, dtype=np.int64).reshape(-1, 4)
-        rows, found = [], []
-        for own in numbers:
-            n_a, n_b, n_groups, lost = sizes[own].sum(0).tolist() if own else (0, 0, 0, 1)
-            if lost:
-                own, n_a, n_b, n_groups = [], 0, 0, 0
-            joined = np.concatenate([self.pairs[w] for w in own]) if own else np.empty(0, np.int64)
-            found.append(np.unique(joined, return_counts=True))
-            rows.append((n_a, n_b, n_groups, len(joined), ";".join([self.groups[w] for w in own])))
-        pairs, counts = (np.concatenate(x) if x else np.empty(0, np.int64) for x in zip(*found))
-        offsets = np.cumsum([0, *(len(p) for p, _ in found)])
+        """``document`` of each text, as columns."""
+        *columns, pairs, counts = zip(*map(self.document, texts))
+        offsets = np.cumsum([0, *map(len, pairs)])
+        pairs, counts = np.concatenate(pairs), np.concatenate(counts)
         linked = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & 0xFFFFFFFF, counts)], ["a", "b", "links"])
         kinds = [pa.int64()] * 4 + [pa.string()]
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-        return [*columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), linked)]
+        return [*map(pa.array, columns, kinds), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), linked)]
 
 
 @lru_cache(maxsize=1)

@@ -92,5 +92,5 @@ def test_cache_starts_anew(monkeypatch):
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as g:
         aligner = alignment.Aligner(f.read(), g.read())
     first = aligner.documents(["one two three", "four"])
-    monkeypatch.setattr(alignment, "CACHED_IDS", 1)
-    assert aligner.documents(["one two three", "four"]) == first and len(aligner.number) == 4
+    monkeypatch.setattr(alignment, "CACHED_LINKS", 1)
+    assert aligner.documents(["one two three", "four", "five"])[4].to_pylist()[:2] == first[4].to_pylist() and len(aligner.number) == 1
