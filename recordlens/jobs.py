@@ -2,7 +2,7 @@
 
     python -m recordlens.jobs clean-trials   --tables DIR --out DIR
     python -m recordlens.jobs registry-merge --tables DIR --out DIR
-    python -m recordlens.jobs mail-archive   --archive PATH --out DIR
+    python -m recordlens.jobs mail-archive   --archive PATH --form csv|folder --out DIR
     python -m recordlens.jobs email-tables   --tables DIR --out DIR
     python -m recordlens.jobs analysis NAME  --tables DIR --out DIR
     python -m recordlens.jobs trial-report   --tables DIR --out DIR
@@ -11,8 +11,8 @@
 ``--tables`` is a folder of Parquet tables (``trial_registry``,
 ``registry_files``, ``emails_raw``, ``custodians``); results are written as
 new Parquet folders under ``--out`` (a job fails rather than replace an
-existing folder).  ``--archive`` is a folder of message files or a CSV file
-of messages; its table ``emails_raw`` under ``--out`` is what the e-mail jobs read.
+existing folder).  ``--archive`` names CSV files of messages, or with
+``--form folder`` a tree of message files; its table ``emails_raw`` under ``--out`` is what the e-mail jobs read.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from recordlens.plans import emails as E
 from recordlens.plans import registry as R
 from recordlens.plans import trials as T
 from recordlens.session import table_path
-from recordlens.sources.mail_archive import read_mail_csv, read_mail_folder
+from recordlens.sources.mail_archive import load_archive
 
 
 def clean_trials_table(spark: SparkSession, tables: str, out: str) -> None:
@@ -57,10 +57,9 @@ def registry_merge_tables(spark: SparkSession, tables: str, out: str) -> None:
     )
 
 
-def mail_archive_table(spark: SparkSession, archive: str, out: str) -> None:
-    """Load message files, or a CSV file of them, into the table ``emails_raw``."""
-    read = read_mail_csv if archive.lower().endswith((".csv", ".csv.gz")) else read_mail_folder
-    read(spark, archive).write.parquet(table_path(out, "emails_raw"))
+def mail_archive_table(spark: SparkSession, archive: str, out: str, form: str = "csv") -> None:
+    """Load message files, or CSV files of them, into the table ``emails_raw``."""
+    load_archive(spark, archive, form).write.parquet(table_path(out, "emails_raw"))
 
 
 def email_tables(spark: SparkSession, tables: str, out: str) -> None:
@@ -94,6 +93,7 @@ def main(argv=None) -> None:
     parser.add_argument("name", nargs="?")
     parser.add_argument("--tables")
     parser.add_argument("--archive")
+    parser.add_argument("--form", choices=["csv", "folder"], default="csv")
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     needed = "archive" if args.job == "mail-archive" else "tables"
@@ -105,7 +105,7 @@ def main(argv=None) -> None:
     elif args.job == "registry-merge":
         registry_merge_tables(spark, args.tables, args.out)
     elif args.job == "mail-archive":
-        mail_archive_table(spark, args.archive, args.out)
+        mail_archive_table(spark, args.archive, args.out, args.form)
     elif args.job == "email-tables":
         email_tables(spark, args.tables, args.out)
     elif args.job in ("trial-report", "email-report"):

@@ -189,3 +189,28 @@ def reach_within_hops(links: DataFrame, seed: str, max_hops: int = 3) -> DataFra
         visited = visited.unionByName(nxt.withColumn("hops", F.lit(hop))).transform(materialize)
         frontier = nxt
     return visited.where(F.col("hops") > 0)
+
+
+def triangles(links: DataFrame) -> DataFrame:
+    """``node``, ``degree`` and ``triangles`` for each end of undirected links
+    ``(a, b)``, given once each with a before b.
+
+    Every link points from the node with fewer links to the one with more.
+    Then no node, however many links it has, points to more than about the
+    square root of twice the number of links, and each triangle is found once,
+    at its node with the fewest.
+    """
+    links = materialize(links)
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+    degrees = materialize(ends.groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
+    for side in "ab":
+        links = links.join(degrees.select(F.col("node").alias(side), F.struct("degree", "node").alias(f"of_{side}")), side)
+    low, high = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
+    pointed = materialize(links.select(low["node"].alias("low"), high.alias("high")))
+    second, third = (pointed.select("low", F.col("high").alias(x)) for x in ("second", "third"))
+    wedges = second.join(third, "low").where(F.col("second") < F.col("third"))
+    wedges = wedges.select("low", F.col("second.node").alias("second"), F.col("third.node").alias("third"))
+    closing = pointed.select(F.col("low").alias("second"), F.col("high.node").alias("third"))
+    corners = wedges.join(closing, ["second", "third"]).select(F.explode(F.array("low", "second", "third")).alias("node"))
+    counts = corners.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(counts, "node", "left").fillna(0, ["triangles"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from recordlens.sources.csv_files import read_registry_csv
+from recordlens.sources.csv_files import read_csv, read_registry_csv
 
 # A made-up export file: columns reordered, Acronym missing, an unknown
 # column, a quoted title with a comma, a doubled quote and a line break, a
@@ -24,3 +24,9 @@ def test_reads_by_header_name(spark, tmp_path):
     assert first.enrollment == 12 and second.enrollment is None
     assert first.acronym is None and first.last_update_posted == "2024-01-01"
     assert len(read_registry_csv(spark, str(path)).columns) == 15
+
+
+def test_any_header_and_empty_fields(spark, tmp_path):
+    (tmp_path / "any.csv").write_text('id,"note, long",x\n1,,"a ""b"""\n2,"",\n')
+    found = read_csv(spark, str(tmp_path / "any.csv"), infer_schema=True)
+    assert found.columns == ["id", "note, long", "x"] and [tuple(r) for r in found.collect()] == [(1, None, 'a "b"'), (2, "", None)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 
+import pytest
+
 from recordlens import jobs
 from recordlens.plans import emails as E
 
@@ -23,7 +25,8 @@ def test_folder_and_csv_give_the_same_messages(spark, tmp_path):
         csv.writer(out).writerows([("file", "message"), *MESSAGES.items()])
     for source in ("mail dir", "mail.csv"):
         out = str(tmp_path / f"tables of {source}")
-        jobs.main(["mail-archive", "--archive", str(tmp_path / source), "--out", out])
+        form = "csv" if source == "mail.csv" else "folder"
+        jobs.main(["mail-archive", "--archive", str(tmp_path / source), "--form", form, "--out", out])
         raw = {r.file: r for r in E.load_raw(spark, out).collect()}
         assert {f: r.message for f, r in raw.items()} == MESSAGES
         assert all(r.modified_at is not None for r in raw.values())
@@ -51,3 +54,17 @@ def test_hidden_names_and_empty_files_are_read(spark, tmp_path):
     found = read_mail_folder(spark, str(tmp_path)).collect()
     assert sorted((r.file, r.message) for r in found) == sorted(files.items())
     assert len({r.modified_at.date() for r in found}) == 1
+
+
+@pytest.mark.parametrize("ends", ["\n", "\r\n"])
+def test_copies_odd_texts_and_other_columns(spark, tmp_path, ends):
+    from recordlens.sources.mail_archive import load_archive
+
+    # made-up texts
+    texts = {"a/1.": "", "a/2.": ' "x", \\ \\"\r\n\r\n\ty\rz \n', "_b/3.": "é \u4f60 ,,\n\n", "a/4.": "\\", "a/5.": "NULL"}
+    (tmp_path / "mail").mkdir()
+    for n in range(2):  # the second file repeats the first one's messages
+        with open(tmp_path / "mail" / f"{n}.csv", "w", newline="", encoding="utf-8") as out:
+            csv.writer(out, lineterminator=ends).writerows([("size", "message", "no, yes", "file"), *((len(m), m, "", f) for f, m in texts.items())])
+    found = load_archive(spark, str(tmp_path / "mail")).collect()
+    assert sorted((r.file, r.message) for r in found) == sorted(texts.items())
