@@ -241,7 +241,7 @@ def without_test_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     rows without an id are judged by their own text."""
     keyed = docs.select(row_key(F.col(doc_id), F.col(text)).alias("key"), F.col(text).alias("text"))
     rejected = contaminated(keyed, benchmark, doc_id="key").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, row_key(docs[doc_id], docs[text]) == F.col("_id"), "left_anti")
+    return docs.join(rejected, row_key(docs[doc_id], docs[text]) == rejected["_id"], "left_anti")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -119,7 +119,7 @@ def _settled(decided: list[tuple], excess: float) -> list[tuple]:
     return decided
 
 
-_UNIT = ["source_key", "block", "doc_id", "size", "whole", "chance"]
+_UNIT = ["source_key", "block", "doc_id", "size", "whole", "row", "chance"]
 
 
 def _flight_round(units: DataFrame, seed: str, reserve: int = 0) -> DataFrame:
@@ -130,11 +130,11 @@ def _flight_round(units: DataFrame, seed: str, reserve: int = 0) -> DataFrame:
         current, flight, held = None, None, 0
         for frame in frames:
             out: list[tuple] = []
-            for key, block, doc_id, size, whole, chance in frame[_UNIT].itertuples(index=False, name=None):
+            for key, block, doc_id, size, whole, number, chance in frame[_UNIT].itertuples(index=False, name=None):
                 if (key, block) != current:
                     out += [(*u[2], u[0], True) for u in flight.open] if flight else []
                     current, flight, held = (key, block), _Flight(f"{seed}/{key}/{block}"), 0
-                for row, taken in flight.add(chance, size, (key, block, doc_id, size, whole)):
+                for row, taken in flight.add(chance, size, (key, block, doc_id, size, whole, number)):
                     kept = block == 0 and held < reserve and chance > 0
                     held += kept
                     out.append((*row, float(taken), kept))
@@ -142,11 +142,11 @@ def _flight_round(units: DataFrame, seed: str, reserve: int = 0) -> DataFrame:
         if flight:
             yield pd.DataFrame([(*u[2], u[0], True) for u in flight.open], columns=names)
 
-    names = ["source_key", "block", "doc_id", "size", "whole", "chance", "open"]
+    names = [*_UNIT, "open"]
     units = units.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    dealt = units.repartition("source_key", "block").sortWithinPartitions("source_key", "block", "draw", "doc_id", "size")
+    dealt = units.repartition("source_key", "block").sortWithinPartitions("source_key", "block", "draw", "doc_id", "size", "row")
     return dealt.select(*_UNIT).mapInPandas(
-        fly, "source_key string, block long, doc_id string, size long, whole long, chance double, open boolean"
+        fly, "source_key string, block long, doc_id string, size long, whole long, row long, chance double, open boolean"
     )
 
 
@@ -157,22 +157,22 @@ def _landing(units: DataFrame, seed: int) -> DataFrame:
         def close() -> pd.DataFrame:
             landed = done + flight.land() if flight else []
             excess = sum(row[1] * taken for row, taken in landed) - expected
-            rows = [(current, *row[:2], row[2] + taken) for row, taken in _settled(landed, excess)]
-            return pd.DataFrame(rows, columns=["source_key", "doc_id", "size", "copies"])
+            rows = [(current, *row[:2], row[2] + taken, row[3]) for row, taken in _settled(landed, excess)]
+            return pd.DataFrame(rows, columns=["source_key", "doc_id", "size", "copies", "row"])
 
         current, flight, done, expected = None, None, [], 0.0
         for frame in frames:
-            for key, doc_id, size, whole, chance in frame.itertuples(index=False, name=None):
+            for key, doc_id, size, whole, number, chance in frame.itertuples(index=False, name=None):
                 if key != current:
                     yield close()
                     current, flight, done, expected = key, _Flight(f"{seed}/{key}"), [], 0.0
                 expected += size * chance
-                done += flight.add(chance, size, (doc_id, size, whole))
+                done += flight.add(chance, size, (doc_id, size, whole, number))
         yield close()
 
-    dealt = units.repartition("source_key").sortWithinPartitions("source_key", "size", "doc_id", "chance")
-    return dealt.select("source_key", "doc_id", "size", "whole", "chance").mapInPandas(
-        land, "source_key string, doc_id string, size long, copies long"
+    dealt = units.repartition("source_key").sortWithinPartitions("source_key", "size", "doc_id", "chance", "row")
+    return dealt.select("source_key", "doc_id", "size", "whole", "row", "chance").mapInPandas(
+        land, "source_key string, doc_id string, size long, copies long, row long"
     )
 
 
@@ -186,6 +186,8 @@ def mix(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    size: str | None = None,
+    row: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -198,10 +200,12 @@ def mix(
     Its last draws miss the target by up to a document; reversing decisions among
     ``reserve`` other documents makes up for that.  Draws depend on ids, sizes and
     ``seed`` alone, so reruns agree however the rows are partitioned.  NULL and blank texts have size 0; a
-    NULL source is a source of its own.
+    NULL source is a source of its own.  ``size`` names a column of known
+    sizes, used instead of ``text``.  ``row`` names a column that numbers the
+    rows, for tables whose ids do not; it is returned as ``row``.
     """
     key = F.coalesce(F.concat(F.lit("s"), F.col(source)), F.lit("null"))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), key.alias("source_key"), word_count(F.col(text)).alias("size"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), key.alias("source_key"), (F.col(size) if size else word_count(F.col(text))).alias("size"), (F.col(row) if row else F.lit(0)).cast("long").alias("row"))
     id_type = dict(rows.dtypes)["doc_id"]
     rows = stored(rows, "mix-sizes")
     sizes = rows.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
@@ -210,7 +214,7 @@ def mix(
     targets = stored(targets.withColumn("whole", F.floor(ratio)).withColumn("chance", ratio - F.floor(ratio)), "mix-targets")
     facts = targets.select("source_key", "n", "whole", "chance")
     units = (
-        join_by_key(rows.select("source_key", F.col("doc_id").cast("string").alias("doc_id"), "size"), facts, "source_key", "n")
+        join_by_key(rows.select("source_key", F.col("doc_id").cast("string").alias("doc_id"), "size", "row"), facts, "source_key", "n")
         .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.ceil(F.col("n") / block)))
     )
     undecided = (F.col("chance") > _EPS) & (F.col("chance") < 1 - _EPS)
@@ -222,22 +226,27 @@ def mix(
         again = _flight_round(rest.withColumn("block", F.floor(F.col("block") / merged)), f"{seed}/{blocks}")
         flown = stored(again, "mix-flight")
         done, rest = done.unionByName(flown.where(~undecided)), flown.where(undecided)
-    decided = done.where("not open").select("source_key", "doc_id", "size", (F.col("whole") + F.col("chance").cast("long")).alias("copies"))
+    decided = done.where("not open").select("source_key", "doc_id", "size", (F.col("whole") + F.col("chance").cast("long")).alias("copies"), "row")
     taken = stored(decided.unionByName(_landing(done.where("open").unionByName(rest), seed)), "mix-taken")
     about = targets.select("source_key", "source", "source_size", "target", "n")
     return join_by_key(taken, about, "source_key", "n").select(
         F.col("doc_id").cast(id_type).alias("doc_id"), "source", "size", "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).alias("taken"),
+        (F.col("copies") * F.col("size")).alias("taken"), *(["row"] if row else []),
     )
 
 
-def repeat_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+def repeat_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it; rows that
-    it takes zero times go.  All columns are kept.  Rows that share an id are
-    taken as often as the first of them."""
-    copies = mix(docs, doc_id=doc_id, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies"))
-    joined = docs.join(copies.where("_copies > 0"), docs[doc_id].eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+    it takes zero times go.  All columns are kept.  Rows without an id, and
+    rows that share one, are each taken on their own."""
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("number"), F.struct("*").alias("given"),
+        F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+    )
+    numbered = stored(numbered, "mix-rows")  # once written, a row keeps its number
+    copies = mix(numbered, row="number", size="size", **options).where("copies > 0").select(F.col("row").alias("number"), "copies")
+    repeated = numbered.select("number", "given").join(copies, "number").select("given", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select("given.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -169,13 +169,13 @@ def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ids = found.groupBy(F.col("doc_id").alias("_id")).agg(
         F.count(F.lit(1)).alias("_rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("_stays")
     )
-    ids = ids.where("_stays")
-    once = docs.join(ids.where("_rows = 1"), docs[doc_id] == F.col("_id"), "left_semi")
-    repeated = docs.join(ids.where("_rows > 1"), docs[doc_id] == F.col("_id"), "left_semi")
+    single, several = ids.where("_stays and _rows = 1"), ids.where("_stays and _rows > 1")
+    once = docs.join(single, docs[doc_id] == single["_id"], "left_semi")
+    repeated = docs.join(several, docs[doc_id] == several["_id"], "left_semi")
     firsts = found.where("doc_id = component_id").select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_of"))
     repeated = repeated.withColumn("_print", _digits(fingerprints(F.col(text), options.get("shingle_words", 4))))
     repeated = repeated.dropDuplicates([doc_id, "_print"])
-    repeated = repeated.join(firsts, (repeated[doc_id] == F.col("_id")) & (F.col("_print") == F.col("_of")), "left_semi")
+    repeated = repeated.join(firsts, (repeated[doc_id] == firsts["_id"]) & (repeated["_print"] == firsts["_of"]), "left_semi")
     return once.unionByName(repeated.drop("_print")).unionByName(docs.where(F.col(doc_id).isNull()))
 
 

@@ -264,7 +264,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     keyed = docs.select(row_key(F.col(doc_id), F.col(text)).alias(doc_id), F.col(text).alias(text))
     found = toxicity(docs, labels, doc_id=doc_id, text=text, scored_docs=keyed)
     rejected = found.where("predicted = 1").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, row_key(docs[doc_id], docs[text]) == F.col("_id"), "left_anti")
+    return docs.join(rejected, row_key(docs[doc_id], docs[text]) == rejected["_id"], "left_anti")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

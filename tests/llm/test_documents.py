@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recordlens.llm import decontamination, mixing, quality, rans, simhash, token_files, toxicity
@@ -89,6 +90,16 @@ def test_mix_meets_targets_and_repeats(spark, docs, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_rows_without_their_own_id_are_mixed_one_by_one(spark):
+    rows = [(None if i % 3 else i % 30, f"t{i % 50} " * (1 + i % 40), f"s{i % 3}", i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int").repartition(5)
+    taken = mixing.mix(docs).groupBy("source").agg(F.sum("taken").alias("n")).collect()
+    left = mixing.repeat_documents(docs)
+    assert left.columns == docs.columns and {tuple(r) for r in left.collect()} <= set(rows)
+    found = left.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()
+    assert sorted(taken) == sorted(found)
+
+
 def test_token_files_round_trip(spark, docs, nothing):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want = []
@@ -158,3 +169,13 @@ def test_rejected_documents_without_an_id_leave(spark):
     items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
     docs = spark.createDataFrame([(None, f"Before. {ITEM} After."), (None, "another text"), (None, None), (1, "more")], "doc_id long, text string")
     assert {r.text for r in decontamination.without_test_items(docs, items).collect()} == {"another text", None, "more"}
+
+
+def test_columns_with_clashing_names_stay(spark):
+    # made-up texts with a mild insult; the extra columns are named like those that the steps use inside
+    rows = [(i, f"a{i} moron b{i} moron" if i % 2 else f"a{i} friend b{i}", "s", i, 0) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int, _copies int")
+    labels = docs.select("doc_id", (docs.doc_id % 2).cast("int").alias("toxic"))
+    items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
+    left = mixing.repeat_documents(decontamination.without_test_items(simhash.keep_one_of_each_group(toxicity.without_toxic(docs, labels)), items))
+    assert left.columns == docs.columns and 0 < left.count() <= 120
