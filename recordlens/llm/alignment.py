@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -112,21 +112,39 @@ class Aligner:
         self.ends = array("q", [0])  # where each word's links end
 
     def _learn(self, words: list[str]) -> None:
-        bytes_a, bytes_b = self.a.token_bytes, self.b.token_bytes
-        for word, a, b in zip(words, self.a.encode(words), self.b.encode(words)):
-            parts_a, parts_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
-            whole = b"".join(parts_a) == b"".join(parts_b) == word.encode()
-            texts, i, j = [], 0, 0
-            if whole:
-                ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-                for to_a, to_b in align(ends_a, ends_b):
-                    texts.append(f"{','.join(map(str, a[i:to_a]))}|{','.join(map(str, b[j:to_b]))}")
-                    self.pairs.extend([a[i + x] << 32 | b[j + y] for x, y in links(ends_a[i:to_a], ends_b[j:to_b])])
-                    i, j = to_a, to_b
-            self.number[word] = len(self.groups)
-            self.groups.append(";".join(texts))
-            self.sizes.extend((len(a), len(b), len(texts), not whole))
-            self.ends.append(len(self.pairs))
+        """Align new words, all in one go; word by word only if one of them loses bytes."""
+        each_a, each_b = self.a.encode(words), self.b.encode(words)
+        a, b = list(chain.from_iterable(each_a)), list(chain.from_iterable(each_b))
+        parts_a, parts_b = [self.a.token_bytes[i] for i in a], [self.b.token_bytes[i] for i in b]
+        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
+        last_a, last_b = list(accumulate(map(len, each_a))), list(accumulate(map(len, each_b)))
+        given = [w.encode() for w in words]
+        whole = b"".join(parts_a) == b"".join(parts_b) == b"".join(given)
+        whole = whole and [ends_a[i - 1] for i in last_a] == [ends_b[i - 1] for i in last_b] == list(accumulate(map(len, given)))
+        if not whole:
+            for word in words if len(words) > 1 else ():
+                self._learn([word])
+            if len(words) == 1:
+                self._add(words[0], (0, 0, 0, 1), [])
+            return
+        texts, word, i, j = [], 0, 0, 0
+        for to_a, to_b in align(ends_a, ends_b):
+            if to_a - i == to_b - j == 1:
+                texts.append(f"{a[i]}|{b[j]}")
+                self.pairs.append(a[i] << 32 | b[j])
+            else:
+                texts.append(f"{','.join(map(str, a[i:to_a]))}|{','.join(map(str, b[j:to_b]))}")
+                self.pairs.extend([a[i + x] << 32 | b[j + y] for x, y in links(ends_a[i:to_a], ends_b[j:to_b])])
+            i, j = to_a, to_b
+            if i == last_a[word]:  # each word ends with a group
+                self._add(words[word], (len(each_a[word]), len(each_b[word]), len(texts), 0), texts)
+                texts, word = [], word + 1
+
+    def _add(self, word: str, sizes: tuple[int, int, int, int], texts: list[str]) -> None:
+        self.number[word] = len(self.groups)
+        self.groups.append(";".join(texts))
+        self.sizes.extend(sizes)
+        self.ends.append(len(self.pairs))
 
     def document(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of A and B, groups, links, the groups as text, and the linked
@@ -164,7 +182,9 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def _aligner(definition: str, model: bytes) -> Aligner:
-    """One aligner and cache for each worker process, which serves many tasks."""
+    """One aligner and cache for each worker process, which serves many tasks.
+    Spark gives each task one core, so the tokenizer starts no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(definition, model)
 
 
