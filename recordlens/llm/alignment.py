@@ -154,21 +154,21 @@ class Aligner:
         if not text:
             return 0, 0, 0, 0, "", nothing, nothing
         words = self.split(" " + text)
-        new = [w for w in dict.fromkeys(words) if w not in self.number]
-        if new and len(self.pairs) > CACHED_LINKS:
-            self._forget()
-            new = list(dict.fromkeys(words))
-        if new:
-            self._learn(new)
-        own = np.array([self.number[w] for w in words], dtype=np.int64)
-        n_a, n_b, n_groups, lost = np.frombuffer(self.sizes, np.int64).reshape(-1, 4)[own].sum(0).tolist()
+        numbers = list(map(self.number.get, words))
+        if None in numbers:
+            if len(self.pairs) > CACHED_LINKS:
+                self._forget()
+            self._learn([w for w in dict.fromkeys(words) if w not in self.number])
+            numbers = list(map(self.number.get, words))
+        own = np.array(numbers)
+        n_a, n_b, n_groups, lost = np.frombuffer(self.sizes, np.int64).reshape(-1, 4).take(own, 0).sum(0).tolist()
         if lost:
             return 0, 0, 0, 0, "", nothing, nothing
         ends = np.frombuffer(self.ends, np.int64)
         counts = ends[own + 1] - ends[own]
         before = np.cumsum(counts) - counts
         pairs = np.frombuffer(self.pairs, np.int64)[np.repeat(ends[own] - before, counts) + np.arange(counts.sum())]
-        return n_a, n_b, n_groups, len(pairs), ";".join([self.groups[w] for w in own.tolist()]), *np.unique(pairs, return_counts=True)
+        return n_a, n_b, n_groups, len(pairs), ";".join([self.groups[w] for w in numbers]), *np.unique(pairs, return_counts=True)
 
     def documents(self, texts: list[str | None]) -> list[pa.Array]:
         """``document`` of each text, as columns."""
