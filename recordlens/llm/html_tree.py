@@ -6,9 +6,12 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
+# What may stand in a tag: quotes count only around a value, and a new "<" shows
+# that the last one was text.  Nothing is tried twice, so broken pages take linear time.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>"'][^\s<>]*+)?|[^<>=]++)*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|title|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|$)|<svg\b{_ATTRIBUTES}(?<=/)>|<(script|style|noscript|template|svg|title|textarea|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][\w:-]*+)({_ATTRIBUTES})>|<[!?][^<>]*+>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
