@@ -48,7 +48,7 @@ class BatchTokenizer:
         if self.has_added(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         core = word.rstrip(string.punctuation)
-        if core != word and core.isalpha() and "'" not in word:
+        if core != word and core.isalpha() and "'" not in word and "İ" not in word:
             return self._ids(core) + self._ids(word[len(core) :])
         if word.isalpha() and unicodedata.is_normalized("NFC", word) and "Σ" not in word and "İ" not in word:
             # letters only: the steps before the merges are lower case and the byte mapping

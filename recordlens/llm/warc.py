@@ -55,16 +55,25 @@ def _dechunked(body: bytes) -> bytes:
 
 
 def _decoded(body: bytes, http: dict[str, str]) -> str:
-    """The page as text, after transfer and content encodings."""
+    """The page as text, after transfer and content encodings.  Content that is
+    no text, is damaged, or has an encoding without a decoder here gives none."""
+    kind = http.get("content-type", "").split(";")[0].strip().lower()
+    if kind and not (kind.startswith("text/") or re.search(r"html|xml|json", kind)):
+        return ""
     if "chunked" in http.get("transfer-encoding", "").lower():
         body = _dechunked(body)
     try:
-        if "gzip" in http.get("content-encoding", ""):
-            body = gzip.decompress(body)
-        elif "deflate" in http.get("content-encoding", ""):
-            body = zlib.decompress(body)
+        # the encoding applied last comes off first
+        for encoding in reversed(re.findall(r"[^\s,]+", http.get("content-encoding", "").lower())):
+            if encoding in ("gzip", "x-gzip"):
+                body = gzip.decompress(body)
+            elif encoding == "deflate":
+                # some servers leave out the header of the compressed data
+                body = zlib.decompress(body, zlib.MAX_WBITS if body[:1] == b"\x78" else -zlib.MAX_WBITS)
+            elif encoding != "identity":
+                return ""
     except (OSError, EOFError, zlib.error):
-        return ""  # damaged: there is no text to convert
+        return ""
     named = _CHARSET.search(http.get("content-type", "").encode()) or _CHARSET.search(body[:2048])
     try:
         return body.decode(named[1].decode() if named else "utf-8", "replace")
@@ -128,15 +137,17 @@ def derivatives(responses: DataFrame, record: str = "record") -> DataFrame:
     ``refers_to`` (the response's id), ``target_uri``, ``date``, ``headers``
     (of the HTTP response), ``payload_digest`` (as stated by the source),
     ``digest_matches`` (NULL if it cannot be checked), ``block`` (fields or
-    plain text) and ``derived``, the whole record ready to be written.
+    plain text) and ``derived``, the whole record ready to be written.  A given
+    column with one of these names is returned with ``source_`` before it.
     """
 
     @F.pandas_udf(_RESULT)
     def derived(records: pd.Series) -> pd.Series:
         return records.map(derive)
 
-    others = [F.col(c) for c in responses.columns if c != record]
-    found = responses.select(*others, F.explode(derived(record)).alias("_derived"))
     names = ["warc_type", "record_id", "refers_to", "target_uri", "date", "headers", "payload_digest", "digest_matches", "block"]
-    parts = [F.col(f"_derived.{n}").alias(n) for n in names]
-    return found.select(*[found[c] for c in found.columns[:-1]], *parts, F.col("_derived.record").alias("derived"))
+    taken = {*names, "derived"}
+    others = [F.col(f"`{c}`").alias(f"source_{c}" if c.lower() in taken else c) for c in responses.columns if c != record]
+    found = responses.select(F.struct(*others or [F.lit(0)]).alias("given"), F.explode(derived(record)).alias("found"))
+    kept = ["given.*"] if others else []
+    return found.select(*kept, *[F.col(f"found.{n}").alias(n) for n in names], F.col("found.record").alias("derived"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import zlib
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from recordlens.llm import chat, embeddings, main_text, warc
 
@@ -74,3 +77,18 @@ def test_records_refer_to_their_response(spark):
     assert [(r.page_id, r.warc_type, r.refers_to, r.digest_matches) for r in found] == [(1, "metadata", "<urn:x:1>", True), (1, "conversion", "<urn:x:1>", True)]
     assert found[1].block == "Café\nb" and bytes(found[1].derived).endswith("Café\nb\r\n\r\n".encode())
     assert "http-content-type: text/html" in found[0].block
+
+
+@pytest.mark.parametrize("fields, body, text", [
+    ("Content-Encoding: GZIP", gzip.compress(b"<p>One</p>"), "One"),
+    ("Content-Encoding: deflate, gzip", gzip.compress(zlib.compress(b"<p>One</p>")[2:-4]), "One"),
+    ("Content-Encoding: br", b"\x0b\x02\x80", ""),
+    ("Content-Type: image/png", b"\x89PNG <p>no</p>", ""),
+    ("Content-Type: application/xhtml+xml", b"<p>One</p>", "One"),
+])
+def test_encodings_and_clashing_columns(spark, fields, body, text):
+    # a made-up response
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\nHTTP/1.1 200 OK\r\n" + fields.encode() + b"\r\n\r\n" + body
+    rows = spark.createDataFrame([("d", 1, bytearray(record))], "date string, record_id int, record binary")
+    found = warc.derivatives(rows).where("warc_type = 'conversion'").first()
+    assert (found.block, found.source_date, found.source_record_id) == (text, "d", 1) and len(set(found.asDict())) == len(found)
