@@ -1,5 +1,5 @@
-"""Who mails whom: searches in the archive, tight circles of contacts, and
-lasting changes in how much each person mails."""
+"""Who mails whom: searches in the archive, tight circles and communities of
+contacts, and lasting changes in how much each person mails."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlens.operators.communities import communities
 from recordlens.operators.graph import triangles
 from recordlens.operators.text_index import search_word_index, write_word_index
-from recordlens.plans.emails import load_edges, load_unique, sent_edges
+from recordlens.plans.emails import all_recipients, load_edges, load_unique, sent_edges
 from recordlens.session import scratch_path
 
 SEARCHES = ("credit review", "storage deal", "settlement invoice")
@@ -43,6 +44,22 @@ def contact_triangles(edges: DataFrame) -> DataFrame:
     )
 
 
+def contact_links(messages: DataFrame) -> DataFrame:
+    """Undirected links ``(a, b, w)`` between addresses.  Each message has a weight
+    of 1, shared by its recipients, so that mass mailings do not dominate."""
+    sent = messages.where(F.col("sender").isNotNull()).select("sender", all_recipients().alias("to"))
+    mail = sent.select("sender", F.explode("to").alias("recipient"), (1 / F.size("to")).alias("w")).where("sender != recipient")
+    ends = F.least("sender", "recipient").alias("a"), F.greatest("sender", "recipient").alias("b")
+    return mail.groupBy(*ends).agg(F.sum("w").alias("w"))
+
+
+def mail_communities(messages: DataFrame) -> DataFrame:
+    """The group of each address: people who mail each other more than others,
+    named after its smallest address."""
+    found = communities(contact_links(messages))
+    return found.select(F.col("node").alias("address"), F.col("component").alias("community"), F.col("component_size").alias("community_size"))
+
+
 def cheapest_cuts(counts: np.ndarray, shortest: int = 3) -> list[list[int]]:
     """Where to cut each row of monthly counts into stretches of even activity.
 
@@ -114,3 +131,7 @@ def email_contact_triangles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def email_sender_shifts_job(spark: SparkSession, root: str) -> DataFrame:
     return sender_shifts(load_unique(spark, root))
+
+
+def email_communities_job(spark: SparkSession, root: str) -> DataFrame:
+    return mail_communities(load_unique(spark, root))

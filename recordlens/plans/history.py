@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordlens.functions.dates import month_start, parse_loose_date
 from recordlens.plans.registry import OTHER_COLUMNS, bad_records, csv_scan_with_landing, load_files, load_registry, upsert_candidates
 from recordlens.session import scratch_path
 from recordlens.sources.registry_schema import TRIAL_COLUMNS
@@ -58,9 +59,35 @@ def add_files(files: DataFrame, old: str, new: str) -> None:
     add_versions(stored, file_candidates(files)).write.parquet(f"{new}/versions")
 
 
+def schedule_slip(versions: DataFrame) -> DataFrame:
+    """How far each study's planned completion month has moved over its versions.
+
+    Versions without a readable completion date are skipped, and studies with
+    fewer than two others left out.  ``changes`` counts how often the month
+    moved; ``slip_months`` is negative if the end was brought forward.
+    """
+    earlier = Window.partitionBy("nct_number").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    planned = versions.select("nct_number", "valid_from", "sponsor", month_start(parse_loose_date(F.col("completion_date"))).alias("month"))
+    planned = planned.withColumn("before", F.last("month", ignorenulls=True).over(earlier))
+    dated = F.when(F.col("month").isNotNull(), F.col("valid_from"))
+    studies = planned.groupBy("nct_number").agg(
+        F.max_by("sponsor", "valid_from").alias("sponsor"),
+        F.min_by("month", dated).alias("first_planned"),
+        F.max_by("month", dated).alias("last_planned"),
+        F.count_if(F.col("month") != F.col("before")).alias("changes"),
+        F.count("month").alias("dated"),
+    )
+    slip = F.months_between("last_planned", "first_planned").cast("int").alias("slip_months")
+    return studies.where("dated > 1").select("nct_number", "sponsor", "first_planned", "last_planned", "changes", slip)
+
+
 def registry_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the export's versions, add all landed files, and read the history."""
     path = scratch_path(spark, "registry-history")
     write_history(load_registry(spark, root), f"{path}/export")
     add_files(load_files(spark, root), f"{path}/export", f"{path}/all")
     return history(spark.read.parquet(f"{path}/all/versions"))
+
+
+def trial_schedule_slip_job(spark: SparkSession, root: str) -> DataFrame:
+    return schedule_slip(registry_history_job(spark, root))
