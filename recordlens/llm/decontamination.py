@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.llm.common import row_key
+from recordlens.llm.common import row_key, stored
 from recordlens.llm.labelled import word_codes
 from recordlens.llm.tokens import text_slices
 from recordlens.session import read_table
@@ -95,12 +96,23 @@ class _Postings:
         return [(int(self.numbers[i]), float(scores[i])) for i in np.nonzero(scores >= threshold)[0]]
 
 
+@dataclass
+class WordStatistics:
+    """Number and mean length of all test items, and how many hold each word."""
+
+    items: int
+    average: float
+    found_in: dict[str, int]
+
+
 class ItemIndex:
     """Index of test items (id, text) in classes of doubling length.  Passages
     are twice as long as the longest item of a class and overlap by half, so
     each occurrence of an item lies whole in one passage."""
 
-    def __init__(self, items: list[tuple[int, str | None]], threshold: float, overlap: float, shingle_words: int, block: int = 8):
+    def __init__(
+        self, items: list[tuple[int, str | None]], statistics: WordStatistics, threshold: float, overlap: float, shingle_words: int, block: int = 8
+    ):
         self.threshold, self.overlap, self.shingle_words = threshold, overlap, shingle_words
         self.terms: dict[str, int] = {}
         self.ids, self.parts, classes = [], [], {}
@@ -114,10 +126,9 @@ class ItemIndex:
             self.ids.append(item_id)
             self.parts.append([self._shingles(np.array(c, dtype=np.int64)) if c else None for c in codes])
             counts.append(Counter(codes[0] + codes[1]))
-        found_in = np.bincount([t for c in counts for t in c], minlength=len(self.terms)).astype(float)
-        idf = np.log(1 + (len(counts) - found_in + 0.5) / (found_in + 0.5))
-        average = np.mean([sum(c.values()) for c in counts]) if counts else 1.0
-        self.classes = [_Postings([counts[i] for i in own], own, idf, average, block) for own in classes.values()]
+        found_in = np.array([statistics.found_in[w] for w in self.terms], dtype=float)
+        idf = np.log(1 + (statistics.items - found_in + 0.5) / (found_in + 0.5))
+        self.classes = [_Postings([counts[i] for i in own], own, idf, statistics.average, block) for own in classes.values()]
 
     def _shingles(self, codes: np.ndarray, length: int | None = None) -> tuple[int, np.ndarray]:
         """Shingle length and one number for each word sequence of that length."""
@@ -189,6 +200,13 @@ class ItemIndex:
             yield (text_number, self.ids[item], *found)
 
 
+def _item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        parts = [question_and_answer(text) for text in batch["item"]]
+        words = [question + answer if question else None for question, answer in parts]
+        yield pd.DataFrame({"shard": batch["shard"], "words": words})
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -206,17 +224,26 @@ def contaminated(
     ``question_overlap`` and ``answer_overlap`` (share of their word sequences
     in the passage).  NULL and blank texts hold and match nothing.  One index
     takes about ``index_bytes`` of item text; a larger benchmark is searched
-    index by index, so that what is sent to the executors stays bounded.
+    index by index, so that what is sent to the executors stays bounded.  Words
+    are weighed by all items, so the result does not depend on ``index_bytes``.
+    Items without an id are ignored.
     """
-    items = benchmark.select("item_id", F.col("text").alias("item"))
+    items = benchmark.select("item_id", F.col("text").alias("item")).where("item_id is not null and item <> ''")
     total = items.agg(F.sum(F.octet_length("item"))).first()[0] or 0
     shards = 1 + total // index_bytes
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "item"), F.lit(shards)).cast("int"))
+    words = stored(items.select("shard", "item").mapInPandas(_item_words, "shard int, words array<string>").where("words is not null"), "item-words")
+    count, average = words.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    by_word = words.select("shard", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    by_word = stored(by_word.agg(F.count(F.lit(1)).alias("n"), F.collect_set("shard").alias("shards")), "item-word-counts")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = None
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(shards)) == shard).toPandas()
-        pairs = sorted((i, t) for i, t in zip(own["item_id"], own["item"]) if pd.notna(i) and t)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([(int(i), t) for i, t in pairs], threshold, overlap, shingle_words))
+        own = items.where(F.col("shard") == shard).toPandas()
+        pairs = sorted((int(i), t) for i, t in zip(own["item_id"], own["item"]))
+        held = by_word.where(F.array_contains("shards", F.lit(shard))).select("word", "n").toPandas()
+        statistics = WordStatistics(count, average or 1.0, dict(zip(held["word"], held["n"])))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(pairs, statistics, threshold, overlap, shingle_words))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

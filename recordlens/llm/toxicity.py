@@ -23,7 +23,6 @@ from recordlens.session import read_table
 
 FOLDS, HELD_OUT, THRESHOLD = 3, 1, 0.7
 SAMPLE = 20_000
-LEXICON = 2_000
 WINDOW = 12
 QUOTATION = 100  # words that a quotation may span
 _RUN = re.compile(r"[^\W_]+")
@@ -33,7 +32,7 @@ _OPENS, _CLOSES, _EITHER, _WHOLE = 1, 2, 4, 8
 _END = "\0"
 
 
-def learn_terms(sample: DataFrame, most: int = LEXICON) -> list[str]:
+def learn_terms(sample: DataFrame) -> list[str]:
     """Terms of toxic documents; one that ends in NUL is a whole word, another
     the beginning of words.
 
@@ -65,20 +64,21 @@ def learn_terms(sample: DataFrame, most: int = LEXICON) -> list[str]:
     # Chernoff bound on the logarithm of the chance of so many toxic occurrences
     rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     surprise = F.col("n") * (share * F.log(share / rate) + rest)
-    found = (
-        terms.where((share > 0.8) & (surprise > float(np.log(candidates)) + 3.0)).orderBy(surprise.desc(), "term").limit(most).toPandas()
-    )
+    # all terms that pass; the bounded sample bounds their number
+    found = terms.where((share > 0.8) & (surprise > float(np.log(candidates)) + 3.0)).orderBy(surprise.desc(), "term").toPandas()
     counts = dict(zip(found["term"], found["n"]))
-    kept: list[str] = []
+    one_longer: dict[str, int] = {}  # occurrences of the most frequent term with one more letter
+    for term, n in counts.items():
+        one_longer[term[:-1]] = max(n, one_longer.get(term[:-1], 0))
+    kept: dict[str, None] = {}
     for term in sorted(counts, key=len):
         if term.endswith(_END) and len(term) > 5:
-            kept.append(term)
+            kept[term] = None
             continue
-        longer = [t for t in counts if len(t) == len(term) + 1 and t.startswith(term)]
-        if any(term.startswith(k) for k in kept) or any(counts[t] >= 0.95 * counts[term] for t in longer):
+        if any(term[:n] in kept for n in range(1, len(term))) or one_longer.get(term, 0) >= 0.95 * counts[term]:
             continue  # a shorter term covers it, or one longer term has nearly all its occurrences
-        kept.append(term)
-    return kept
+        kept[term] = None
+    return list(kept)
 
 
 @dataclass

@@ -76,6 +76,17 @@ def test_items_are_found_and_clean_documents_stay(spark, docs, nothing):
     assert decontamination.contaminated(nothing, items).count() == decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_the_number_of_indexes_changes_no_result(spark):
+    # made-up items that share words, and documents that lack up to five of their first words
+    texts = [" ".join(f"w{i * j % (7 + j)}" for j in range(1, 25)) + f"? It is {i} x{i % 5}." for i in range(40)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so {' '.join(t.split()[i % 6 :])} and more") for i, t in enumerate(texts)], "doc_id long, text string")
+    one, many = (
+        {(r.doc_id, r.item_id): r.score for r in decontamination.contaminated(docs, items, index_bytes=size).collect()} for size in (1 << 20, 1500)
+    )
+    assert len(one) >= 20 and one == pytest.approx(many)
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, nothing):
     rows = [(i, "w " * (1 + i * 7919 % 400), f"s{i % 4}" if i % 5 else None) for i in range(3000)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
