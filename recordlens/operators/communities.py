@@ -24,7 +24,7 @@ def _settled(flows: DataFrame, total: float, rounds: int) -> DataFrame:
     """
     groups = flows.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("strength"))
     groups = materialize(groups.select("node", "strength", F.col("node").alias("group"), F.lit(False).alias("moved")))
-    few, before = groups.count() / 50, float("inf")
+    few, before = groups.count() / 1000, float("inf")
     for turn in range(rounds):
         held = groups.groupBy("group").agg(F.sum("strength").alias("held"))
         state = groups.join(held, "group").select("node", "strength", "group", "held")
