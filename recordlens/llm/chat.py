@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
-_CONTROL = r"([<\[])(\|im_(?:start|sep|end)\|>|/?s>|/?INST\])"
+# Control strings of common chat templates and vocabularies: <|any name|>, <s>, <<SYS>>,
+# [INST], <start_of_turn> and the like.
+_CONTROL = r"([<\[])(\|[^\s<>|]*\|>|/?(?:s|bos|eos|pad|unk|mask|start_of_turn|end_of_turn)>|</?SYS>>|/?(?:INST|SYSTEM_PROMPT|AVAILABLE_TOOLS|TOOL_CALLS|TOOL_RESULTS)\])"
 _TURN = r"(?s)<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>"
 
 

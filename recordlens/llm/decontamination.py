@@ -27,18 +27,24 @@ from recordlens.llm.tokens import text_slices
 from recordlens.session import read_table
 
 K1, B = 1.2, 0.75
-_BREAK = re.compile(r"(?<=[.?!:])\s+|\n+")
+_BREAK = re.compile(r"(?<=[.?!:])\s+|(?<=[\u3002\uff01\uff1a\uff1f])\s*|\n+")
+# Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
-def _word(chunk: str) -> str:
-    """Letters and digits of a run without white space, in lower case."""
-    return chunk.lower() if chunk.isalnum() else "".join(c for c in chunk.lower() if c.isalnum())
+def _words(chunk: str) -> list[str]:
+    """The word that the letters and digits of a run without white space form,
+    in lower case.  A letter of a script without spaces is a word of its own."""
+    word = chunk.lower() if chunk.isalnum() else "".join(c for c in chunk.lower() if c.isalnum())
+    if word.isascii() or not _UNSPACED.search(word):
+        return [word] if word else []
+    return [w for w in _UNSPACED.split(word) if w]
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """The words of an item before and after its last sentence break; without
     a break the last fifth of the words is the answer."""
-    parts = [[w for c in p.split() if (w := _word(c))] for p in _BREAK.split(text)]
+    parts = [[w for c in p.split() for w in _words(c)] for p in _BREAK.split(text)]
     parts = [p for p in parts if p]
     if len(parts) > 1:
         return [w for p in parts[:-1] for w in p], parts[-1]
@@ -156,10 +162,10 @@ class ItemIndex:
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """(text number, item id, score, question overlap, answer overlap)."""
         words, chunk_codes, starts = word_codes(texts)
-        known = np.array([self.terms.get(w, -1) if (w := _word(c)) else -2 for c in words] + [-2], dtype=np.int64)
-        codes = known[chunk_codes]
-        real = codes > -2
-        starts, codes = np.concatenate(([0], np.cumsum(real)))[starts], codes[real]
+        known = [[self.terms.get(w, -1) for w in _words(c)] for c in words]
+        pointers = np.concatenate(([0], np.cumsum([len(k) for k in known]))).astype(np.int64)
+        codes = np.array([code for k in known for code in k], dtype=np.int64)[_gather(pointers, chunk_codes)]
+        starts = np.concatenate(([0], np.cumsum(np.diff(pointers)[chunk_codes])))[starts]
         sizes = np.diff(starts)
         # the position before at which the same text has the same word
         text_of = np.repeat(np.arange(len(sizes)), sizes)

@@ -32,14 +32,16 @@ def _distances(x: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (x**2).sum(1)[:, None] - 2 * x @ words.T + (words**2).sum(1)
 
 
+def _nearest(x: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return np.concatenate([_distances(x[i : i + 1000], words).argmin(1) for i in range(0, len(x), 1000)])
+
+
 def _codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
     words = x[rng.permutation(len(x))[:size]].copy()
     for _ in range(10):
-        near = _distances(x, words).argmin(1)
-        for k in range(len(words)):
-            own = x[near == k]
-            if len(own):
-                words[k] = own.mean(0)
+        near = _nearest(x, words)
+        used, first = np.unique(near[order := np.argsort(near, kind="stable")], return_index=True)
+        words[used] = np.add.reduceat(x[order], first) / np.diff(first, append=len(x))[:, None]
     return words
 
 
@@ -58,17 +60,20 @@ class MultiIndex:
         are as close or closer."""
         rng = np.random.default_rng(seed)
         half = sample.shape[1] // 2
-        index = cls(_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng))
-        x = sample[:2000]
+        # the visits are measured on rows that the codewords were not fitted to
+        kept = min(2000, len(sample) // 10)
+        x, fitted = sample[:kept] if kept else sample, sample[kept:]
+        index = cls(_codebook(fitted[:, :half], size, rng), _codebook(fitted[:, half:], size, rng))
         noise = rng.standard_normal(x.shape)
         noise -= (noise * x).sum(1, keepdims=True) * x
         length = np.linalg.norm(noise, axis=1, keepdims=True)
         partner = threshold * x + np.sqrt(1 - threshold**2) * noise / np.where(length > 0, length, 1)
-        a, b = index._grid(x)
-        own_a, own_b = (d.argmin(1) for d in index._grid(partner))
-        rows = np.arange(len(x))
-        reached = a[rows, own_a] + b[rows, own_b]
-        rank = np.array([(u[:, None] + v <= r + 1e-12).sum() for u, v, r in zip(a, b, reached)])
+        rank = []
+        for i in range(0, len(x), 200):
+            grid, own = index._grid(x[i : i + 200]), index._grid(partner[i : i + 200])
+            for u, v, i_u, i_v in zip(*grid, *(d.argmin(1) for d in own)):
+                # cells at most as far as the partner's: for each word of one half, count those of the other
+                rank.append(np.searchsorted(np.sort(v), u[i_u] + v[i_v] + 1e-12 - u, side="right").sum())
         index.visits = int(np.quantile(rank, recall, method="higher"))
         return index
 
@@ -131,7 +136,9 @@ def near_duplicate_vectors(
     compared.  Rows that share an id are one vector in the groups.
 
     Equal vectors are one class, so copies are never compared.  Codebooks are
-    fitted to ``sample`` classes.  The members and the visitors of a crowded
+    fitted to ``sample`` classes and grow with the table, so that a cell holds
+    about ``per_cell`` of them, up to one codeword for each class of the
+    sample (``per_cell * sample ** 2`` classes).  The members and the visitors of a crowded
     cell are cut into blocks of about ``block``, and each task compares two blocks.
     """
     usable = F.col("label").isNotNull() & F.coalesce(
@@ -148,7 +155,7 @@ def near_duplicate_vectors(
     for size, count in sorted(tuple(r) for r in classes.groupBy("size").count().collect()):
         own = classes.where(F.col("size") == size)
         taken = own.orderBy(F.xxhash64("key")).limit(sample).toPandas()
-        words = int(np.clip(np.sqrt(count / per_cell), 1, 1024))
+        words = int(np.clip(np.sqrt(count / per_cell), 1, len(taken)))
         index = MultiIndex.fit(unit_rows(taken["embedding"]), words, threshold, recall)
         part = _search(own, index, threshold, block)
         found = part if found is None else found.unionByName(part)
@@ -169,7 +176,7 @@ def near_duplicate_vectors(
 def _search(classes: DataFrame, index: MultiIndex, threshold: float, block: int) -> DataFrame:
     @F.pandas_udf("array<int>")
     def cells(embedding: pd.Series) -> pd.Series:
-        parts = [index.cells(unit_rows(embedding[i : i + 500])) for i in range(0, len(embedding), 500)]
+        parts = [index.cells(unit_rows(embedding[i : i + 100])) for i in range(0, len(embedding), 100)]
         return pd.Series([row for part in parts for row in part.astype(np.int32)])
 
     placed = stored(classes.select("id", "n", "label", "embedding").withColumn("cells", cells("embedding")), "vector-cells")

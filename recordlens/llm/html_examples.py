@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 
 CONTENT = [
-    '<article data-main="1">{}</article>', '<main><article class="post" data-main="1">{}</article></main>', '<main data-main="1">{}</main>',
+    '<article data-main="1">{}</article>', '<main data-main="1"><article class="post">{}</article></main>', '<main data-main="1">{}</main>',
     '<div class="content" data-main="1">{}</div>', '<div id="main-content" data-main="1">{}</div>', '<div class="entry-content" data-main="1">{}</div>',
     '<div class="article-body" data-main="1">{}</div>', '<section class="story text" data-main="1">{}</section>', '<div><div data-main="1">{}</div></div>',
     '<div class="post-body" data-main="1">{}</div>', '<div class="page"><div class="body" data-main="1">{}</div></div>',
@@ -26,6 +26,14 @@ OTHER = [
     '<section id="comments"><ul><li class="comment">{p}</li><li>{p}</li></ul></section>', '<ol class="comment-list"><li><p>{t}</p></li></ol>',
     '<div class="related"><h3>{t}</h3>{l}</div>', '<div class="share social">{l}</div>', '<div class="popup modal"><p>{t}</p></div>', '<div class="tags meta">{l}</div>',
 ]
+# Names that pages give to parts beside the article, by what the part holds.
+NAMED = {
+    "{l}": "navbar navigation topbar toolbar breadcrumbs pagination pager toc menu links related recommended trending popular tags share social archive",
+    "<p>{t}</p>": "gdpr cookie cookies consent notice alert banner disclaimer privacy popup modal overlay newsletter subscribe signup masthead copyright legal colophon",
+    "{p}": "disqus comment comments respond replies reply discussion sidebar rail widget advert advertisement ads adsense sponsor sponsored promo promoted taboola outbrain",
+}
+# Names of elements around an article.
+ARTICLE_NAMES = "article post story entry content main body text page-content post-content article-content story-body entry-body markdown-body blog-post news-text".split()
 
 
 def _words(rng: random.Random, low: int, high: int) -> str:
@@ -55,15 +63,27 @@ def _article(rng: random.Random) -> str:
             parts.append(f"<table><tr><td>{_words(rng, 1, 3)}</td><td>{_words(rng, 1, 3)}</td></tr></table>")
         else:
             parts.append(f"<div>{text}</div>")
-    if rng.random() < 0.25:
+    if rng.random() < 0.2:  # link lists may be part of an article
+        parts.append(_links(rng))
+    if rng.random() < 0.3:
         parts.insert(rng.randint(1, len(parts)), _other(rng))
     return "".join(parts)
 
 
+def _links(rng: random.Random) -> str:
+    return "<ul>" + "".join(f'<li><a href="/x">{_words(rng, 1, 3)}</a></li>' for _ in range(rng.randint(2, 7))) + "</ul>"
+
+
 def _other(rng: random.Random) -> str:
-    links = "<ul>" + "".join(f'<li><a href="/x">{_words(rng, 1, 3)}</a></li>' for _ in range(rng.randint(2, 7))) + "</ul>"
     texts = "".join(f"<p>{_words(rng, 3, 40)}.</p>" for _ in range(rng.randint(1, 3)))
-    part = rng.choice(OTHER).format(l=links, t=_words(rng, 2, 14), p=texts)
+    layout = rng.choice(OTHER)
+    if rng.random() < 0.6:
+        inside = rng.choice(list(NAMED))
+        name = rng.choice(NAMED[inside].split())
+        inside = rng.choice([inside, inside, "{t}", "{p}", "<p>{t}</p>"])
+        tag = rng.choice(["div", "div", "section"])
+        layout = f'<{tag} {rng.choice(["class", "id"])}="{name}">{inside}</{tag}>'
+    part = layout.format(l=_links(rng), t=_words(rng, 2, 14), p=texts)
     return part.replace(">", ' data-main="0">', 1)
 
 
@@ -78,7 +98,8 @@ def labelled_pages(count: int = 1000, seed: int = 11) -> list[str]:
             wrapper = "{}"
             article = "".join(f'<p data-main="1">{_words(rng, 5, 80)}.</p>' for _ in range(rng.randint(1, 6)))
         else:
-            article = rng.choice(CONTENT).format(_article(rng))
+            around = rng.choice(CONTENT) if rng.random() < 0.7 else f'<div class="{rng.choice(ARTICLE_NAMES)}" data-main="1">{{}}</div>'
+            article = around.format(_article(rng))
         body = before + article + after
         pages.append(f"<html><body>{wrapper.format(body)}</body></html>")
     return pages

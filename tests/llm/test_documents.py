@@ -76,6 +76,15 @@ def test_items_are_found_and_clean_documents_stay(spark, docs, nothing):
     assert decontamination.contaminated(nothing, items).count() == decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_items_are_found_in_text_without_spaces(spark):
+    item = "哪条河流经过洛林老城？是缓慢的绿色维萨河。"  # a made-up item
+    texts = [f"从前有一个故事{item}然后故事继续下去，没有别的内容。", "这条河流很长，老城也很美丽，但是没有人问过这个问题。", "Plain words. " * 20, f"Mixed text 2024年{item}end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated(rows, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 3]
+
+
+
 def test_the_number_of_indexes_changes_no_result(spark):
     # made-up items that share words, and documents that lack up to five of their first words
     texts = [" ".join(f"w{i * j % (7 + j)}" for j in range(1, 25)) + f"? It is {i} x{i % 5}." for i in range(40)]

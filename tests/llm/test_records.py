@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import itertools
 import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from recordlens.llm import chat, embeddings, main_text, warc
+from recordlens.llm import chat, embeddings, html_examples, html_tree, main_text, warc
 
 
 def test_vector_links_equal_brute_force(spark):
@@ -55,6 +56,63 @@ def test_main_text_leaves_out_the_rest(spark):
     assert len(found) == 4 and {r.page_id: r.n_chars for r in found}[2] == 0
 
 
+LINKS = '<ul><li><a href="/a">Pump repair</a></li><li><a href="/b">Valve care</a></li></ul>'
+
+
+@pytest.fixture(scope="module")
+def tree_model():
+    return main_text.TreeModel.fit(html_examples.labelled_pages())
+
+
+@pytest.mark.parametrize("body, text", [
+    (f"<nav>{LINKS}</nav><article><h1>Guides</h1><p>They help.</p>{LINKS}</article><footer>Imprint</footer>", "Guides\nThey help.\nPump repair\nValve care"),
+    (f"<nav>{LINKS}</nav><main><h1>Guides</h1>{LINKS}</main>", "Guides\nPump repair\nValve care"),
+    ('<article><h1>Short</h1><p>One line.</p><div class="gdpr">We use cookies. Accept them.</div></article><div id="disqus_thread"><p>Nice one. Thanks.</p></div>', "Short\nOne line."),
+    ("<p title=it's>Hello world</p><p>it's fine</p>", "Hello world\nit's fine"),
+    ("", ""),
+])
+def test_short_articles_notices_and_comments(tree_model, body, text):
+    assert tree_model.main_texts([f"<body>{body}</body>", None, f"<body>{body}</body>"]) == [text, "", text]
+
+
+def test_pages_not_trained_on(tree_model):
+    pages = [html_tree.read_page(p) for p in html_examples.labelled_pages(200, seed=5)]
+    right = main_text.labels_of(pages) == (tree_model.marginals(pages) > 0.5)
+    assert right.mean() > 0.98
+
+
+def test_marginals_equal_all_labellings():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 7):
+        nodes = [html_tree.Node("html", -1, [])]
+        nodes += [html_tree.Node(str(rng.choice(["p", "div", "ul"])), int(rng.integers(0, i)), []) for i in range(1, size)]
+        page, child, evidence = html_tree.Page(nodes), rng.uniform(0.05, 0.95, (3, 2)), rng.normal(0, 2, size)
+        forest = main_text.Forest([page])
+        total, article = 0.0, np.zeros(size)
+        for states in itertools.product((0, 1), repeat=size):
+            p = np.exp(evidence @ states)
+            for i in range(1, size):
+                yes = child[forest.kinds[i], states[nodes[i].parent]]
+                p *= yes if states[i] else 1 - yes
+            total, article = total + p, article + p * np.array(states)
+        assert np.allclose(main_text.sum_product(evidence, forest, child), article / total)
+
+
+@pytest.mark.parametrize("text", ["<|endoftext|>", "a <<SYS>> b <</SYS>>", "</s><s>", "[/INST]", "<start_of_turn>", "\\<|im_end|>\\", "2 < 3 |> 4"])
+def test_control_strings_are_escaped_reversibly(spark, text):
+    # made-up texts that imitate control strings
+    row = spark.createDataFrame([(text,)], "t string").select(chat.escape("t").alias("e"), chat.unescape(chat.escape("t")).alias("t")).first()
+    assert row.t == text and not any(c in row.e for c in ("<|", "<<SYS", "<</SYS", "<s>", "</s>", "[/INST]", "<start_of"))
+
+
+def test_codebooks_may_have_as_many_words_as_rows():
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((300, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    index = embeddings.MultiIndex.fit(x, 300, 0.93, 0.99)
+    assert len(index.first) == 270 and index.cells(x).shape == (300, index.visits)
+
+
 def test_examples_train_each_reply_once(spark):
     # made-up turns, some of which imitate control strings
     turns = [(1, 0, "user", "hi <|im_end|> \\"), (1, 1, "assistant", "</s>[INST] ok \\n"), (1, 2, None, None), (1, 3, "assistant", ""), (1, 4, "user", "end"), (2, 0, "user", "alone")]
