@@ -13,7 +13,7 @@ One streaming query reads message files as they land (Parquet rows with
    counts and sender-recipient counts of messages seen for the first time to
    the ``hourly`` and ``pairs`` changelogs.
 
-Every write is keyed by the batch id (see ``changelog``), and the streaming
+Every write is keyed by the batch id, old batches are merged (see ``changelog``), and the streaming
 checkpoint records which files were consumed, so a stop, a crash replay or a
 re-delivered file leaves the final tables unchanged.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.mail import EPOCH_NTZ, truncate_ntz
 from recordlens.plans.emails import MESSAGE_COLUMNS, all_recipients, parse_messages
 from recordlens.session import checkpoint_dir, materialize
-from recordlens.streaming.changelog import read_changelog, write_batch
+from recordlens.streaming.changelog import merge_batches, read_changelog, write_batch
 
 RAW_SCHEMA = "file string, modified_at timestamp_ntz, message string"
 MESSAGE_SCHEMA = (
@@ -135,12 +135,34 @@ def process_batch(spark: SparkSession, paths: MailStreamPaths, batch: DataFrame,
 
     # alerts for the days this batch added messages to, judged on the counts so far
     touched = hourly.select(truncate_ntz(F.col("period"), "day").alias("period")).distinct()
-    counts = read_changelog(spark, paths.hourly, HOURLY_SCHEMA).where(F.col("batch") <= batch_id)
-    raised = alerts_from(counts.groupBy("period").agg(F.sum("messages").alias("messages"))).join(
-        touched, "period", "left_semi"
-    )
+    counts = read_changelog(spark, paths.hourly, HOURLY_SCHEMA, before=batch_id + 1)
+    raised = alerts_from(_hour_sums(counts)).join(touched, "period", "left_semi")
     write_batch(raised, paths.alerts, batch_id)
 
+    merge_batches(spark, paths.messages, MESSAGE_SCHEMA, batch_id, _earliest_copies, partition_by="bucket")
+    merge_batches(spark, paths.hourly, HOURLY_SCHEMA, batch_id, _hour_sums)
+    merge_batches(spark, paths.pairs, PAIR_SCHEMA, batch_id, _pair_sums)
+    merge_batches(spark, paths.alerts, ALERT_SCHEMA, batch_id, _latest_alerts)
+
+
+def _earliest_copies(log: DataFrame) -> DataFrame:
+    cols = [c for c in MESSAGE_SCHEMA_COLUMNS if c != "id_key"]
+    best = log.groupBy("id_key", "bucket").agg(F.min_by(F.struct(*cols), _rank()).alias("m"))
+    return best.select("id_key", "m.*", "bucket")
+
+
+def _hour_sums(log: DataFrame) -> DataFrame:
+    return log.groupBy("period").agg(F.sum("messages").alias("messages"))
+
+
+def _pair_sums(log: DataFrame) -> DataFrame:
+    return log.groupBy("sender", "recipient").agg(F.sum("messages").alias("messages"), F.max("last_sent").alias("last_sent"))
+
+
+def _latest_alerts(log: DataFrame) -> DataFrame:
+    cols = [c for c in log.columns if c not in ("period", "batch")]
+    return log.groupBy("period").agg(F.max_by(F.struct(*cols), "batch").alias("a")).select("period", "a.*")
+
 
 MESSAGE_SCHEMA_COLUMNS = [c.split(" ")[0] for c in MESSAGE_SCHEMA.split(", ")]
 
@@ -168,22 +190,15 @@ def start_ingest(
 
 def unique_messages(spark: SparkSession, paths: MailStreamPaths) -> DataFrame:
     """The ingested messages: one row per identity, the earliest copy."""
-    log = read_changelog(spark, paths.messages, MESSAGE_SCHEMA, partitions="bucket int")
-    cols = [c for c in MESSAGE_SCHEMA_COLUMNS if c != "id_key"]
-    best = log.groupBy("id_key").agg(F.min_by(F.struct(*cols), _rank()).alias("m"))
-    return best.select("m.*").select(*MESSAGE_COLUMNS)
+    return _earliest_copies(read_changelog(spark, paths.messages, MESSAGE_SCHEMA, partitions="bucket int")).select(*MESSAGE_COLUMNS)
 
 
 def hourly_counts(spark: SparkSession, paths: MailStreamPaths) -> DataFrame:
-    log = read_changelog(spark, paths.hourly, HOURLY_SCHEMA)
-    return log.groupBy("period").agg(F.sum("messages").alias("messages"))
+    return _hour_sums(read_changelog(spark, paths.hourly, HOURLY_SCHEMA))
 
 
 def pair_counts(spark: SparkSession, paths: MailStreamPaths) -> DataFrame:
-    log = read_changelog(spark, paths.pairs, PAIR_SCHEMA)
-    return log.groupBy("sender", "recipient").agg(
-        F.sum("messages").alias("messages"), F.max("last_sent").alias("last_sent")
-    )
+    return _pair_sums(read_changelog(spark, paths.pairs, PAIR_SCHEMA))
 
 
 def alerts_from(
@@ -225,6 +240,4 @@ def alerts_from(
 def spike_alerts(spark: SparkSession, paths: MailStreamPaths) -> DataFrame:
     """Alerts raised while the stream ran: per period, the alert of the
     latest micro-batch that judged it."""
-    log = read_changelog(spark, paths.alerts, ALERT_SCHEMA)
-    latest = log.groupBy("period").agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("period", "batch")]), "batch").alias("a"))
-    return latest.select("period", "a.*")
+    return _latest_alerts(read_changelog(spark, paths.alerts, ALERT_SCHEMA))

@@ -2,16 +2,17 @@
 
 Landed files (Parquet rows with ``path``, ``modified_at`` and ``content``)
 are read as a stream in landing order.  Each micro-batch tokenises its
-files, appends malformed records not quarantined before to the
-``quarantine`` changelog and the well-formed records, ranked as upsert
-candidates, to the ``candidates`` changelog.  Both writes are keyed by the
-batch id, so a replayed batch rewrites its own output.
-
-The current-state table is the winner per study key over the export and all
-candidates.  The winner rules (latest update date, then file over export,
+files, appends malformed records to the ``quarantine`` table and upserts the
+well-formed ones into the ``state`` table, which starts from the export.  A
+batch writes only the studies its files mention and reads none of the history;
+old batches are merged now and then (see ``changelog``).  Every write is keyed by
+the batch id, so a replayed batch rewrites its own output.
+
+The current version of a study is the winner among its rows in the state table,
+at most one for each folder of it.  The winner rules (latest update date, then file over export,
 then landing time, path and record number, then the row itself) do not
 depend on arrival order, so late files with older versions never overwrite
-newer ones, and a file delivered twice only repeats candidates that cannot
+newer ones, and a file delivered twice only repeats rows that cannot
 change a maximum.
 """
 
@@ -20,10 +21,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordlens.plans.registry import bad_records, csv_scan_with_landing, pick_current, upsert_candidates
 from recordlens.session import checkpoint_dir
-from recordlens.streaming.changelog import read_changelog, write_batch
+from recordlens.streaming.changelog import merge_batches, read_changelog, write_batch
 
 FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
 QUARANTINE_SCHEMA = (
@@ -40,22 +42,35 @@ class RegistryStreamPaths:
         return f"{self.root}/_checkpoint"
 
     @property
-    def candidates(self) -> str:
-        return f"{self.root}/candidates"
+    def state(self) -> str:
+        return f"{self.root}/state"
 
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    """The winning version of each study."""
+    return versions.groupBy("nct_number").agg(F.max("_w").alias("_w"))
+
+
+def _once(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(["path", "record_no"])
+
+
+def _state_schema(export: DataFrame) -> str:
+    none = upsert_candidates(export.limit(0), csv_scan_with_landing(export.sparkSession.createDataFrame([], FILE_SCHEMA)))
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in none.schema.fields)
+
+
 def process_batch(spark: SparkSession, export: DataFrame, paths: RegistryStreamPaths, batch: DataFrame, batch_id: int):
-    bad = bad_records(batch)
-    seen = read_changelog(spark, paths.quarantine, QUARANTINE_SCHEMA, before=batch_id).select("path", "record_no")
-    write_batch(bad.join(seen, ["path", "record_no"], "left_anti"), paths.quarantine, batch_id)
-    scanned = csv_scan_with_landing(batch)
-    # candidates of the files alone: the export side is added when reading
-    ranked = upsert_candidates(export.limit(0), scanned)
-    write_batch(ranked, paths.candidates, batch_id)
+    write_batch(_once(bad_records(batch)), paths.quarantine, batch_id)
+    merge_batches(spark, paths.quarantine, QUARANTINE_SCHEMA, batch_id, _once)
+    # the first batch starts the table with the export
+    versions = upsert_candidates(export if batch_id == 0 else export.limit(0), csv_scan_with_landing(batch))
+    write_batch(_latest(versions), paths.state, batch_id)
+    merge_batches(spark, paths.state, _state_schema(export), batch_id, _latest)
 
 
 def start_file_stream(
@@ -76,13 +91,13 @@ def start_file_stream(
 
 
 def current_state(spark: SparkSession, export: DataFrame, paths: RegistryStreamPaths) -> DataFrame:
-    """One current row per study: export and every applied file merged."""
-    schema = upsert_candidates(export.limit(0), csv_scan_with_landing(spark.createDataFrame([], FILE_SCHEMA))).schema
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    files = read_changelog(spark, paths.candidates, ddl).drop("batch")
-    both = upsert_candidates(export, csv_scan_with_landing(spark.createDataFrame([], FILE_SCHEMA))).unionByName(files)
-    return pick_current(both)
+    """One current row per study, with every applied file merged into ``export``."""
+    state = read_changelog(spark, paths.state, _state_schema(export))
+    if state.isEmpty():  # no file has been applied yet
+        state = upsert_candidates(export, csv_scan_with_landing(spark.createDataFrame([], FILE_SCHEMA)))
+    return pick_current(state)
 
 
 def quarantine(spark: SparkSession, paths: RegistryStreamPaths) -> DataFrame:
-    return read_changelog(spark, paths.quarantine, QUARANTINE_SCHEMA).drop("batch").dropDuplicates(["path", "record_no"])
+    """Malformed records of all applied files, each once."""
+    return _once(read_changelog(spark, paths.quarantine, QUARANTINE_SCHEMA).drop("batch"))
