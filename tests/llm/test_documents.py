@@ -84,7 +84,6 @@ def test_items_are_found_in_text_without_spaces(spark):
     assert sorted(r.doc_id for r in found.collect()) == [0, 3]
 
 
-
 def test_the_number_of_indexes_changes_no_result(spark):
     # made-up items that share words, and documents that lack up to five of their first words
     texts = [" ".join(f"w{i * j % (7 + j)}" for j in range(1, 25)) + f"? It is {i} x{i % 5}." for i in range(40)]
