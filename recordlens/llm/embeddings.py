@@ -137,8 +137,8 @@ def near_duplicate_vectors(
 
     Equal vectors are one class, so copies are never compared.  Codebooks are
     fitted to ``sample`` classes and grow with the table, so that a cell holds
-    about ``per_cell`` of them, up to one codeword for each class of the
-    sample (``per_cell * sample ** 2`` classes).  The members and the visitors of a crowded
+    about ``per_cell`` of them, up to one codeword for each class that they are
+    fitted to (nine tenths of the sample; the rest measures the recall).  The members and the visitors of a crowded
     cell are cut into blocks of about ``block``, and each task compares two blocks.
     """
     usable = F.col("label").isNotNull() & F.coalesce(
