@@ -122,9 +122,13 @@ def record_problem(tokens: DataFrame) -> Column:
 
 def bind_by_header(names: Sequence[tuple[str, str]]) -> list[Column]:
     """Columns bound by header name: for each ``(header name, column)``, the
-    value at that name's position in the file's header, NULL when absent."""
+    value at that name's position in the file's header, NULL when absent.
+
+    A record too short to have that position reads NULL too: Spark may compute
+    these columns before it drops malformed records.
+    """
     out = []
     for header_name, col in names:
         pos = F.array_position(F.col("header"), F.lit(header_name))
-        out.append(F.when(pos > 0, F.element_at(F.col("values"), pos.cast("int"))).alias(col))
+        out.append(F.get(F.col("values"), pos.cast("int") - 1).alias(col))
     return out

@@ -42,3 +42,15 @@ def test_a_late_old_version_is_put_in_its_place(spark, tmp_path):
         ("NCT1", "2024-01-01", "2024-02-01", "OPENED", "f1.csv"), ("NCT1", "2024-02-01", "2024-03-01", "PAUSED", "f1.csv"), ("NCT1", "2024-03-01", "None", "CLOSED", "f0.csv"),
     ]
     assert spark.read.parquet(str(tmp_path / "c" / "quarantine")).count() == 1
+
+
+def test_a_short_record_before_its_key_is_only_quarantined(spark, tmp_path):
+    # made-up studies; the key stands last, where the cut record has no field
+    text = "Study Status,Last Update Posted,NCT Number\nOPEN,2024-01-01,NCT1\nOPEN\nCLOSED,2024-02-01,NCT1\n"
+    files = spark.createDataFrame([("f.csv", text)], "path string, content string").withColumn("modified_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    nothing = spark.createDataFrame([], ", ".join(f"{c} string" for c in registry.TRIAL_COLUMNS))
+    history.write_history(nothing, str(tmp_path / "a"))
+    history.add_files(files, str(tmp_path / "a"), str(tmp_path / "b"))
+    rows = history.history(spark.read.parquet(str(tmp_path / "b" / "versions"))).orderBy("valid_from").collect()
+    assert [(r.nct_number, r.study_status) for r in rows] == [("NCT1", "OPEN"), ("NCT1", "CLOSED")]
+    assert [r.raw for r in spark.read.parquet(str(tmp_path / "b" / "quarantine")).collect()] == ["OPEN"]
