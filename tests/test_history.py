@@ -54,3 +54,14 @@ def test_a_short_record_before_its_key_is_only_quarantined(spark, tmp_path):
     rows = history.history(spark.read.parquet(str(tmp_path / "b" / "versions"))).orderBy("valid_from").collect()
     assert [(r.nct_number, r.study_status) for r in rows] == [("NCT1", "OPEN"), ("NCT1", "CLOSED")]
     assert [r.raw for r in spark.read.parquet(str(tmp_path / "b" / "quarantine")).collect()] == ["OPEN"]
+
+
+def test_slip_with_a_short_record_in_a_landed_file(spark, tmp_path):
+    # made-up studies; the key stands last, where the cut record has no field
+    text = "Completion Date,Last Update Posted,NCT Number\n2025-03,2024-01-01,NCT1\n2025\n2025-08-15,2024-02-01,NCT1\n"
+    files = spark.createDataFrame([("f.csv", text)], "path string, content string").withColumn("modified_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    files.write.parquet(str(tmp_path / "registry_files.parquet"))
+    types = ((c, "bigint" if c == "enrollment" else "string") for c in registry.TRIAL_COLUMNS)
+    spark.createDataFrame([], ", ".join(" ".join(t) for t in types)).write.parquet(str(tmp_path / "trial_registry.parquet"))
+    rows = history.trial_schedule_slip_job(spark, str(tmp_path)).collect()
+    assert [(r.nct_number, str(r.first_planned), str(r.last_planned), r.changes, r.slip_months) for r in rows] == [("NCT1", "2025-03-01", "2025-08-01", 1, 5)]
