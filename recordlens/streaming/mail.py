@@ -113,8 +113,8 @@ def process_batch(spark: SparkSession, paths: MailStreamPaths, batch: DataFrame,
         .drop("_best")
         .transform(materialize)
     )
-    # one file per bucket and batch
-    by_bucket = better.select(*MESSAGE_SCHEMA_COLUMNS, "bucket").repartition("bucket")
+    # one file per bucket and batch, or several where a bucket is large
+    by_bucket = better.select(*MESSAGE_SCHEMA_COLUMNS, "bucket").hint("rebalance", F.col("bucket"))
     write_batch(by_bucket, paths.messages, batch_id, partition_by=("bucket",))
 
     # counts change only for identities seen for the first time
