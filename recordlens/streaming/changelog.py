@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RUN = uuid.uuid4().hex
 _ATTEMPTS = itertools.count()
@@ -97,6 +98,7 @@ def merge_batches(
         log = read_changelog(spark, table, schema, batch_id + 1, f"{partition_by} int" if partition_by else "", batch_id - MERGED**level)
         merged = reduce(log).drop("batch")
         if partition_by:
-            merged = merged.repartition(partition_by)
+            # rows of a large partition are written by several tasks
+            merged = merged.hint("rebalance", F.col(partition_by))
         write_batch(merged, table, batch_id, (partition_by,) if partition_by else (), level)
         level += 1
