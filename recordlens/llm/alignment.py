@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from recordlens.llm.tokens import text_slices
 from recordlens.session import read_table
 
 CACHED_LINKS = 2_000_000
+#: texts whose new words are aligned in one go
+LEARNED_TOGETHER = 32
 #: pairs counted in more than one in this many rows are broadcast, so at most this many
 COMMON_PAIRS = 500_000
 # Neither tokenizer joins a visible character with a single space or line feed after it.
@@ -79,19 +81,11 @@ def align(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
     return [(index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys())]
 
 
-def links(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
-    """Places of all pairs of a group's tokens whose bytes overlap."""
-    if len(ends_a) == 1 or len(ends_b) == 1:
-        return [(i, j) for i in range(len(ends_a)) for j in range(len(ends_b))]
-    found, i, j = [], 0, 0
-    while i < len(ends_a) and j < len(ends_b):
-        found.append((i, j))
-        # the token that ends first has no further partner; both end together only where the group ends
-        if ends_a[i] <= ends_b[j]:
-            i += 1
-        else:
-            j += 1
-    return found
+def links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of tokens whose bytes overlap: each stretch between
+    two neighbouring token ends, of either list, lies in one token of each."""
+    ends = np.union1d(ends_a, ends_b)
+    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
 class Aligner:
@@ -112,54 +106,62 @@ class Aligner:
         self.ends = array("q", [0])  # where each word's links end
 
     def _learn(self, words: list[str]) -> None:
-        """Align new words, all in one go; word by word only if one of them loses bytes."""
+        """Align new words, all in one go; in halves only if one of them loses bytes."""
         each_a, each_b = self.a.encode(words), self.b.encode(words)
         a, b = list(chain.from_iterable(each_a)), list(chain.from_iterable(each_b))
-        parts_a, parts_b = [self.a.token_bytes[i] for i in a], [self.b.token_bytes[i] for i in b]
+        parts_a, parts_b = list(map(self.a.token_bytes.__getitem__, a)), list(map(self.b.token_bytes.__getitem__, b))
         ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
         last_a, last_b = list(accumulate(map(len, each_a))), list(accumulate(map(len, each_b)))
         given = [w.encode() for w in words]
         whole = b"".join(parts_a) == b"".join(parts_b) == b"".join(given)
         whole = whole and [ends_a[i - 1] for i in last_a] == [ends_b[i - 1] for i in last_b] == list(accumulate(map(len, given)))
         if not whole:
-            for word in words if len(words) > 1 else ():
-                self._learn([word])
+            half = len(words) // 2
+            for part in (words[:half], words[half:]) if half else ():
+                self._learn(part)
             if len(words) == 1:
-                self._add(words[0], (0, 0, 0, 1), [])
+                self._add(words, [""], [0, 0, 0, 1], [len(self.pairs)])
             return
-        texts, word, i, j = [], 0, 0, 0
-        for to_a, to_b in align(ends_a, ends_b):
+        texts, i, j = [], 0, 0
+        cuts = align(ends_a, ends_b)
+        for to_a, to_b in cuts:
             if to_a - i == to_b - j == 1:
                 texts.append(f"{a[i]}|{b[j]}")
-                self.pairs.append(a[i] << 32 | b[j])
             else:
                 texts.append(f"{','.join(map(str, a[i:to_a]))}|{','.join(map(str, b[j:to_b]))}")
-                self.pairs.extend([a[i + x] << 32 | b[j + y] for x, y in links(ends_a[i:to_a], ends_b[j:to_b])])
             i, j = to_a, to_b
-            if i == last_a[word]:  # each word ends with a group
-                self._add(words[word], (len(each_a[word]), len(each_b[word]), len(texts), 0), texts)
-                texts, word = [], word + 1
-
-    def _add(self, word: str, sizes: tuple[int, int, int, int], texts: list[str]) -> None:
-        self.number[word] = len(self.groups)
-        self.groups.append(";".join(texts))
+        # each word ends with a group, and with a link
+        groups = np.searchsorted([to_a for to_a, _ in cuts], last_a, "right")
+        at_a, at_b = links(np.array(ends_a), np.array(ends_b))
+        ends = np.searchsorted(at_a, np.array(last_a) - 1, "right") + len(self.pairs)
+        self.pairs.frombytes((np.array(a)[at_a] << 32 | np.array(b)[at_b]).tobytes())
+        sizes = np.zeros((len(words), 4), np.int64)
+        sizes[:, 0], sizes[:, 1], sizes[:, 2] = np.diff(last_a, prepend=0), np.diff(last_b, prepend=0), np.diff(groups, prepend=0)
+        self._add(words, [";".join(texts[i:j]) for i, j in pairwise([0, *groups.tolist()])], sizes.ravel().tolist(), ends.tolist())
+
+    def _add(self, words: list[str], groups: list[str], sizes: list[int], ends: list[int]) -> None:
+        self.number.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups.extend(groups)
         self.sizes.extend(sizes)
-        self.ends.append(len(self.pairs))
-
-    def document(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
+        self.ends.extend(ends)
+
+    def _know(self, texts: list[list[str]]) -> None:
+        """Align those words of a few texts that are new."""
+        new = {w for words in texts for w in words if w not in self.number}
+        if new and len(self.pairs) > CACHED_LINKS:
+            self._forget()
+            new = {w for words in texts for w in words}
+        if new:
+            self._learn(list(new))
+
+    def _document(self, words: list[str]) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of A and B, groups, links, the groups as text, and the linked
         pairs with their counts.  A text without tokens, or whose bytes a
         tokenizer does not keep, has none."""
         nothing = np.empty(0, np.int64)
-        if not text:
+        if not words:
             return 0, 0, 0, 0, "", nothing, nothing
-        words = self.split(" " + text)
-        numbers = list(map(self.number.get, words))
-        if None in numbers:
-            if len(self.pairs) > CACHED_LINKS:
-                self._forget()
-            self._learn([w for w in dict.fromkeys(words) if w not in self.number])
-            numbers = list(map(self.number.get, words))
+        numbers = list(map(self.number.__getitem__, words))
         own = np.array(numbers)
         n_a, n_b, n_groups, lost = np.frombuffer(self.sizes, np.int64).reshape(-1, 4).take(own, 0).sum(0).tolist()
         if lost:
@@ -171,8 +173,16 @@ class Aligner:
         return n_a, n_b, n_groups, len(pairs), ";".join([self.groups[w] for w in numbers]), *np.unique(pairs, return_counts=True)
 
     def documents(self, texts: list[str | None]) -> list[pa.Array]:
-        """``document`` of each text, as columns."""
-        *columns, pairs, counts = zip(*map(self.document, texts))
+        """``_document`` of each text, as columns."""
+        found = []
+        for start in range(0, len(texts), LEARNED_TOGETHER):
+            split = [self.split(" " + text) if text else [] for text in texts[start : start + LEARNED_TOGETHER]]
+            # the cache may start anew for new words, so texts it knows come first
+            known = len(list(takewhile(lambda words: all(map(self.number.__contains__, words)), split)))
+            found.extend(map(self._document, split[:known]))
+            self._know(split[known:])
+            found.extend(map(self._document, split[known:]))
+        *columns, pairs, counts = zip(*found)
         offsets = np.cumsum([0, *map(len, pairs)])
         pairs, counts = np.concatenate(pairs), np.concatenate(counts)
         linked = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & 0xFFFFFFFF, counts)], ["a", "b", "links"])
