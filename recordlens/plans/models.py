@@ -149,7 +149,9 @@ def message_topics(
         return docs.selectExpr("file", "int(NULL) AS topic", "double(NULL) AS weight", "CAST(NULL AS array<string>) AS top_terms")
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features")
     lda_model = lda.fit(features.where("has_words"))
-    counts = worded.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # explode() would first look for texts without words, which splits every text into words again
+    terms = worded.select(F.explode_outer("words").alias("term")).where(F.col("term").isNotNull())
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     # the vector of a single word reads (size,[number],[1.0])
     number = F.regexp_extract(F.col("features").cast("string"), r"\[(\d+)\]", 1).cast("int")
     words = hashed.transform(counts.withColumn("words", F.array("term"))).groupBy(number.alias("idx")).agg(
